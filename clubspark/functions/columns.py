@@ -79,12 +79,12 @@ def valid_iso_date(c) -> Column:
     """Text that is a real calendar date written yyyy-MM-dd."""
     c = col(c)
     return F.coalesce(
-        c.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z") & F.try_to_date(c, F.lit(DATE_TEXT)).isNotNull(), F.lit(False)
+        c.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z") & F.try_to_date(c, DATE_TEXT).isNotNull(), F.lit(False)
     )
 
 
 def iso_date(c) -> Column:
-    return F.when(valid_iso_date(c), F.try_to_date(col(c), F.lit(DATE_TEXT)))
+    return F.when(valid_iso_date(c), F.try_to_date(col(c), DATE_TEXT))
 
 
 def valid_email(c) -> Column:
