@@ -59,3 +59,18 @@ def scratch_dir(spark: SparkSession, name: str) -> str:
         return f"{base}/{name}-{uuid.uuid4().hex}"
     os.makedirs(base, exist_ok=True)
     return tempfile.mkdtemp(prefix=f"{name}-", dir=base)
+
+
+def python_workers_can_import(spark: SparkSession) -> None:
+    """Let local Python workers import this package (clusters ship it with --py-files or an install).
+
+    The folder holding the package is added to the PYTHONPATH that PySpark
+    passes to the Python workers it starts for pandas functions.
+    """
+    import clubspark
+
+    parent = os.path.dirname(os.path.dirname(os.path.abspath(clubspark.__file__)))
+    env = spark.sparkContext.environment
+    paths = [p for p in env.get("PYTHONPATH", "").split(os.pathsep) if p]
+    if parent not in paths:
+        env["PYTHONPATH"] = os.pathsep.join([parent, *paths])

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clubspark.session import use_utc
+from clubspark.session import python_workers_can_import, use_utc
 from clubspark.sources.schemas import SCHEMAS
 
 
@@ -19,6 +19,7 @@ class Tables:
 
     def __init__(self, spark: SparkSession, tables_dir: str, fmt: str = "parquet"):
         use_utc(spark)
+        python_workers_can_import(spark)
         self.spark = spark
         self.tables_dir = tables_dir
         self.fmt = fmt
