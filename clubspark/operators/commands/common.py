@@ -49,10 +49,13 @@ def first_per_key(df: DataFrame, keys: list[str], order: str = "seq", flag: str
     return df.withColumn(flag, F.row_number().over(w) == 1)
 
 
-def number_accepted(outcomes: DataFrame, table: DataFrame, id_col: str, accepted_col: str = "accepted") -> DataFrame:
-    """Give accepted commands ids max(existing) + 1, + 2, ... in seq order; others NULL."""
-    acc = outcomes.where(F.col(accepted_col)).select("seq")
-    ids = dense_numbers(acc, "seq", id_col, max_id(table, id_col))
+def number_accepted(outcomes: DataFrame, table: DataFrame, id_col: str, accepted_col: str = "accepted",
+                    order: list[str] | None = None) -> DataFrame:
+    """Give accepted commands ids max(existing) + 1, + 2, ... in decision order (seq by default); others NULL."""
+    order = order or ["seq"]
+    acc = outcomes.where(F.col(accepted_col)).select(*dict.fromkeys([*order, "seq"]))
+    ids = dense_numbers(acc, [F.col(c) for c in dict.fromkeys([*order, "seq"])], id_col,
+                        max_id(table, id_col)).select("seq", id_col)
     return outcomes.join(ids, "seq", "left")
 
 

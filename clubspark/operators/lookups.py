@@ -23,8 +23,8 @@ WRITE_METHODS = ["POST", "PUT", "PATCH", "DELETE"]
 ACTION_SUFFIXES = ["confirm-email", "cancel", "retry", "block", "unblock"]
 
 
-def parse_api_requests(api: DataFrame) -> DataFrame:
-    """Write requests typed by route: seq, ts, method, route, path_param, body_valid.
+def typed_requests(rows: DataFrame) -> DataFrame:
+    """Type write requests by route (no de-duplication): seq, ts, method, route, path_param, body_valid, body.
 
     The route replaces the id segment of action paths and of two-segment PUT
     and DELETE paths with ':id'.  A body is valid when absent or a JSON object.
@@ -35,8 +35,7 @@ def parse_api_requests(api: DataFrame) -> DataFrame:
     templated = ((n == 3) & F.element_at(segs, 4).isin(*ACTION_SUFFIXES)) | (
         (n == 2) & F.col("method").isin("PUT", "DELETE")
     )
-    rows = api.where(F.col("method").isin(*WRITE_METHODS)).dropDuplicates(["seq"])
-    return rows.select(
+    return rows.where(F.col("method").isin(*WRITE_METHODS)).select(
         "seq", "ts", "method",
         F.when(templated, F.regexp_replace(path, r"^(/[^/]*)/[^/]*", "$1/:id")).otherwise(path).alias("route"),
         F.when(templated, F.element_at(segs, 3)).alias("path_param"),
@@ -45,6 +44,25 @@ def parse_api_requests(api: DataFrame) -> DataFrame:
     )
 
 
+def parse_api_requests(api: DataFrame) -> DataFrame:
+    """Distinct-seq write requests typed by route (see ``typed_requests``)."""
+    return typed_requests(api.where(F.col("method").isin(*WRITE_METHODS)).dropDuplicates(["seq"]))
+
+
+def write_parsed_requests(parsed: DataFrame, out_dir: str, mode: str = "overwrite") -> None:
+    """Split typed requests: malformed bodies to a quarantine with raw text, the rest to one table per route.
+
+    Command tables keep the body's fields under their own names as VARIANT
+    values (no coercion), partitioned by route.
+    """
+    parsed.drop("body").write.mode(mode).parquet(f"{out_dir}/requests")
+    parsed.where(~F.col("body_valid")).select("seq", "ts", "method", "route", "body").write.mode(mode).parquet(
+        f"{out_dir}/quarantine")
+    (parsed.where(F.col("body_valid"))
+     .select("seq", "ts", "method", "route", "path_param", body_object("body").alias("fields"))
+     .write.mode(mode).partitionBy("route").parquet(f"{out_dir}/commands"))
+
+
 def equipment_detail(api: DataFrame, equipment: DataFrame) -> DataFrame:
     """Logged single-item lookups with the item's catalogue row, or found = false."""
     looks = route(api, "GET", pattern=r"/equipment/([^/]+)", strip_query=True).select(

@@ -91,3 +91,9 @@ def request_traffic_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def approx_daily_active_users(spark: SparkSession, tables_dir: str) -> DataFrame:
     return Q.approx_daily_active_users(Tables(spark, tables_dir).api_request)
+
+
+def rate_limit_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from clubspark.operators.traffic import rate_limit_requests as label
+
+    return label(Tables(spark, tables_dir).api_request)
