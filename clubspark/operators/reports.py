@@ -186,3 +186,92 @@ def expiring_memberships_report(membership: DataFrame, student: DataFrame, as_of
         .orderBy("__end", "membership_number")
         .drop("__end")
     )
+
+
+# Reference SQL (DuckDB dialect, tables registered as views under their names) stating what each
+# report returns at the scheduled parameters; tests compare the DataFrame jobs with it.
+MEMBERSHIP_REPORT_SQL = """
+WITH monthly AS (
+  SELECT strftime(created_at AT TIME ZONE 'UTC', '%Y-%m') AS month, count(*) AS registrations
+  FROM student WHERE created_at >= TIMESTAMPTZ '2025-05-01 00:00:00+00' GROUP BY 1)
+SELECT count(*) AS total_students,
+       sum(CASE WHEN account_status = 'active' THEN 1 ELSE 0 END) AS active,
+       sum(CASE WHEN account_status = 'blocked' THEN 1 ELSE 0 END) AS blocked,
+       sum(CASE WHEN account_status = 'pending' THEN 1 ELSE 0 END) AS pending,
+       sum(CASE WHEN account_status = 'verified' THEN 1 ELSE 0 END) AS verified,
+       (SELECT list({'month': month, 'registrations': registrations} ORDER BY month) FROM monthly) AS monthly
+FROM student
+"""
+
+BOOKINGS_REPORT_SQL = """
+WITH r AS (SELECT * FROM booking WHERE booking_date BETWEEN DATE '2025-01-01' AND DATE '2025-12-31'),
+top AS (
+  SELECT e.equipment_name, count(*) AS total_bookings,
+         count(*) FILTER (WHERE r.booking_status = 'cancelled') AS cancellations
+  FROM r JOIN equipment e ON e.equipment_id = r.equipment_id
+  GROUP BY e.equipment_name ORDER BY total_bookings DESC, equipment_name ASC LIMIT 10)
+SELECT count(*) AS total_bookings,
+       sum(CASE WHEN booking_status = 'confirmed' THEN 1 ELSE 0 END) AS confirmed,
+       sum(CASE WHEN booking_status = 'cancelled' THEN 1 ELSE 0 END) AS cancelled,
+       sum(CASE WHEN booking_status = 'completed' THEN 1 ELSE 0 END) AS completed,
+       (SELECT list({'equipment_name': equipment_name, 'total_bookings': total_bookings,
+                     'cancellations': cancellations} ORDER BY total_bookings DESC, equipment_name) FROM top)
+         AS top_equipment
+FROM r
+"""
+
+PAYMENTS_REPORT_SQL = """
+WITH r AS (SELECT * FROM payment WHERE payment_date BETWEEN TIMESTAMPTZ '2025-01-01 00:00:00+00'
+                                                      AND TIMESTAMPTZ '2025-12-31 23:59:59+00'),
+monthly AS (
+  SELECT strftime(payment_date AT TIME ZONE 'UTC', '%Y-%m') AS month,
+         CAST(sum(CASE WHEN payment_status IN ('success', 'successful') THEN amount ELSE 0 END) AS DECIMAL(20,2)) AS revenue,
+         count(*) FILTER (WHERE payment_status IN ('success', 'successful')) AS successful_payments
+  FROM payment WHERE payment_date >= TIMESTAMPTZ '2025-05-01 00:00:00+00' GROUP BY 1)
+SELECT count(*) AS total_transactions,
+       CAST(sum(CASE WHEN payment_status IN ('success', 'successful') THEN amount ELSE 0 END) AS DECIMAL(20,2))
+         AS total_revenue,
+       count(*) FILTER (WHERE payment_status IN ('success', 'successful')) AS successful,
+       count(*) FILTER (WHERE payment_status = 'failed') AS failed,
+       count(*) FILTER (WHERE payment_status = 'pending') AS pending,
+       count(*) FILTER (WHERE payment_status = 'refunded') AS refunded,
+       (SELECT list({'month': month, 'revenue': revenue, 'successful_payments': successful_payments}
+                    ORDER BY month) FROM monthly) AS monthly
+FROM r
+"""
+
+FINANCIAL_SUMMARY_REPORT_SQL = """
+WITH monthly AS (
+  SELECT strftime(payment_date AT TIME ZONE 'UTC', '%Y-%m') AS month,
+         CAST(sum(CASE WHEN payment_status IN ('success', 'successful') THEN amount ELSE 0 END) AS DECIMAL(20,2)) AS revenue
+  FROM payment WHERE payment_date >= TIMESTAMPTZ '2025-05-01 00:00:00+00' GROUP BY 1)
+SELECT CAST(sum(CASE WHEN payment_status IN ('success', 'successful') THEN amount ELSE 0 END) AS DECIMAL(20,2))
+         AS total_revenue,
+       count(*) FILTER (WHERE payment_status IN ('success', 'successful')) AS paid_members,
+       count(*) FILTER (WHERE payment_status = 'pending') AS pending_payments,
+       count(*) FILTER (WHERE payment_status = 'failed') AS failed_payments,
+       CAST(coalesce(sum(amount) FILTER (WHERE payment_status = 'refunded'), 0) AS DECIMAL(20,2)) AS total_refunded,
+       (SELECT list({'month': month, 'revenue': revenue} ORDER BY month) FROM monthly) AS monthly
+FROM payment
+"""
+
+AUDIT_REPORT_SQL = """
+SELECT n.notification_id, n.student_id, n.notification_type, n.recipient_email, n.delivery_status,
+       strftime(n.send_date AT TIME ZONE 'UTC', '%Y-%m-%dT%H:%M:%S') AS send_date, s.first_name, s.last_name,
+       (SELECT count(*) FROM notification) AS total,
+       CAST(ceil((SELECT count(*) FROM notification) / 50.0) AS BIGINT) AS pages
+FROM (SELECT * FROM notification ORDER BY notification_id DESC LIMIT 50 OFFSET 50) n
+LEFT JOIN student s ON s.student_id = n.student_id
+ORDER BY n.notification_id DESC
+"""
+
+EXPIRING_MEMBERSHIPS_REPORT_SQL = """
+SELECT s.student_id, s.first_name, s.last_name, s.email, m.membership_number, m.status,
+       strftime(m.end_date, '%Y-%m-%d') AS end_date,
+       CAST(floor(epoch(CAST(m.end_date AS TIMESTAMP) - TIMESTAMP '2026-04-14 12:00:00') / 86400) AS INTEGER)
+         AS days_until_expiry
+FROM membership m JOIN student s ON s.student_id = m.student_id
+WHERE m.status = 'active'
+  AND CAST(m.end_date AS TIMESTAMP) BETWEEN TIMESTAMP '2026-04-14 12:00:00' AND TIMESTAMP '2026-06-13 12:00:00'
+ORDER BY m.end_date, m.membership_number
+"""

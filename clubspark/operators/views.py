@@ -336,3 +336,192 @@ def list_notifications(notification: DataFrame, student: DataFrame, delivery_sta
         ts_text("send_date").alias("send_date"), "first_name", "last_name", F.col("send_date").alias("__d"),
     )
     return list_with_position(rows, [F.desc_nulls_last("__d"), F.desc("notification_id")]).drop("__d")
+
+
+# Reference SQL (DuckDB dialect, tables registered as views under their names) stating what each view
+# returns; tests compare the DataFrame jobs with it.
+_TS = "strftime({c} AT TIME ZONE 'UTC', '%Y-%m-%dT%H:%M:%S')"
+
+STUDENT_PROFILES_SQL = f"""
+SELECT student_id, nullif(first_name, '') AS first_name, nullif(last_name, '') AS last_name,
+       nullif(email, '') AS email, nullif(phone_number, '') AS phone_number,
+       nullif(account_status, '') AS account_status, {_TS.format(c='created_at')} AS created_at
+FROM student
+"""
+
+LIST_EQUIPMENT_SQL = """
+SELECT equipment_id, nullif(equipment_name, '') AS equipment_name, nullif(description, '') AS description,
+       availability_status, strftime(created_at AT TIME ZONE 'UTC', '%Y-%m-%d') AS created_at
+FROM equipment WHERE availability_status = 'available'
+ORDER BY equipment_name, equipment_id
+"""
+
+PAYMENTS_BY_MEMBER_SQL = f"""
+SELECT payment_id, student_id, amount, {_TS.format(c='payment_date')} AS payment_date,
+       nullif(payment_status, '') AS payment_status, nullif(transaction_reference, '') AS transaction_reference,
+       CAST(row_number() OVER (PARTITION BY student_id ORDER BY payment_date DESC NULLS FIRST, payment_id DESC)
+            AS INTEGER) AS member_rank
+FROM payment
+"""
+
+BOOKING_DETAIL_SQL = f"""
+SELECT b.booking_id, b.student_id, b.equipment_id, strftime(b.booking_date, '%Y-%m-%d') AS booking_date,
+       b.start_time, b.end_time, nullif(b.booking_status, '') AS booking_status,
+       {_TS.format(c='b.created_at')} AS created_at, nullif(e.equipment_name, '') AS equipment_name,
+       nullif(e.description, '') AS description, nullif(s.first_name, '') AS first_name,
+       nullif(s.last_name, '') AS last_name
+FROM booking b JOIN equipment e ON e.equipment_id = b.equipment_id JOIN student s ON s.student_id = b.student_id
+"""
+
+PAYMENT_DETAIL_SQL = f"""
+SELECT p.payment_id, p.student_id, p.amount, {_TS.format(c='p.payment_date')} AS payment_date,
+       nullif(p.payment_status, '') AS payment_status, nullif(p.transaction_reference, '') AS transaction_reference,
+       nullif(s.first_name, '') AS first_name, nullif(s.last_name, '') AS last_name, nullif(s.email, '') AS email
+FROM payment p JOIN student s ON s.student_id = p.student_id
+"""
+
+CARD_DETAIL_SQL = f"""
+SELECT c.card_id, c.card_number, {_TS.format(c='c.generated_at')} AS generated_at, m.membership_number,
+       nullif(m.status, '') AS membership_status, strftime(m.start_date, '%Y-%m-%d') AS start_date,
+       strftime(m.end_date, '%Y-%m-%d') AS end_date, m.student_id, nullif(s.first_name, '') AS first_name,
+       nullif(s.last_name, '') AS last_name, nullif(s.email, '') AS email
+FROM membership_card c JOIN membership m ON m.membership_id = c.membership_id
+JOIN student s ON s.student_id = m.student_id
+"""
+
+MEMBERSHIP_HISTORY_SQL = f"""
+SELECT m.membership_id, m.student_id, m.membership_number, nullif(m.status, '') AS status,
+       strftime(m.start_date, '%Y-%m-%d') AS start_date, strftime(m.end_date, '%Y-%m-%d') AS end_date,
+       strftime(m.renewal_date, '%Y-%m-%d') AS renewal_date, p.amount, nullif(p.payment_status, '') AS payment_status,
+       {_TS.format(c='p.payment_date')} AS payment_date, nullif(p.transaction_reference, '') AS transaction_reference,
+       CAST(row_number() OVER (PARTITION BY m.student_id ORDER BY m.start_date DESC, m.membership_id DESC) AS INTEGER)
+         AS history_rank
+FROM membership m LEFT JOIN payment p ON p.payment_id = m.payment_id
+"""
+
+NOTIFICATION_DETAIL_SQL = f"""
+SELECT n.notification_id, nullif(n.student_id, '') AS student_id, n.notification_type,
+       nullif(n.recipient_email, '') AS recipient_email, nullif(n.delivery_status, '') AS delivery_status,
+       {_TS.format(c='n.send_date')} AS send_date, nullif(s.first_name, '') AS first_name,
+       nullif(s.last_name, '') AS last_name, nullif(s.email, '') AS email,
+       nullif(substring(n.message, 1, 4000), '') AS message
+FROM notification n LEFT JOIN student s ON s.student_id = n.student_id
+"""
+
+CARD_PRINT_DATA_SQL = """
+SELECT c.card_id, c.card_number, m.membership_number, m.student_id, s.first_name || ' ' || s.last_name AS full_name,
+       strftime(m.start_date, '%d %b %Y') AS valid_from, strftime(m.end_date, '%d %b %Y') AS valid_until,
+       coalesce(nullif(c.qr_code_data, ''), c.card_number) AS qr_text,
+       'membership-card-' || c.card_number || '.pdf' AS file_name
+FROM membership_card c JOIN membership m ON m.membership_id = c.membership_id
+JOIN student s ON s.student_id = m.student_id
+"""
+
+LATEST_MEMBERSHIP_SQL = """
+SELECT student_id, membership_id, membership_number, status, start_date, end_date FROM (
+  SELECT *, row_number() OVER (PARTITION BY student_id ORDER BY start_date DESC, membership_id DESC) AS rn
+  FROM membership) WHERE rn = 1
+"""
+
+CURRENT_MEMBERSHIP_SQL = """
+SELECT student_id, membership_id, membership_number, start_date, end_date FROM (
+  SELECT *, row_number() OVER (PARTITION BY student_id ORDER BY end_date DESC, membership_id DESC) AS rn
+  FROM membership WHERE status = 'active') WHERE rn = 1
+"""
+
+RECENT_TOKEN_COUNTS_SQL = """
+WITH t AS (SELECT * FROM verification_token WHERE token_type = 'email_verification' AND created_at IS NOT NULL)
+SELECT a.token_id, a.student_id, count(*) AS recent_count, count(*) >= 3 AS throttled
+FROM t a JOIN t b ON a.student_id = b.student_id
+ AND b.created_at > a.created_at - INTERVAL 1 HOUR AND b.created_at <= a.created_at
+GROUP BY a.token_id, a.student_id
+"""
+
+MEMBER_ACTIVITY_SUMMARY_SQL = """
+WITH latest AS (
+  SELECT student_id, status, end_date FROM (
+    SELECT *, row_number() OVER (PARTITION BY student_id ORDER BY start_date DESC, membership_id DESC) AS rn
+    FROM membership) WHERE rn = 1)
+SELECT s.student_id, s.account_status, l.status AS latest_membership_status, l.end_date AS latest_membership_end,
+  CAST(coalesce((SELECT sum(amount) FROM payment p WHERE p.student_id = s.student_id
+                  AND p.payment_status IN ('success', 'successful')), 0) AS DECIMAL(20,2)) AS paid_total,
+  (SELECT count(*) FROM payment p WHERE p.student_id = s.student_id) AS payments,
+  (SELECT count(*) FROM booking b WHERE b.student_id = s.student_id
+     AND (b.booking_status IS NULL OR b.booking_status <> 'cancelled')) AS bookings,
+  (SELECT max(booking_date) FROM booking b WHERE b.student_id = s.student_id
+     AND (b.booking_status IS NULL OR b.booking_status <> 'cancelled')) AS last_booking_date,
+  (SELECT count(*) FROM membership_card c JOIN membership m ON m.membership_id = c.membership_id
+     WHERE m.student_id = s.student_id) AS cards
+FROM student s LEFT JOIN latest l ON l.student_id = s.student_id
+"""
+
+EQUIPMENT_UTILISATION_MONTHLY_SQL = """
+SELECT equipment_id, strftime(booking_date, '%Y-%m') AS month, count(*) AS bookings,
+  count(*) FILTER (WHERE booking_status = 'cancelled') AS cancellations,
+  CAST(coalesce(sum(CASE WHEN (booking_status IS NULL OR booking_status <> 'cancelled')
+        AND regexp_full_match(start_time, '([01][0-9]|2[0-3]):[0-5][0-9]')
+        AND regexp_full_match(end_time, '([01][0-9]|2[0-3]):[0-5][0-9]') AND start_time < end_time
+      THEN (CAST(substr(end_time, 1, 2) AS INT) * 60 + CAST(substr(end_time, 4, 2) AS INT))
+         - (CAST(substr(start_time, 1, 2) AS INT) * 60 + CAST(substr(start_time, 4, 2) AS INT)) ELSE 0 END), 0)
+    AS BIGINT) AS booked_minutes
+FROM booking GROUP BY 1, 2
+"""
+
+REGISTRATION_FUNNEL_MONTHLY_SQL = """
+SELECT strftime(s.created_at AT TIME ZONE 'UTC', '%Y-%m') AS month, count(*) AS registered,
+  count(*) FILTER (WHERE s.account_status IN ('verified', 'active', 'blocked')) AS verified,
+  count(*) FILTER (WHERE EXISTS (SELECT 1 FROM payment p WHERE p.student_id = s.student_id
+                                 AND p.payment_status IN ('success', 'successful'))) AS paid,
+  count(*) FILTER (WHERE EXISTS (SELECT 1 FROM membership m WHERE m.student_id = s.student_id)) AS members
+FROM student s WHERE s.created_at IS NOT NULL GROUP BY 1
+"""
+
+BOOKING_CONFLICTS_SQL = """
+WITH live AS (SELECT * FROM booking WHERE (booking_status IS NULL OR booking_status <> 'cancelled')
+              AND start_time IS NOT NULL AND end_time IS NOT NULL)
+SELECT a.booking_id, a.equipment_id, a.booking_date, count(*) AS conflicts
+FROM live a JOIN live b ON a.equipment_id = b.equipment_id AND a.booking_date = b.booking_date
+ AND a.booking_id <> b.booking_id AND a.start_time < b.end_time AND a.end_time > b.start_time
+GROUP BY 1, 2, 3
+"""
+
+LIST_MEMBERS_SQL = """
+WITH latest AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY student_id ORDER BY start_date DESC, membership_id DESC)
+                 AS rn FROM membership) WHERE rn = 1)
+SELECT s.student_id, s.first_name, s.last_name, s.email, s.phone_number, s.account_status,
+       strftime(s.created_at AT TIME ZONE 'UTC', '%Y-%m-%d') AS joined, l.membership_number,
+       l.status AS membership_status, strftime(l.start_date, '%Y-%m-%d') AS membership_start,
+       strftime(l.end_date, '%Y-%m-%d') AS membership_end,
+       row_number() OVER (ORDER BY s.created_at DESC NULLS FIRST, s.student_id DESC) AS position
+FROM student s LEFT JOIN latest l ON l.student_id = s.student_id
+WHERE s.account_status = 'active'
+ORDER BY position
+"""
+
+LIST_BOOKINGS_SQL = f"""
+SELECT b.booking_id, b.student_id, b.equipment_id, strftime(b.booking_date, '%Y-%m-%d') AS booking_date,
+       b.start_time, b.end_time, b.booking_status, {_TS.format(c='b.created_at')} AS created_at, e.equipment_name,
+       s.first_name, s.last_name, s.email,
+       row_number() OVER (ORDER BY b.booking_date DESC, b.start_time DESC, b.booking_id DESC) AS position
+FROM booking b JOIN equipment e ON e.equipment_id = b.equipment_id JOIN student s ON s.student_id = b.student_id
+ORDER BY position
+"""
+
+LIST_PAYMENTS_SQL = f"""
+SELECT p.payment_id, p.student_id, p.amount, {_TS.format(c='p.payment_date')} AS payment_date, p.payment_status,
+       p.transaction_reference, s.first_name, s.last_name, s.email,
+       row_number() OVER (ORDER BY p.payment_date DESC NULLS FIRST, p.payment_id DESC) AS position
+FROM payment p JOIN student s ON s.student_id = p.student_id
+WHERE p.payment_status IN ('success', 'successful')
+ORDER BY position
+"""
+
+LIST_NOTIFICATIONS_SQL = f"""
+SELECT n.notification_id, n.student_id, n.notification_type, n.recipient_email, n.delivery_status,
+       {_TS.format(c='n.send_date')} AS send_date, s.first_name, s.last_name,
+       row_number() OVER (ORDER BY n.send_date DESC NULLS LAST, n.notification_id DESC) AS position
+FROM notification n LEFT JOIN student s ON s.student_id = n.student_id
+WHERE n.delivery_status = 'sent'
+ORDER BY position
+"""
