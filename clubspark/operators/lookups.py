@@ -344,7 +344,8 @@ def valid_tokens(api: DataFrame, token: DataFrame) -> DataFrame:
 def login_eligibility(api: DataFrame, student: DataFrame) -> DataFrame:
     """Outcome and role of each login attempt from the account status and the password check."""
     reqs = route(api, "POST", exact="/auth/login").withColumn("v", body_object("body")).select(
-        "seq", text_field("v", "userId").alias("user_id"), true_field("v", "passwordOk").alias("password_ok")
+        "seq", F.try_variant_get("v", "$.userId", "string").alias("user_id"),
+        true_field("v", "passwordOk").alias("password_ok")
     )
     s = student.select(F.col("student_id").alias("user_id"), "account_status", F.lit(True).alias("__known"))
     st = F.col("account_status")
