@@ -352,3 +352,256 @@ def rate_limit(d: str) -> dict[int, tuple]:
                 continue
         out[r["seq"]] = (c, True, None)
     return out
+
+
+def block_members(d: str) -> dict[int, tuple]:
+    api = load(d, "api_request")
+    status = {s["student_id"]: s["account_status"] for s in load(d, "student")}
+    mem = [dict(m) for m in load(d, "membership")]
+    out = {}
+    for c in commands(api, "PATCH", r"/members/([^/]+)/block"):
+        sid = c["groups"][0]
+        if sid not in status:
+            out[c["seq"]] = (False, "NOT_FOUND", 0)
+            continue
+        status[sid] = "blocked"
+        n = 0
+        for m in mem:
+            if m["student_id"] == sid and m["status"] == "active":
+                m["status"] = "blocked"
+                n += 1
+        out[c["seq"]] = (True, None, n)
+    return out
+
+
+def unblock_members(d: str) -> dict[int, tuple]:
+    api = load(d, "api_request")
+    status = {s["student_id"]: s["account_status"] for s in load(d, "student")}
+    mem = [dict(m) for m in load(d, "membership")]
+    out = {}
+    for c in commands(api, "PATCH", r"/members/([^/]+)/unblock"):
+        sid = c["groups"][0]
+        if sid not in status:
+            out[c["seq"]] = (False, "NOT_FOUND", 0)
+            continue
+        n = 0
+        for m in mem:
+            if m["student_id"] == sid and m["status"] == "blocked" and m["end_date"] >= c["ts"].date():
+                m["status"] = "active"
+                n += 1
+        out[c["seq"]] = (True, None, n)
+    return out
+
+
+def delete_members(d: str) -> dict[int, tuple]:
+    api = load(d, "api_request")
+    t = {n: [dict(r) for r in load(d, n)] for n in ("student", "membership", "membership_card", "booking", "payment",
+                                                   "notification", "verification_token")}
+    out = {}
+    for c in commands(api, "DELETE", r"/members/([^/]+)"):
+        sid = c["groups"][0]
+        if not any(s["student_id"] == sid for s in t["student"]):
+            out[c["seq"]] = (False, "NOT_FOUND", 0)
+            continue
+        mids = {m["membership_id"] for m in t["membership"] if m["student_id"] == sid}
+        before = sum(len(v) for v in t.values())
+        t["membership_card"] = [x for x in t["membership_card"] if x["membership_id"] not in mids]
+        for n in ("membership", "booking", "payment", "notification", "verification_token", "student"):
+            t[n] = [x for x in t[n] if x["student_id"] != sid]
+        out[c["seq"]] = (True, None, before - sum(len(v) for v in t.values()))
+    return out
+
+
+def delete_payments(d: str) -> dict[int, tuple]:
+    api = load(d, "api_request")
+    pays = {p["payment_id"] for p in load(d, "payment")}
+    mem = [dict(m) for m in load(d, "membership")]
+    carded = {c["membership_id"] for c in load(d, "membership_card")}
+    out = {}
+    for c in commands(api, "DELETE", r"/payments/([^/]+)"):
+        pid = digits(c["groups"][0])
+        linked = [m for m in mem if pid is not None and m["payment_id"] == pid]
+        if any(m["membership_id"] in carded for m in linked):
+            out[c["seq"]] = (False, "FK_VIOLATION", 0)
+        elif pid not in pays:
+            out[c["seq"]] = (False, "NOT_FOUND", 0)
+        else:
+            pays.discard(pid)
+            mem = [m for m in mem if m["payment_id"] != pid]
+            out[c["seq"]] = (True, None, len(linked))
+    return out
+
+
+def delete_equipment(d: str) -> dict[int, tuple]:
+    api = load(d, "api_request")
+    items = {e["equipment_id"] for e in load(d, "equipment")}
+    bookings = load(d, "booking")
+    out = {}
+    for c in commands(api, "DELETE", r"/equipment/([^/]+)"):
+        eid = digits(c["groups"][0])
+        mine = [b for b in bookings if eid is not None and b["equipment_id"] == eid]
+        if eid is None:
+            out[c["seq"]] = (False, "NOT_FOUND")
+        elif any(b["booking_status"] in ("confirmed", "pending") for b in mine):
+            out[c["seq"]] = (False, "HAS_ACTIVE_BOOKINGS")
+        elif mine:
+            out[c["seq"]] = (False, "FK_VIOLATION")
+        elif eid not in items:
+            out[c["seq"]] = (False, "NOT_FOUND")
+        else:
+            items.discard(eid)
+            out[c["seq"]] = (True, None)
+    return out
+
+
+def delete_by_key(d: str) -> dict[int, tuple]:
+    api = load(d, "api_request")
+    keys = {"bookings": {b["booking_id"] for b in load(d, "booking")},
+            "cards": {c["card_id"] for c in load(d, "membership_card")},
+            "notifications": {n["notification_id"] for n in load(d, "notification")}}
+    names = {"bookings": "booking", "cards": "card", "notifications": "notification"}
+    out = {}
+    for c in commands(api, "DELETE", r"/(bookings|cards|notifications)/([^/]+)"):
+        seg, k = c["groups"][0], digits(c["groups"][1])
+        if k in keys[seg]:
+            keys[seg].discard(k)
+            out[c["seq"]] = (True, None, names[seg])
+        else:
+            out[c["seq"]] = (False, "NOT_FOUND", names[seg])
+    return out
+
+
+def retry_notifications(d: str) -> dict[int, tuple]:
+    api = load(d, "api_request")
+    status = {n["notification_id"]: n["delivery_status"] for n in load(d, "notification")}
+    out = {}
+    for c in commands(api, "POST", r"/notifications/([^/]+)/retry"):
+        nid = digits(c["groups"][0])
+        if nid not in status:
+            out[c["seq"]] = (False, "NOT_FOUND", nid)
+        elif status[nid] != "failed":
+            out[c["seq"]] = (False, "INVALID_STATUS", nid)
+        else:
+            status[nid] = "pending"
+            out[c["seq"]] = (True, None, nid)
+    return out
+
+
+def send_notifications(d: str) -> dict[int, tuple]:
+    api = load(d, "api_request")
+    students = {s["student_id"] for s in load(d, "student")}
+    active = {m["student_id"] for m in load(d, "membership") if m["status"] == "active"}
+    next_id = max((n["notification_id"] for n in load(d, "notification")), default=0)
+    out = {}
+    for c in commands(api, "POST", r"/notifications/send"):
+        sid, typ, mail = text(c["b"], "studentId"), text(c["b"], "notificationType"), text(c["b"], "recipientEmail")
+        if sid is None or typ is None or not valid_email(mail):
+            out[c["seq"]] = (False, "VALIDATION_ERROR", None)
+        elif typ == "membership_renewal_reminder" and sid not in active:
+            out[c["seq"]] = (False, "NOT_FOUND", None)
+        elif sid not in students:
+            out[c["seq"]] = (False, "FK_VIOLATION", None)
+        else:
+            next_id += 1
+            out[c["seq"]] = (True, None, next_id)
+    return out
+
+
+def initiate_payments(d: str) -> dict[int, tuple]:
+    api = load(d, "api_request")
+    status = {s["student_id"]: s["account_status"] for s in load(d, "student")}
+    next_id = max((p["payment_id"] for p in load(d, "payment")), default=0)
+    used = set()
+    out = {}
+    for c in commands(api, "POST", r"/payments"):
+        sid, typ = text(c["b"], "studentId"), text(c["b"], "paymentType")
+        if sid is None or typ not in ("new_membership", "renewal"):
+            out[c["seq"]] = (False, "VALIDATION_ERROR", None, None)
+        elif sid not in status:
+            out[c["seq"]] = (False, "NOT_FOUND", None, None)
+        elif status[sid] not in ("verified", "active"):
+            out[c["seq"]] = (False, "ACCOUNT_NOT_VERIFIED", None, None)
+        else:
+            next_id += 1
+            ref = f"pending_{sid}_{ms(c['ts'])}"
+            out[c["seq"]] = (True, None, next_id, ref if ref not in used else f"{ref}-{c['seq']}")
+            used.add(ref)
+    return out
+
+
+def issue_cards(d: str) -> dict[int, tuple]:
+    api = load(d, "api_request")
+    mem = {m["membership_id"]: m for m in load(d, "membership")}
+    carded = {c["membership_id"] for c in load(d, "membership_card")}
+    next_id = max((c["card_id"] for c in load(d, "membership_card")), default=0)
+    out = {}
+    for c in commands(api, "POST", r"/cards"):
+        b = c["b"]
+        member, mid = text(b, "memberId"), whole(b, "membershipId")
+        m = mem.get(mid)
+        if member is None or text(b, "firstName") is None or text(b, "lastName") is None or mid is None or mid < 1:
+            out[c["seq"]] = (False, "VALIDATION_ERROR", None)
+        elif m is None or m["student_id"] != member or m["status"] != "active":
+            out[c["seq"]] = (False, "NOT_FOUND", None)
+        elif mid in carded:
+            out[c["seq"]] = (False, "CARD_EXISTS", None)
+        else:
+            carded.add(mid)
+            next_id += 1
+            out[c["seq"]] = (True, None, next_id)
+    return out
+
+
+def reset_passwords(d: str) -> dict[int, tuple]:
+    api = load(d, "api_request")
+    tokens = load(d, "verification_token")
+    used = set()
+    out = {}
+    for c in commands(api, "POST", r"/auth/reset-password"):
+        tok, new = text(c["b"], "token"), text(c["b"], "newPasswordHash")
+        if tok is None or new is None:
+            out[c["seq"]] = (False, "VALIDATION_ERROR", None)
+            continue
+        hit = sorted((t for t in tokens if t["token_value"] == tok and t["token_type"] == "password_reset"
+                      and t["is_used"] == 0 and t["token_id"] not in used and t["expires_at"] > c["ts"]),
+                     key=lambda t: t["token_id"])
+        if not hit:
+            out[c["seq"]] = (False, "INVALID_TOKEN", None)
+        else:
+            used.add(hit[0]["token_id"])
+            out[c["seq"]] = (True, None, hit[0]["student_id"])
+    return out
+
+
+def request_password_resets(d: str) -> dict[int, tuple]:
+    api = load(d, "api_request")
+    by_email = {s["email"]: s["student_id"] for s in load(d, "student")}
+    out = {}
+    for c in commands(api, "POST", r"/auth/forgot-password"):
+        email = text(c["b"], "universityEmail")
+        if not valid_email(email):
+            out[c["seq"]] = (False, "VALIDATION_ERROR", None, False)
+        else:
+            sid = by_email.get(email)
+            out[c["seq"]] = (True, None, sid, sid is not None)
+    return out
+
+
+def request_renewals(d: str) -> dict[int, tuple]:
+    api = load(d, "api_request")
+    best = {}
+    for m in load(d, "membership"):
+        if m["status"] == "active":
+            k = (m["end_date"], m["membership_id"])
+            if m["student_id"] not in best or k > best[m["student_id"]]:
+                best[m["student_id"]] = k
+    out = {}
+    for c in commands(api, "POST", r"/memberships/renew"):
+        sid = text(c["b"], "studentId")
+        if sid is None:
+            out[c["seq"]] = (False, "VALIDATION_ERROR", None, None)
+        elif sid not in best:
+            out[c["seq"]] = (False, "NO_ACTIVE_MEMBERSHIP", None, None)
+        else:
+            out[c["seq"]] = (True, None, best[sid][1], best[sid][0])
+    return out

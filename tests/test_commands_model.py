@@ -64,3 +64,25 @@ def test_activate_memberships(spark, tables_dir):
 def test_rate_limit_requests(spark, tables_dir):
     got = outcomes(L.rate_limit_requests(spark, tables_dir), "client", "allowed", "limiter")
     check(got, models.rate_limit(tables_dir))
+
+
+SIMPLE = [
+    (C.block_members, models.block_members, ("accepted", "error_code", "memberships_blocked")),
+    (C.unblock_members, models.unblock_members, ("accepted", "error_code", "memberships_reactivated")),
+    (C.delete_members, models.delete_members, ("accepted", "error_code", "rows_removed")),
+    (C.delete_payments, models.delete_payments, ("accepted", "error_code", "memberships_removed")),
+    (C.delete_equipment, models.delete_equipment, ("accepted", "error_code")),
+    (C.delete_by_key, models.delete_by_key, ("accepted", "error_code", "target")),
+    (C.retry_notifications, models.retry_notifications, ("accepted", "error_code", "notification_id")),
+    (C.send_notifications, models.send_notifications, ("accepted", "error_code", "notification_id")),
+    (C.initiate_payments, models.initiate_payments, ("accepted", "error_code", "payment_id", "transaction_reference")),
+    (C.issue_cards, models.issue_cards, ("accepted", "error_code", "card_id")),
+    (C.reset_passwords, models.reset_passwords, ("accepted", "error_code", "student_id")),
+    (C.request_password_resets, models.request_password_resets, ("accepted", "error_code", "student_id", "token_issued")),
+    (C.request_renewals, models.request_renewals, ("accepted", "error_code", "membership_id", "end_date")),
+]
+
+
+@pytest.mark.parametrize("job,model,cols", SIMPLE, ids=[s[0].__name__ for s in SIMPLE])
+def test_simple_commands(spark, tables_dir, job, model, cols):
+    check(outcomes(job(spark, tables_dir), *cols), model(tables_dir))
