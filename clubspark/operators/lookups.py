@@ -483,3 +483,156 @@ def approx_daily_active_users(api: DataFrame, rsd: float = 0.01) -> DataFrame:
         .groupBy(utc_date("ts").alias("day"))
         .agg(F.approx_count_distinct("actor_id", rsd).cast("double").alias("active_users"))
     )
+
+
+# Reference SQL (DuckDB dialect, tables registered as views under their names) stating what each
+# answer holds; tests compare the DataFrame operators with it.
+_OBJ = "(json_valid(body) AND json_type(body) = 'OBJECT')"
+
+EQUIPMENT_DETAIL_SQL = """
+WITH l AS (
+  SELECT DISTINCT seq, regexp_extract(split_part(path, '?', 1), '^/equipment/([^/]+)$', 1) AS x
+  FROM api_request WHERE method = 'GET' AND regexp_full_match(split_part(path, '?', 1), '/equipment/[^/]+')),
+k AS (SELECT seq, CASE WHEN regexp_full_match(x, '[0-9]+') THEN TRY_CAST(x AS BIGINT) END AS equipment_id FROM l)
+SELECT k.seq, k.equipment_id, e.equipment_id IS NOT NULL AS found, nullif(e.equipment_name, '') AS equipment_name,
+       nullif(e.description, '') AS description, nullif(e.availability_status, '') AS availability_status,
+       strftime(e.created_at AT TIME ZONE 'UTC', '%Y-%m-%d') AS created_at
+FROM k LEFT JOIN equipment e ON e.equipment_id = k.equipment_id
+"""
+
+EQUIPMENT_AVAILABILITY_SQL = """
+WITH l AS (
+  SELECT DISTINCT seq, ts, path FROM api_request
+  WHERE method = 'GET' AND regexp_full_match(split_part(path, '?', 1), '/equipment/[^/]+/availability')),
+p AS (
+  SELECT seq, ts, regexp_extract(split_part(path, '?', 1), '^/equipment/([^/]+)/availability$', 1) AS x,
+         CASE WHEN regexp_matches(split_part(path, '?', 2), '(^|&)date=')
+              THEN nullif(regexp_extract(split_part(path, '?', 2), '(^|&)date=([^&]*)', 2), '') END AS d
+  FROM l),
+q AS (
+  SELECT seq, CASE WHEN regexp_full_match(x, '[0-9]+') THEN TRY_CAST(x AS BIGINT) END AS equipment_id,
+         CASE WHEN d IS NULL THEN CAST(ts AT TIME ZONE 'UTC' AS DATE)
+              WHEN regexp_full_match(d, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN TRY_CAST(d AS DATE) END AS day,
+         d IS NOT NULL AND (NOT regexp_full_match(d, '[0-9]{4}-[0-9]{2}-[0-9]{2}') OR TRY_CAST(d AS DATE) IS NULL) AS bad
+  FROM p)
+SELECT q.seq, q.equipment_id, CASE WHEN NOT q.bad THEN strftime(q.day, '%Y-%m-%d') END AS day,
+       CASE WHEN q.bad THEN 'INVALID_DATE' WHEN e.equipment_id IS NULL THEN 'NOT_FOUND' ELSE 'OK' END AS status,
+       CASE WHEN NOT q.bad THEN e.equipment_name END AS equipment_name,
+       CASE WHEN NOT q.bad THEN e.availability_status END AS availability_status,
+       CASE WHEN NOT q.bad AND e.equipment_id IS NOT NULL THEN coalesce((
+         SELECT list({'start_time': b.start_time, 'end_time': b.end_time, 'booking_status': b.booking_status}
+                     ORDER BY b.start_time, b.end_time, b.booking_id)
+         FROM booking b WHERE b.equipment_id = q.equipment_id AND b.booking_date = q.day
+           AND (b.booking_status IS NULL OR b.booking_status <> 'cancelled')), []) END AS slots
+FROM q LEFT JOIN equipment e ON e.equipment_id = q.equipment_id
+"""
+
+VISIBLE_ROWS_SQL = """
+WITH l AS (
+  SELECT DISTINCT seq, actor_id, regexp_extract(path, '^/bookings/([^/]+)$', 1) AS x
+  FROM api_request WHERE method = 'GET' AND regexp_full_match(path, '/bookings/[^/]+')),
+k AS (SELECT seq, actor_id, CASE WHEN regexp_full_match(x, '[0-9]+') THEN TRY_CAST(x AS BIGINT) END AS booking_id FROM l),
+v AS (SELECT b.booking_id, b.student_id FROM booking b
+      WHERE EXISTS (SELECT 1 FROM equipment e WHERE e.equipment_id = b.equipment_id)
+        AND EXISTS (SELECT 1 FROM student s WHERE s.student_id = b.student_id))
+SELECT k.seq, k.booking_id,
+       CASE WHEN v.booking_id IS NULL THEN 'NOT_FOUND'
+            WHEN k.actor_id IN ('STAFF001', 'STAFF002', 'STAFF003') OR k.actor_id = v.student_id THEN 'OK'
+            ELSE 'FORBIDDEN' END AS outcome
+FROM k LEFT JOIN v ON v.booking_id = k.booking_id
+"""
+
+WITH_ACTIVE_MEMBERSHIP_SQL = """
+WITH r AS (SELECT DISTINCT seq, actor_id FROM api_request WHERE method = 'POST' AND path = '/bookings'),
+f AS (SELECT seq, actor_id, EXISTS (SELECT 1 FROM membership m WHERE m.student_id = r.actor_id AND m.status = 'active')
+        AS has_active_membership FROM r)
+SELECT seq, actor_id, has_active_membership,
+       CASE WHEN NOT has_active_membership THEN 'MEMBERSHIP_REQUIRED' END AS error_code FROM f
+"""
+
+VERIFY_CARDS_SQL = """
+WITH s AS (SELECT DISTINCT seq, ts, substr(path, 15) AS payload FROM api_request
+           WHERE method = 'GET' AND starts_with(path, '/cards/verify/')),
+h AS (SELECT c.card_id, c.card_number, c.qr_code_data, m.status, m.start_date, m.end_date, m.membership_number,
+             m.student_id, st.first_name, st.last_name
+      FROM membership_card c JOIN membership m ON m.membership_id = c.membership_id
+      JOIN student st ON st.student_id = m.student_id),
+best AS (SELECT s.seq, min(h.card_id) AS card_id FROM s JOIN h ON h.card_number = s.payload OR h.qr_code_data = s.payload
+         GROUP BY s.seq),
+j AS (SELECT s.seq, s.ts, h.* FROM s LEFT JOIN best ON best.seq = s.seq LEFT JOIN h ON h.card_id = best.card_id)
+SELECT seq,
+       coalesce(card_id IS NOT NULL AND status = 'active' AND CAST(end_date AS TIMESTAMPTZ) >= ts, false) AS valid,
+       CASE WHEN card_id IS NULL THEN 'Card not found or QR code is invalid.'
+            WHEN status = 'active' AND CAST(end_date AS TIMESTAMPTZ) >= ts THEN 'Valid membership card.'
+            ELSE 'Membership is not active or has expired.' END AS message,
+       card_number, CASE WHEN card_id IS NOT NULL THEN first_name || ' ' || last_name END AS member_name, student_id,
+       membership_number, status AS membership_status, strftime(start_date, '%Y-%m-%d') AS valid_from,
+       strftime(end_date, '%Y-%m-%d') AS valid_until
+FROM j
+"""
+
+DUPLICATE_REGISTRATIONS_SQL = f"""
+WITH r AS (SELECT DISTINCT seq, body FROM api_request WHERE method = 'POST' AND path = '/registrations'),
+x AS (SELECT seq, nullif(json_extract_string(body, '$.studentNumber'), '') AS sn,
+             lower(nullif(json_extract_string(body, '$.universityEmail'), '')) AS em
+      FROM r WHERE {_OBJ}),
+m AS (SELECT seq, EXISTS (SELECT 1 FROM student s WHERE s.student_id = x.sn) AS i,
+             EXISTS (SELECT 1 FROM student s WHERE lower(s.email) = x.em) AS e FROM x)
+SELECT seq, CASE WHEN i AND e THEN 'both' WHEN i THEN 'id' ELSE 'email' END AS matched_on FROM m WHERE i OR e
+"""
+
+LOGIN_ELIGIBILITY_SQL = f"""
+WITH r AS (SELECT DISTINCT seq, body FROM api_request WHERE method = 'POST' AND path = '/auth/login'),
+x AS (SELECT seq,
+        CASE WHEN {_OBJ} THEN json_extract_string(body, '$.userId') END AS user_id,
+        coalesce(CASE WHEN {_OBJ} THEN json_type(body, '$.passwordOk') = 'BOOLEAN'
+                                      AND json_extract_string(body, '$.passwordOk') = 'true' END, false) AS ok
+      FROM r),
+o AS (SELECT x.seq, x.user_id,
+        CASE WHEN s.student_id IS NULL THEN 'INVALID_CREDENTIALS'
+             WHEN s.account_status = 'blocked' THEN 'ACCOUNT_BLOCKED'
+             WHEN s.account_status IN ('pending', 'unverified') THEN 'ACCOUNT_NOT_VERIFIED'
+             WHEN NOT x.ok THEN 'INVALID_CREDENTIALS' ELSE 'OK' END AS outcome
+      FROM x LEFT JOIN student s ON s.student_id = x.user_id)
+SELECT seq, user_id, outcome,
+       CASE WHEN outcome = 'OK' THEN CASE WHEN user_id IN ('STAFF001', 'STAFF002', 'STAFF003') THEN 'admin'
+                                          ELSE 'student' END END AS role
+FROM o
+"""
+
+VALID_TOKENS_SQL = f"""
+WITH r AS (SELECT DISTINCT seq, ts, path, body FROM api_request WHERE method = 'POST'),
+q AS (
+  SELECT seq, ts, 'email_verification' AS tt, regexp_extract(path, '^/registrations/([^/]+)/confirm-email$', 1) AS owner,
+         body FROM r WHERE regexp_full_match(path, '/registrations/[^/]+/confirm-email')
+  UNION ALL SELECT seq, ts, 'password_reset', NULL, body FROM r WHERE path = '/auth/reset-password'
+  UNION ALL SELECT seq, ts, 'membership_renewal', NULL, body FROM r WHERE path = '/memberships/renew/confirm'),
+t AS (SELECT seq, ts, tt, owner,
+             CASE WHEN {_OBJ} THEN nullif(json_extract_string(body, '$.token'), '') END AS token FROM q)
+SELECT t.seq, (SELECT min(v.token_id) FROM verification_token v
+               WHERE v.token_value = t.token AND v.token_type = t.tt AND v.is_used = 0 AND v.expires_at > t.ts
+                 AND (t.owner IS NULL OR v.student_id = t.owner)) AS token_id
+FROM t
+"""
+
+MEMBER_BY_EMAIL_SQL = """
+WITH l AS (SELECT DISTINCT seq, lower(substr(path, 19)) AS k FROM api_request
+           WHERE method = 'GET' AND starts_with(path, '/members/by-email/')),
+latest AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY student_id ORDER BY start_date DESC,
+                                                            membership_id DESC) AS rn FROM membership) WHERE rn = 1)
+SELECT l.seq, s.student_id, nullif(s.first_name, '') AS first_name, nullif(s.last_name, '') AS last_name,
+       nullif(s.email, '') AS email, nullif(s.phone_number, '') AS phone_number,
+       nullif(s.account_status, '') AS account_status,
+       strftime(s.created_at AT TIME ZONE 'UTC', '%Y-%m-%dT%H:%M:%S') AS created_at,
+       nullif(m.membership_number, '') AS membership_number, nullif(m.status, '') AS membership_status,
+       strftime(m.end_date, '%Y-%m-%d') AS membership_end_date
+FROM l JOIN student s ON lower(s.email) = l.k LEFT JOIN latest m ON m.student_id = s.student_id
+"""
+
+REQUEST_TRAFFIC_HOURLY_SQL = """
+WITH r AS (SELECT DISTINCT seq, ts, client, method, actor_id, path FROM api_request)
+SELECT date_trunc('hour', ts AT TIME ZONE 'UTC') AS hour, '/' || split_part(split_part(path, '?', 1), '/', 2) AS area,
+       count(*) AS requests, count(DISTINCT client) AS clients, count(*) FILTER (WHERE method <> 'GET') AS writes,
+       count(*) FILTER (WHERE actor_id IS NOT NULL) AS signed_in
+FROM r GROUP BY 1, 2
+"""

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import pytest
 
+from clubspark.operators import lookups as Q
 from clubspark.operators import reports as R
 from clubspark.operators import views as V
-from clubspark.plans import reports, views
+from clubspark.plans import lookups, reports, views
 from tests.helpers import diff, duck_rows, same_rows, spark_rows
 
 CASES = [
@@ -49,3 +50,26 @@ def test_job_matches_sql(spark, request, scale, job, sql, ordered):
         assert got == want, diff(got, want)
     else:
         assert same_rows(got, want), diff(got, want)
+
+
+LOOKUP_CASES = [
+    (lookups.equipment_detail, Q.EQUIPMENT_DETAIL_SQL),
+    (lookups.equipment_availability, Q.EQUIPMENT_AVAILABILITY_SQL),
+    (lookups.visible_rows, Q.VISIBLE_ROWS_SQL),
+    (lookups.with_active_membership, Q.WITH_ACTIVE_MEMBERSHIP_SQL),
+    (lookups.verify_cards, Q.VERIFY_CARDS_SQL),
+    (lookups.duplicate_registrations, Q.DUPLICATE_REGISTRATIONS_SQL),
+    (lookups.login_eligibility, Q.LOGIN_ELIGIBILITY_SQL),
+    (lookups.valid_tokens, Q.VALID_TOKENS_SQL),
+    (lookups.member_by_email, Q.MEMBER_BY_EMAIL_SQL),
+    (lookups.request_traffic_hourly, Q.REQUEST_TRAFFIC_HOURLY_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", LOOKUP_CASES, ids=[c[0].__name__ for c in LOOKUP_CASES])
+@pytest.mark.parametrize("scale", ["sf001", "odd"])
+def test_lookup_matches_sql(spark, request, scale, job, sql):
+    tables_dir = request.getfixturevalue(scale)
+    got = spark_rows(job(spark, tables_dir))
+    want = duck_rows(tables_dir, sql)
+    assert same_rows(got, want), diff(got, want)
