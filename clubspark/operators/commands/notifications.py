@@ -119,3 +119,16 @@ def render_messages(notification: DataFrame, student: DataFrame, base_url: str =
         F.concat(F.lit("<html><body>"), greeting, body, link,
                  F.lit("<p>The club team</p></body></html>")).alias("html"),
     )
+
+
+# Reference SQL (DuckDB dialect): the notification table after its latest receipts.
+APPLY_DELIVERY_RECEIPTS_SQL = """
+WITH last AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY notification_id ORDER BY reported_at DESC, delivered DESC)
+                   AS rn FROM delivery_receipt) WHERE rn = 1)
+SELECT n.notification_id, n.student_id, n.notification_type, n.message, n.recipient_email,
+       CASE WHEN l.delivered THEN l.reported_at ELSE n.send_date END AS send_date,
+       CASE WHEN l.notification_id IS NULL THEN n.delivery_status WHEN l.delivered THEN 'sent' ELSE 'failed' END
+         AS delivery_status
+FROM notification n LEFT JOIN last l ON l.notification_id = n.notification_id
+"""

@@ -561,9 +561,9 @@ best AS (SELECT s.seq, min(h.card_id) AS card_id FROM s JOIN h ON h.card_number
          GROUP BY s.seq),
 j AS (SELECT s.seq, s.ts, h.* FROM s LEFT JOIN best ON best.seq = s.seq LEFT JOIN h ON h.card_id = best.card_id)
 SELECT seq,
-       coalesce(card_id IS NOT NULL AND status = 'active' AND CAST(end_date AS TIMESTAMPTZ) >= ts, false) AS valid,
+       coalesce(card_id IS NOT NULL AND status = 'active' AND (CAST(end_date AS TIMESTAMP) AT TIME ZONE 'UTC') >= ts, false) AS valid,
        CASE WHEN card_id IS NULL THEN 'Card not found or QR code is invalid.'
-            WHEN status = 'active' AND CAST(end_date AS TIMESTAMPTZ) >= ts THEN 'Valid membership card.'
+            WHEN status = 'active' AND (CAST(end_date AS TIMESTAMP) AT TIME ZONE 'UTC') >= ts THEN 'Valid membership card.'
             ELSE 'Membership is not active or has expired.' END AS message,
        card_number, CASE WHEN card_id IS NOT NULL THEN first_name || ' ' || last_name END AS member_name, student_id,
        membership_number, status AS membership_status, strftime(start_date, '%Y-%m-%d') AS valid_from,

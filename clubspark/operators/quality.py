@@ -240,3 +240,13 @@ def _union(parts: list[DataFrame]) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# Reference SQL (DuckDB dialect) for the dangling-reference check: one anti-join per foreign key.
+CHECK_REFERENCES_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{child}' AS child_table, CAST(c.{PRIMARY_KEYS[child]} AS VARCHAR) AS child_key, "
+    f"'{child}.{col}' AS fk_column, CAST(c.{col} AS VARCHAR) AS fk_value FROM {child} c "
+    f"WHERE nullif(CAST(c.{col} AS VARCHAR), '') IS NOT NULL "
+    f"AND NOT EXISTS (SELECT 1 FROM {parent} p WHERE p.{pcol} = c.{col})"
+    for child, col, parent, pcol in FOREIGN_KEYS
+)

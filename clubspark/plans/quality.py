@@ -72,3 +72,9 @@ def assign_ids(spark: SparkSession, tables_dir: str, start: int = 0) -> DataFram
     """Dense request numbers after ``start`` in seq order over the distinct seqs of the request log."""
     seqs = distinct_seq(Tables(spark, tables_dir).api_request.select("seq"))
     return dense_numbers(seqs, "seq", "request_no", start)
+
+
+# Reference SQL (DuckDB dialect): dense request numbers in seq order.
+ASSIGN_IDS_SQL = """
+SELECT seq, row_number() OVER (ORDER BY seq) AS request_no FROM (SELECT DISTINCT seq FROM api_request)
+"""

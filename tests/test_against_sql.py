@@ -5,9 +5,11 @@ from __future__ import annotations
 import pytest
 
 from clubspark.operators import lookups as Q
+from clubspark.operators import quality as QC
 from clubspark.operators import reports as R
 from clubspark.operators import views as V
-from clubspark.plans import lookups, reports, views
+from clubspark.operators.commands import notifications as N
+from clubspark.plans import commands, lookups, quality, reports, views
 from tests.helpers import diff, duck_rows, same_rows, spark_rows
 
 CASES = [
@@ -73,3 +75,19 @@ def test_lookup_matches_sql(spark, request, scale, job, sql):
     got = spark_rows(job(spark, tables_dir))
     want = duck_rows(tables_dir, sql)
     assert same_rows(got, want), diff(got, want)
+
+
+OTHER_CASES = [
+    (quality.check_references, QC.CHECK_REFERENCES_SQL),
+    (commands.apply_delivery_receipts, N.APPLY_DELIVERY_RECEIPTS_SQL),
+    (quality.assign_ids, quality.ASSIGN_IDS_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", OTHER_CASES, ids=[c[0].__name__ for c in OTHER_CASES])
+@pytest.mark.parametrize("scale", ["sf001", "odd"])
+def test_other_matches_sql(spark, request, scale, job, sql):
+    tables_dir = request.getfixturevalue(scale)
+    got = spark_rows(job(spark, tables_dir))
+    want = duck_rows(tables_dir, sql)
+    assert same_rows(got, want), diff(got, want)
