@@ -36,3 +36,60 @@ def audit_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def expiring_memberships_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     return R.expiring_memberships_report(t.membership, t.student, REPORT_AS_OF, EXPIRY_DAYS)
+
+
+def export_reports(spark: SparkSession, tables_dir: str, out_dir: str, generated_at=None) -> None:
+    """Write the six reports as JSON documents under ``out_dir/<report>/``.
+
+    Five reports are one bounded row each (their series hold one element per
+    month or per top item, or one page).  The expiring-memberships list grows
+    with the data, so its envelope is one document and its members are
+    written beside it as JSON lines in report order, never gathered in one row.
+    """
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+
+    from clubspark.sources.writers import export_document, report_document
+
+    t = Tables(spark, tables_dir)
+    when = generated_at or dt.datetime.now(dt.timezone.utc)
+    date_range = {"from": REPORT_FROM.isoformat(), "to": REPORT_TO.isoformat()}
+
+    def range_col():
+        return F.struct(*[F.lit(v).alias(k) for k, v in date_range.items()]).alias("dateRange")
+
+    m = R.membership_report(t.student, REPORT_AS_OF)
+    export_document(report_document(m.select(
+        F.struct("total_students", "active", "blocked", "pending", "verified").alias("summary"),
+        F.col("monthly").alias("monthlyRegistrations")), "members_summary", when), f"{out_dir}/members_summary")
+    b = R.bookings_report(t.booking, t.equipment, REPORT_FROM, REPORT_TO)
+    export_document(report_document(b.select(
+        range_col(), F.struct("total_bookings", "confirmed", "cancelled", "completed").alias("summary"),
+        F.col("top_equipment").alias("topEquipment")), "bookings_statistics", when), f"{out_dir}/bookings_statistics")
+    p = R.payments_report(t.payment, REPORT_AS_OF, REPORT_FROM, REPORT_TO)
+    export_document(report_document(p.select(
+        range_col(),
+        F.struct("total_transactions", "total_revenue", "successful", "failed", "pending", "refunded").alias("summary"),
+        F.col("monthly").alias("monthlyRevenue")), "payments_revenue", when, currency="BWP"),
+        f"{out_dir}/payments_revenue")
+    f = R.financial_summary_report(t.payment, REPORT_AS_OF)
+    export_document(report_document(f.select(
+        F.struct("total_revenue", "paid_members", "pending_payments", "failed_payments", "total_refunded")
+        .alias("summary"), F.col("monthly").alias("monthlyRevenue")), "financial_summary", when, currency="BWP",
+        membershipFee="100.00"), f"{out_dir}/financial_summary")
+    a = R.audit_report(t.notification, t.student, AUDIT_PAGE, AUDIT_LIMIT)
+    entries = a.agg(
+        F.max("total").alias("total"),
+        F.transform(F.sort_array(F.collect_list(F.struct((-F.col("notification_id")).alias("k"), F.struct(
+            *[c for c in a.columns if c not in ("total", "pages")]).alias("v")))), lambda x: x["v"]).alias("entries"),
+    )
+    export_document(report_document(entries.select("total", F.lit(AUDIT_PAGE).alias("page"),
+                                                   F.lit(AUDIT_LIMIT).alias("limit"), "entries"), "audit_log", when),
+                    f"{out_dir}/audit_log")
+    e = R.expiring_memberships_report(t.membership, t.student, REPORT_AS_OF, EXPIRY_DAYS).persist()
+    e.write.mode("overwrite").json(f"{out_dir}/expiring_memberships/members")
+    envelope = e.agg(F.count(F.lit(1)).alias("total")).select(
+        F.lit(EXPIRY_DAYS).alias("windowDays"), "total", F.lit("members").alias("membersPath"))
+    export_document(report_document(envelope, "expiring_memberships", when), f"{out_dir}/expiring_memberships/document")
+    e.unpersist()
