@@ -1,0 +1,73 @@
+"""Replay of a whole request log's commands against the club tables, kind by kind.
+
+Each command kind is applied by its batch operator, in seq order, to the
+tables as changed by the kinds before it.  Kinds follow the order in which
+their effects feed each other (accounts, then payments and memberships,
+then bookings, cards and notifications, then deletions), so a command sees
+every command of the earlier kinds.  Tables are checkpointed after every
+kind, which keeps each step's plan short and lets a lost executor recompute
+only the current step.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from clubspark.operators.commands import accounts, bookings, cards, equipment, members, notifications, payments
+from clubspark.operators.commands.common import CommandResult
+from clubspark.session import checkpoint_dir
+from clubspark.sources.requests import route
+
+
+def _webhook_events(api: DataFrame) -> DataFrame:
+    """Webhook deliveries logged by the API, in the shape of the gateway event log."""
+    rows = route(api, "POST", exact="/payments/webhooks/gateway")
+    return rows.select("seq", F.col("ts").alias("received_at"), F.col("ts").alias("ingested_at"), "body")
+
+
+def replay_command_log(api: DataFrame, tables: dict[str, DataFrame]) -> CommandResult:
+    """Apply every command kind of the log; returns final tables and (seq, kind, accepted, error_code)."""
+    checkpoint_dir(api.sparkSession)
+    t = dict(tables)
+    outcomes = []
+
+    def step(kind: str, result: CommandResult) -> None:
+        for name, df in result.tables.items():
+            if not name.startswith("_"):
+                t[name] = df.checkpoint(eager=True)
+        outcomes.append(result.outcomes.select("seq", F.lit(kind).alias("kind"), "accepted", "error_code")
+                        .checkpoint(eager=True))
+
+    step("register", accounts.register_students(api, t["student"], t["verification_token"]))
+    step("confirm_email", accounts.confirm_emails(api, t["verification_token"], t["student"]))
+    step("resend_verification", accounts.resend_verifications(api, t["student"], t["verification_token"]))
+    step("forgot_password", accounts.request_password_resets(api, t["student"], t["verification_token"]))
+    step("reset_password", accounts.reset_passwords(api, t["verification_token"], t["student"]))
+    step("initiate_payment", payments.initiate_payments(api, t["student"], t["payment"]))
+    events = payments.apply_gateway_events(_webhook_events(api), t["payment"])
+    t["payment"] = events.tables["payment"].checkpoint(eager=True)
+    step("activate_membership", members.activate_memberships(api, t["payment"], t["student"], t["membership"]))
+    step("request_renewal", members.request_renewals(api, t["membership"], t["student"], t["verification_token"]))
+    step("confirm_renewal", members.process_renewals(api, t["verification_token"], t["membership"]))
+    step("block_member", members.block_members(api, t["student"], t["membership"]))
+    step("unblock_member", members.unblock_members(api, t["student"], t["membership"]))
+    step("add_equipment", equipment.add_equipment(api, t["equipment"]))
+    step("patch_equipment", equipment.patch_equipment(api, t["equipment"]))
+    admitted = bookings.admit_bookings(api, t["booking"], t["equipment"], t["membership"], t["student"])
+    reminders = bookings.schedule_reminders(admitted.tables["_accepted"], t["equipment"], t["student"],
+                                            t["notification"])
+    admitted.tables["notification"] = t["notification"].unionByName(reminders.drop("seq"))
+    step("book", admitted)
+    step("cancel_booking", bookings.cancel_bookings(api, t["booking"], t["notification"]))
+    step("issue_card", cards.issue_cards(api, t["membership"], t["membership_card"]))
+    step("send_notification", notifications.send_notifications(api, t["student"], t["membership"], t["notification"]))
+    step("retry_notification", notifications.retry_notifications(api, t["notification"]))
+    step("delete_by_key", equipment.delete_by_key(api, t["booking"], t["membership_card"], t["notification"]))
+    step("delete_equipment", equipment.delete_equipment(api, t["equipment"], t["booking"]))
+    step("delete_payment", payments.delete_payments(api, t["payment"], t["membership"], t["membership_card"]))
+    step("delete_member", members.delete_members(api, t))
+    out = outcomes[0]
+    for o in outcomes[1:]:
+        out = out.unionByName(o)
+    return CommandResult(out, t)
