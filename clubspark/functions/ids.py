@@ -4,7 +4,10 @@ A global ``row_number()`` without ``partitionBy`` moves every row into one
 task.  Instead the rows are range-partitioned on the order column and sorted
 inside each partition; ``monotonically_increasing_id`` then carries
 (partition, position) without another shuffle, and a tiny per-partition count
-table (one row per partition) gives each partition its offset.
+table (one row per partition) gives each partition its offset.  The numbered
+rows are checkpointed (reliably, in the checkpoint folder) before the offsets
+are taken: the positions and the counts must come from one evaluation, since
+a re-planned upstream could be range-partitioned differently.
 """
 
 from __future__ import annotations
@@ -12,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from clubspark.session import checkpoint_dir
+
 _POS_BITS = 33  # monotonically_increasing_id keeps the record number in the low 33 bits
 
 
@@ -25,6 +30,7 @@ def dense_numbers(df: DataFrame, order, out_col: str, start=0, partitions: int |
     current maximum id), so the job never needs a driver round trip.
     """
     spark = df.sparkSession
+    checkpoint_dir(spark)
     orders = [F.col(order)] if isinstance(order, str) else list(order)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = (
@@ -33,7 +39,7 @@ def dense_numbers(df: DataFrame, order, out_col: str, start=0, partitions: int |
         .withColumn("__mono", F.monotonically_increasing_id())
         .withColumn("__part", F.shiftright(F.col("__mono"), _POS_BITS))
         .withColumn("__pos", F.col("__mono") - F.shiftleft(F.col("__part"), _POS_BITS))
-        .persist()
+        .checkpoint(eager=True)
     )
     counts = ranged.groupBy("__part").agg(F.count(F.lit(1)).alias("__n"))
     offsets = counts.select(
