@@ -321,7 +321,10 @@ def activate_memberships(d: str) -> dict[int, tuple]:
 
 
 def rate_limit(d: str) -> dict[int, tuple]:
-    api = load(d, "api_request")
+    return rate_limit_rows(load(d, "api_request"))
+
+
+def rate_limit_rows(api: list[dict]) -> dict[int, tuple]:
     seen, rows = set(), []
     for r in sorted(api, key=lambda r: r["seq"]):
         if r["seq"] not in seen:
