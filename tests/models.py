@@ -608,3 +608,104 @@ def request_renewals(d: str) -> dict[int, tuple]:
         else:
             out[c["seq"]] = (True, None, best[sid][1], best[sid][0])
     return out
+
+
+def principals_from_claims(d: str) -> dict[int, tuple]:
+    out = {}
+    for r in load(d, "api_request"):
+        if r["claims"] is None:
+            continue
+        c = body(r["claims"])
+        if c is None:
+            continue
+        pid = c.get("preferred_username")
+        if pid is None:
+            pid = c.get("sub")
+        roles = []
+        realm = (c.get("realm_access") or {}).get("roles") if isinstance(c.get("realm_access"), dict) else None
+        client = c.get("resource_access", {}).get("club-portal") if isinstance(c.get("resource_access"), dict) else None
+        client_roles = client.get("roles") if isinstance(client, dict) else None
+        for part in (realm, client_roles):
+            if isinstance(part, list):
+                for x in part:
+                    if x not in roles:
+                        roles.append(x)
+        out[r["seq"]] = (pid, c.get("email"), tuple(roles), "admin" in roles)
+    return out
+
+
+def validate_commands(d: str) -> dict[int, tuple]:
+    out = {}
+    for c in commands(load(d, "api_request"), "POST", r"/bookings"):
+        b = c["b"]
+        names = ("studentId", "equipmentId", "bookingDate", "startTime", "endTime")
+        if b is None:
+            out[c["seq"]] = (names,)
+            continue
+        sid = text(b, "studentId")
+        eq = whole(b, "equipmentId")
+        failed = []
+        if sid is None or sid.strip() == "":
+            failed.append("studentId")
+        if eq is None or eq < 1:
+            failed.append("equipmentId")
+        if valid_date(text(b, "bookingDate")) is None:
+            failed.append("bookingDate")
+        for k in ("startTime", "endTime"):
+            v = text(b, k)
+            if v is None or not HHMM.fullmatch(v):
+                failed.append(k)
+        out[c["seq"]] = (tuple(failed),)
+    return out
+
+
+def match_roster(d: str) -> dict[int, tuple]:
+    roster = {r["student_number"]: r for r in load(d, "roster")}
+    out = {}
+    for c in commands(load(d, "api_request"), "POST", r"/registrations"):
+        b = c["b"]
+        if b is None:
+            continue
+        sn, fn, ln = text(b, "studentNumber"), text(b, "firstName"), text(b, "lastName")
+        dob, em = valid_date(text(b, "dateOfBirth")), text(b, "universityEmail")
+        r = roster.get(sn)
+        ok = (r is not None and None not in (fn, ln, dob, em) and None not in (r["first_name"], r["last_name"],
+              r["date_of_birth"], r["university_email"])
+              and fn.strip() == r["first_name"].strip() and ln.strip() == r["last_name"].strip()
+              and dob == r["date_of_birth"] and em.lower() == r["university_email"].lower())
+        out[c["seq"]] = (ok,)
+    return out
+
+
+def page_totals(d: str) -> dict[int, tuple]:
+    base = {"/members": ("student", "account_status"), "/payments": ("payment", "payment_status"),
+            "/bookings": ("booking", "booking_status"), "/notifications": ("notification", None)}
+    tables = {t: load(d, t) for t, _ in base.values()}
+    seen, out = set(), {}
+    for r in sorted(load(d, "api_request"), key=lambda r: r["seq"]):
+        route_path, _, query = r["path"].partition("?")
+        if r["method"] != "GET" or route_path not in base or r["seq"] in seen:
+            continue
+        seen.add(r["seq"])
+        params = {}
+        for part in query.split("&") if query else []:
+            k, _, v = part.partition("=")
+            params.setdefault(k, v)
+
+        def whole_param(name, default):
+            v = params.get(name)
+            return int(v) if v is not None and re.fullmatch(r"[+-]?[0-9]+", v) else default
+
+        page, limit = whole_param("page", 1), whole_param("limit", 20)
+        table, col = base[route_path]
+        status = params.get("status") or None
+        if limit < 1 or limit > 100 or page < 1:
+            out[r["seq"]] = (route_path, page, limit, None, None, "VALIDATION_ERROR")
+            continue
+        rows = tables[table]
+        if col is not None and status is not None:
+            wanted = {"success", "successful"} if (table == "payment" and status == "success") else {status}
+            rows = [x for x in rows if x[col] in wanted]
+        total = len(rows)
+        out[r["seq"]] = (route_path, page, limit, total, -(-total // limit), None)
+    return out

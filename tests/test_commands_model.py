@@ -86,3 +86,18 @@ SIMPLE = [
 @pytest.mark.parametrize("job,model,cols", SIMPLE, ids=[s[0].__name__ for s in SIMPLE])
 def test_simple_commands(spark, tables_dir, job, model, cols):
     check(outcomes(job(spark, tables_dir), *cols), model(tables_dir))
+
+
+LOOKUP_MODELS = [
+    (L.principals_from_claims, models.principals_from_claims, ("principal_id", "email", "roles", "is_admin")),
+    (L.validate_commands, models.validate_commands, ("failed_fields",)),
+    (L.match_roster, models.match_roster, ("on_roster",)),
+    (L.page_totals, models.page_totals, ("route", "page", "limit_used", "total", "pages", "error_code")),
+]
+
+
+@pytest.mark.parametrize("job,model,cols", LOOKUP_MODELS, ids=[s[0].__name__ for s in LOOKUP_MODELS])
+def test_lookup_models(spark, tables_dir, job, model, cols):
+    got = {s: tuple(tuple(v) if isinstance(v, list) else v for v in vals)
+           for s, vals in outcomes(job(spark, tables_dir), *cols).items()}
+    check(got, model(tables_dir))
