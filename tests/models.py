@@ -709,3 +709,37 @@ def page_totals(d: str) -> dict[int, tuple]:
         total = len(rows)
         out[r["seq"]] = (route_path, page, limit, total, -(-total // limit), None)
     return out
+
+
+def apply_gateway_events(d: str) -> dict[int, tuple]:
+    pays = {p["payment_id"]: dict(p) for p in load(d, "payment")}
+    seen, events = set(), []
+    for e in sorted(load(d, "gateway_event"), key=lambda e: e["seq"]):
+        if e["seq"] not in seen:
+            seen.add(e["seq"])
+            events.append(e)
+    for e in events:
+        try:
+            v = json.loads(e["body"])
+        except ValueError:
+            continue
+        if not isinstance(v, dict):
+            continue
+        obj = ((v.get("data") or {}).get("object") or {}) if isinstance(v.get("data"), dict) else {}
+        meta = obj.get("metadata") if isinstance(obj, dict) else None
+        pid = meta.get("paymentId") if isinstance(meta, dict) else None
+        if isinstance(pid, str) and DIGITS.fullmatch(pid):
+            pid = int(pid)
+        elif not (isinstance(pid, int) and not isinstance(pid, bool)):
+            continue
+        p = pays.get(pid)
+        if p is None:
+            continue
+        if v.get("type") == "checkout.session.completed":
+            p["payment_status"] = "success"
+            p["transaction_reference"] = obj.get("payment_intent")
+            p["payment_date"] = e["received_at"]
+        elif v.get("type") in ("checkout.session.expired", "payment_intent.payment_failed"):
+            p["payment_status"] = "failed"
+    return {k: (p["student_id"], p["amount"], p["payment_date"], p["payment_status"], p["transaction_reference"])
+            for k, p in pays.items()}

@@ -101,3 +101,31 @@ def test_lookup_models(spark, tables_dir, job, model, cols):
     got = {s: tuple(tuple(v) if isinstance(v, list) else v for v in vals)
            for s, vals in outcomes(job(spark, tables_dir), *cols).items()}
     check(got, model(tables_dir))
+
+
+def test_apply_gateway_events(spark, tables_dir):
+    got = {r["payment_id"]: (r["student_id"], r["amount"], r["payment_date"], r["payment_status"],
+                             r["transaction_reference"]) for r in C.apply_gateway_events(spark, tables_dir).collect()}
+    check(got, models.apply_gateway_events(tables_dir))
+
+
+def _escape(s: str) -> str:
+    for raw, ent in (("&", "&amp;"), ("<", "&lt;"), (">", "&gt;"), ('"', "&quot;"), ("'", "&#39;")):
+        s = s.replace(raw, ent)
+    return s
+
+
+def test_render_messages_laws(spark, tables_dir):
+    names = {s["student_id"]: s["first_name"] for s in models.load(tables_dir, "student")}
+    notes = {n["notification_id"]: n for n in models.load(tables_dir, "notification")}
+    rows = C.render_messages(spark, tables_dir).collect()
+    queued = {k for k, n in notes.items()
+              if n["delivery_status"] in ("pending", "scheduled") and n["recipient_email"] is not None}
+    assert {r["notification_id"] for r in rows} == queued
+    for r in rows:
+        n = notes[r["notification_id"]]
+        assert r["subject"] and r["to"] == n["recipient_email"]
+        if n["student_id"] in names:
+            assert _escape(names[n["student_id"]].strip()) in r["html"]
+        if n["message"] is not None:
+            assert _escape(n["message"][:4000]) in r["html"]
