@@ -636,3 +636,26 @@ SELECT date_trunc('hour', ts AT TIME ZONE 'UTC') AS hour, '/' || split_part(spli
        count(*) FILTER (WHERE actor_id IS NOT NULL) AS signed_in
 FROM r GROUP BY 1, 2
 """
+
+_RENEWAL_ANSWER = """
+latest AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY student_id ORDER BY start_date DESC,
+                                                            membership_id DESC) AS rn FROM membership) WHERE rn = 1),
+tok AS (SELECT t.*, s.first_name, s.last_name, s.email FROM verification_token t
+        JOIN student s ON s.student_id = t.student_id WHERE t.token_type = 'membership_renewal'),
+best AS (SELECT l.seq, (SELECT min(tok.token_id) FROM tok WHERE tok.{key} = l.k) AS token_id FROM l)
+SELECT best.seq, best.token_id IS NOT NULL AS found, tok.token_id AS renewal_id, tok.student_id, tok.first_name,
+       tok.last_name, tok.email, tok.is_used, tok.expires_at, m.membership_id, m.membership_number,
+       m.status AS membership_status, strftime(m.end_date, '%Y-%m-%d') AS membership_end_date
+FROM best LEFT JOIN tok ON tok.token_id = best.token_id LEFT JOIN latest m ON m.student_id = tok.student_id
+"""
+
+RENEWAL_BY_TOKEN_SQL = """
+WITH l AS (SELECT DISTINCT seq, regexp_extract(path, '^/memberships/renew/([^/]+)$', 1) AS k FROM api_request
+           WHERE method = 'GET' AND regexp_full_match(path, '/memberships/renew/[^/]+')),
+""" + _RENEWAL_ANSWER.format(key="token_value")
+
+RENEWAL_BY_ID_SQL = """
+WITH l0 AS (SELECT DISTINCT seq, regexp_extract(path, '^/renewals/([^/]+)$', 1) AS x FROM api_request
+            WHERE method = 'GET' AND regexp_full_match(path, '/renewals/[^/]+')),
+l AS (SELECT seq, CASE WHEN regexp_full_match(x, '[0-9]+') THEN TRY_CAST(x AS BIGINT) END AS k FROM l0),
+""" + _RENEWAL_ANSWER.format(key="token_id")

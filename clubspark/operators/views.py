@@ -525,3 +525,14 @@ FROM notification n LEFT JOIN student s ON s.student_id = n.student_id
 WHERE n.delivery_status = 'sent'
 ORDER BY position
 """
+
+CARDS_BY_MEMBER_SQL = f"""
+SELECT m.student_id,
+       list({{'card_id': c.card_id, 'card_number': nullif(c.card_number, ''),
+              'generated_at': {_TS.format(c='c.generated_at')}, 'membership_number': nullif(m.membership_number, ''),
+              'membership_status': nullif(m.status, ''), 'start_date': strftime(m.start_date, '%Y-%m-%d'),
+              'end_date': strftime(m.end_date, '%Y-%m-%d')}}
+            ORDER BY c.generated_at DESC NULLS FIRST, c.card_id DESC) AS cards
+FROM membership_card c JOIN membership m ON m.membership_id = c.membership_id
+GROUP BY m.student_id
+"""

@@ -65,6 +65,9 @@ LOOKUP_CASES = [
     (lookups.valid_tokens, Q.VALID_TOKENS_SQL),
     (lookups.member_by_email, Q.MEMBER_BY_EMAIL_SQL),
     (lookups.request_traffic_hourly, Q.REQUEST_TRAFFIC_HOURLY_SQL),
+    (lookups.renewal_by_token, Q.RENEWAL_BY_TOKEN_SQL),
+    (lookups.renewal_by_id, Q.RENEWAL_BY_ID_SQL),
+    (views.cards_by_member, V.CARDS_BY_MEMBER_SQL),
 ]
 
 
