@@ -117,3 +117,22 @@ def html_escape(c) -> Column:
     for raw, ent in (("<", "&lt;"), (">", "&gt;"), ('"', "&quot;"), ("'", "&#39;")):
         out = F.replace(out, F.lit(raw), F.lit(ent))
     return out
+
+
+def optional_filters(df: DataFrame, equals: dict | None = None, ranges: dict | None = None) -> DataFrame:
+    """AND together the equality and inclusive range filters that were given.
+
+    ``equals`` maps column -> value; ``ranges`` maps column -> (low, high).
+    NULL or '' values, and NULL bounds, mean "not given" and add no filter,
+    so the plan keeps only real predicates (which Parquet can use).
+    """
+    out = df
+    for c, v in (equals or {}).items():
+        if v is not None and v != "":
+            out = out.where(F.col(c) == F.lit(v))
+    for c, (lo, hi) in (ranges or {}).items():
+        if lo is not None:
+            out = out.where(F.col(c) >= F.lit(lo))
+        if hi is not None:
+            out = out.where(F.col(c) <= F.lit(hi))
+    return out

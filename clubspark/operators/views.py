@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clubspark.functions.columns import (
-    DISPLAY_DATE, blank_to_null, blanks_to_null, date_text, hhmm_minutes, is_paid, month_text, ts_text,
-    valid_hhmm,
+    DISPLAY_DATE, blank_to_null, blanks_to_null, date_text, hhmm_minutes, is_paid, month_text, optional_filters,
+    ts_text, valid_hhmm,
 )
 from clubspark.functions.ids import dense_numbers
 from clubspark.operators.windows import latest_membership
@@ -29,9 +29,7 @@ def student_profiles(student: DataFrame) -> DataFrame:
 
 def list_equipment(equipment: DataFrame, status: str | None = "available") -> DataFrame:
     """Catalogue rows, optionally of one exact availability status, by name then id."""
-    eq = blanks_to_null(equipment)
-    if status:
-        eq = eq.where(F.col("availability_status") == status)
+    eq = optional_filters(blanks_to_null(equipment), {"availability_status": status})
     return eq.select(
         "equipment_id", "equipment_name", "description", "availability_status",
         date_text("created_at").alias("created_at"),
@@ -286,7 +284,7 @@ def list_with_position(df: DataFrame, order) -> DataFrame:
 
 def list_members(student: DataFrame, membership: DataFrame, status: str | None = "active") -> DataFrame:
     """Members of one exact account status, newest account first, with their latest membership."""
-    s = student if not status else student.where(F.col("account_status") == status)
+    s = optional_filters(student, {"account_status": status})
     latest = latest_membership(membership).select(
         "student_id", "membership_number", F.col("status").alias("membership_status"),
         F.col("start_date").alias("ms"), F.col("end_date").alias("me"),
@@ -330,7 +328,7 @@ def list_payments(payment: DataFrame, student: DataFrame, status: str | None = "
 
 def list_notifications(notification: DataFrame, student: DataFrame, delivery_status: str | None = "sent") -> DataFrame:
     """Admin notification list of one delivery status, latest send date first (undated last)."""
-    n = notification if not delivery_status else notification.where(F.col("delivery_status") == delivery_status)
+    n = optional_filters(notification, {"delivery_status": delivery_status})
     rows = n.join(student.select("student_id", "first_name", "last_name"), "student_id", "left").select(
         "notification_id", "student_id", "notification_type", "recipient_email", "delivery_status",
         ts_text("send_date").alias("send_date"), "first_name", "last_name", F.col("send_date").alias("__d"),
@@ -536,3 +534,21 @@ SELECT m.student_id,
 FROM membership_card c JOIN membership m ON m.membership_id = c.membership_id
 GROUP BY m.student_id
 """
+
+
+DEFAULT_PAGE_SIZE, MAX_PAGE_SIZE = 20, 100
+
+
+def page(listing: DataFrame, page_no: int = 1, limit: int = DEFAULT_PAGE_SIZE) -> DataFrame:
+    """Rows of one page of a numbered listing (``position`` from the list functions); pages count from 1."""
+    if page_no < 1 or not 1 <= limit <= MAX_PAGE_SIZE:
+        raise ValueError("page must be >= 1 and limit within 1..100")
+    first = (page_no - 1) * limit + 1
+    return listing.where(F.col("position").between(first, first + limit - 1)).orderBy("position")
+
+
+def page_meta(listing: DataFrame, page_no: int = 1, limit: int = DEFAULT_PAGE_SIZE) -> DataFrame:
+    """One row: total, page, limit and pages = ceil(total / limit) of a listing."""
+    return listing.agg(F.count(F.lit(1)).alias("total")).select(
+        "total", F.lit(page_no).alias("page"), F.lit(limit).alias("limit"),
+        F.ceil(F.col("total") / F.lit(limit)).cast("long").alias("pages"))
