@@ -743,3 +743,124 @@ def apply_gateway_events(d: str) -> dict[int, tuple]:
             p["payment_status"] = "failed"
     return {k: (p["student_id"], p["amount"], p["payment_date"], p["payment_status"], p["transaction_reference"])
             for k, p in pays.items()}
+
+
+REQUIRED = {
+    "student": ["student_id", "first_name", "last_name", "date_of_birth", "email", "password_hash"],
+    "verification_token": ["token_id", "student_id", "token_value", "token_type", "expires_at"],
+    "payment": ["payment_id", "student_id", "amount"],
+    "membership": ["membership_id", "student_id", "membership_number", "start_date", "end_date"],
+    "membership_card": ["card_id", "membership_id", "card_number"],
+    "equipment": ["equipment_id", "equipment_name"],
+    "booking": ["booking_id", "student_id", "equipment_id", "booking_date", "start_time", "end_time"],
+    "notification": ["notification_id", "notification_type"],
+}
+SETS = {
+    ("student", "account_status"): {"pending", "verified", "active", "blocked"},
+    ("verification_token", "token_type"): {"email_verification", "password_reset", "2fa_otp", "membership_renewal"},
+    ("verification_token", "is_used"): {0, 1},
+    ("payment", "payment_status"): {"pending", "success", "failed", "refunded"},
+    ("membership", "status"): {"active", "expired", "blocked", "pending"},
+    ("equipment", "availability_status"): {"available", "unavailable", "maintenance", "retired"},
+    ("booking", "booking_status"): {"confirmed", "cancelled", "completed"},
+    ("notification", "delivery_status"): {"pending", "scheduled", "sent", "failed"},
+}
+SIZES = {
+    "student": {"student_id": 20, "first_name": 100, "last_name": 100, "email": 255, "password_hash": 255,
+                "phone_number": 20, "account_status": 20},
+    "verification_token": {"student_id": 20, "token_value": 100, "token_type": 30},
+    "payment": {"student_id": 20, "payment_status": 20, "transaction_reference": 255},
+    "membership": {"student_id": 20, "membership_number": 50, "status": 20},
+    "membership_card": {"card_number": 100, "qr_code_data": 2000},
+    "equipment": {"equipment_name": 200, "description": 1000, "availability_status": 20},
+    "booking": {"student_id": 20, "start_time": 5, "end_time": 5, "booking_status": 20},
+    "notification": {"student_id": 20, "notification_type": 50, "recipient_email": 255, "delivery_status": 20},
+}
+
+
+def normalised(d: str, name: str) -> list[dict]:
+    rows = []
+    for r in load(d, name):
+        r = {k: (None if v == "" else v) for k, v in r.items()}
+        if name == "payment" and r["payment_status"] == "successful":
+            r["payment_status"] = "success"
+        rows.append(r)
+    return rows
+
+
+def check_rows(d: str) -> set[tuple]:
+    out = set()
+    for name, req in REQUIRED.items():
+        for r in normalised(d, name):
+            key = str(next(iter(r.values())))
+            broken = [f"not_null:{c}" for c in req if r[c] is None]
+            broken += [f"value_set:{c}" for (t, c), allowed in SETS.items()
+                       if t == name and r[c] is not None and r[c] not in allowed]
+            broken += [f"length:{c}" for c, n in SIZES[name].items() if r[c] is not None and len(r[c]) > n]
+            if name == "booking":
+                ok = {c: r[c] is not None and HHMM.fullmatch(r[c]) is not None for c in ("start_time", "end_time")}
+                broken += [f"time_format:{c}" for c in ("start_time", "end_time") if r[c] is not None and not ok[c]]
+                if ok["start_time"] and ok["end_time"] and r["start_time"] >= r["end_time"]:
+                    broken.append("slot_order")
+            out |= {(name, key, rule) for rule in broken}
+    return out
+
+
+UNIQUE = {"student": ["student_id", "email"], "verification_token": ["token_id", "token_value"],
+          "payment": ["payment_id", "transaction_reference"], "membership": ["membership_id", "membership_number"],
+          "membership_card": ["card_id", "card_number"], "equipment": ["equipment_id"], "booking": ["booking_id"],
+          "notification": ["notification_id"]}
+
+
+def check_unique(d: str) -> set[tuple]:
+    from collections import Counter
+
+    out = set()
+    for name, cols in UNIQUE.items():
+        rows = [{k: (None if v == "" else v) for k, v in r.items()} for r in load(d, name)]
+        for c in cols:
+            counts = Counter(str(r[c]) for r in rows if r[c] is not None)
+            out |= {(name, c, k, n) for k, n in counts.items() if n > 1}
+        if name == "booking":
+            counts = Counter(
+                f"{r['equipment_id']}|{r['booking_date'].isoformat()}|{r['start_time']}|{r['end_time']}"
+                for r in rows if r["booking_status"] != "cancelled"
+                and None not in (r["equipment_id"], r["booking_date"], r["start_time"], r["end_time"]))
+            out |= {("booking", "slot", k, n) for k, n in counts.items() if n > 1}
+    return out
+
+
+def schedule_reminders(d: str) -> set[tuple]:
+    admitted = admit_bookings(d)
+    api = {c["seq"]: c for c in commands(load(d, "api_request"), "POST", r"/bookings")}
+    names = {e["equipment_id"]: e["equipment_name"] for e in load(d, "equipment")}
+    mails = {s["student_id"]: s["email"] for s in load(d, "student")}
+    next_id = max((n["notification_id"] for n in load(d, "notification")), default=0)
+    out = set()
+    for seq in sorted(s for s, v in admitted.items() if v[0]):
+        b = api[seq]["b"]
+        sid, day, start = text(b, "studentId"), text(b, "bookingDate"), text(b, "startTime")
+        next_id += 1
+        due = dt.datetime.fromisoformat(f"{day}T{start}:00") - dt.timedelta(hours=2)
+        out.add((seq, next_id, sid, "booking_reminder",
+                 f"Reminder: {names[whole(b, 'equipmentId')]} booking on {day} at {start}", mails[sid], due,
+                 "scheduled"))
+    return out
+
+
+def parse_api_requests(d: str) -> set[tuple]:
+    seen, out = set(), set()
+    for r in sorted(load(d, "api_request"), key=lambda r: r["seq"]):
+        if r["method"] not in ("POST", "PUT", "PATCH", "DELETE") or r["seq"] in seen:
+            continue
+        seen.add(r["seq"])
+        path = r["path"].split("?", 1)[0]
+        segs = path.split("/")[1:]
+        param = None
+        if (len(segs) == 3 and segs[2] in ("confirm-email", "cancel", "retry", "block", "unblock")) or (
+                len(segs) == 2 and r["method"] in ("PUT", "DELETE")):
+            param = segs[1]
+            path = "/" + "/".join([segs[0], ":id", *segs[2:]])
+        valid = r["body"] is None or body(r["body"]) is not None
+        out.add((r["seq"], r["ts"], r["method"], path, param, valid))
+    return out

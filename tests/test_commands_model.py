@@ -6,6 +6,7 @@ import pytest
 
 from clubspark.plans import commands as C
 from clubspark.plans import lookups as L
+from clubspark.plans import quality as Q
 from tests import models
 
 
@@ -129,3 +130,23 @@ def test_render_messages_laws(spark, tables_dir):
             assert _escape(names[n["student_id"]].strip()) in r["html"]
         if n["message"] is not None:
             assert _escape(n["message"][:4000]) in r["html"]
+
+
+def test_check_rows(spark, tables_dir):
+    got = {tuple(r) for r in Q.check_rows(spark, tables_dir).collect()}
+    assert got == models.check_rows(tables_dir)
+
+
+def test_check_unique(spark, tables_dir):
+    got = {tuple(r) for r in Q.check_unique(spark, tables_dir).collect()}
+    assert got == models.check_unique(tables_dir)
+
+
+def test_schedule_reminders(spark, tables_dir):
+    got = {tuple(r) for r in C.schedule_reminders(spark, tables_dir).collect()}
+    assert got == models.schedule_reminders(tables_dir)
+
+
+def test_parse_api_requests(spark, tables_dir):
+    got = {tuple(r) for r in L.parse_api_requests(spark, tables_dir).collect()}
+    assert got == models.parse_api_requests(tables_dir)
