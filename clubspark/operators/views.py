@@ -16,6 +16,7 @@ from clubspark.functions.columns import (
     ts_text, valid_hhmm,
 )
 from clubspark.functions.ids import dense_numbers
+from clubspark.functions.intervals import overlap_counts
 from clubspark.operators.windows import latest_membership
 
 
@@ -246,32 +247,24 @@ def approx_item_reach_monthly(booking: DataFrame, rsd: float = 0.01) -> DataFram
 def booking_conflicts(booking: DataFrame) -> DataFrame:
     """Live bookings that overlap other live bookings of the same item and day, with the count.
 
-    Rows are first reduced to distinct slots per item and day (at most one
-    row per distinct (start, end) text pair), slots are compared only with
-    the slots of their own item-day, and the counts are joined back to the
-    bookings.  The work therefore grows with distinct slots, not with rows,
-    and a hot item-day cannot blow up into all pairs of its bookings.
+    Rows are reduced to distinct slots per item and day, overlaps are
+    counted with running sums over each item-day's distinct times
+    (``overlap_counts``), and the counts are joined back to the bookings, so
+    a hot item-day never turns into all pairs of its bookings.
     """
     live = booking.where(
         (F.col("booking_status").isNull() | (F.col("booking_status") != "cancelled"))
         & F.col("start_time").isNotNull() & F.col("end_time").isNotNull()
     ).select("booking_id", "equipment_id", "booking_date", "start_time", "end_time")
     key = ["equipment_id", "booking_date"]
-    slots = live.groupBy(*key, "start_time", "end_time").agg(F.count(F.lit(1)).alias("n"))
-    q = slots.select(*key, F.col("start_time").alias("qs"), F.col("end_time").alias("qe"))
-    h = slots.select(*key, F.col("start_time").alias("hs"), F.col("end_time").alias("he"), "n")
-    per_slot = (
-        q.join(h, key)
-        .where((F.col("hs") < F.col("qe")) & (F.col("he") > F.col("qs")))
-        .groupBy(*key, "qs", "qe")
-        .agg(F.sum("n").alias("overlapping"))
-        .select(
-            *key, F.col("qs").alias("start_time"), F.col("qe").alias("end_time"),
-            # a slot overlaps itself exactly when start < end: remove the booking itself
-            (F.col("overlapping") - F.when(F.col("qs") < F.col("qe"), 1).otherwise(0)).cast("long").alias("conflicts"),
-        )
-        .where(F.col("conflicts") > 0)
-    )
+    slots = live.groupBy(*key, F.col("start_time").alias("hs"), F.col("end_time").alias("he")).agg(
+        F.count(F.lit(1)).alias("n"))
+    queries = slots.select(*key, F.col("hs").alias("qs"), F.col("he").alias("qe"))
+    per_slot = overlap_counts(queries, slots, key).select(
+        *key, F.col("qs").alias("start_time"), F.col("qe").alias("end_time"),
+        # a slot overlaps itself exactly when start < end: remove the booking itself
+        (F.col("overlapping") - F.when(F.col("qs") < F.col("qe"), 1).otherwise(0)).cast("long").alias("conflicts"),
+    ).where(F.col("conflicts") > 0)
     return live.join(per_slot, [*key, "start_time", "end_time"]).select(
         "booking_id", "equipment_id", "booking_date", "conflicts"
     )
