@@ -49,15 +49,14 @@ def dense_numbers(df: DataFrame, order, out_col: str, start=0, partitions: int |
         ).alias("__before"),
     )
     if isinstance(start, DataFrame):
-        base = start.select(F.coalesce(F.col(start.columns[0]).cast("long"), F.lit(0)).alias("__start"))
+        base = start.select(F.coalesce(F.col(start.columns[0]).cast("long"), F.lit(0))).scalar()
     else:
-        base = spark.range(1).select(F.lit(int(start)).alias("__start"))
-    # offsets has one row per partition and base one row: both bounded, so broadcast.
+        base = F.lit(int(start)).cast("long")
+    # offsets has one row per partition: bounded by the partition count, so it is broadcast.
     return (
         ranged.join(F.broadcast(offsets), "__part")
-        .crossJoin(F.broadcast(base))
-        .withColumn(out_col, F.col("__start") + F.col("__before") + F.col("__pos") + 1)
-        .drop("__mono", "__part", "__pos", "__before", "__start")
+        .withColumn(out_col, base + F.col("__before") + F.col("__pos") + 1)
+        .drop("__mono", "__part", "__pos", "__before")
     )
 
 

@@ -4,7 +4,8 @@ Every report takes its parameters (report instant, date range, page) as
 arguments; nothing reads the clock.  Summary counters are global
 aggregates (partial aggregation on every task, one tiny final merge).
 Monthly series are grouped by month first, so only one row per month
-reaches the single array that the report row holds.
+reaches the single array that the report row holds; the series joins the
+summary row as a scalar subquery.
 """
 
 from __future__ import annotations
@@ -54,7 +55,7 @@ def membership_report(student: DataFrame, as_of: dt.datetime) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("registrations"))
         .agg(F.sort_array(F.collect_list(F.struct("month", "registrations"))).alias("monthly"))
     )
-    return summary.crossJoin(monthly)
+    return summary.select("*", monthly.scalar().alias("monthly"))
 
 
 def bookings_report(booking: DataFrame, equipment: DataFrame, date_from: dt.date, date_to: dt.date,
@@ -87,7 +88,7 @@ def bookings_report(booking: DataFrame, equipment: DataFrame, date_from: dt.date
         )
         .select(F.transform("ranked", lambda x: x["v"]).alias("top_equipment"))
     )
-    return summary.crossJoin(top)
+    return summary.select("*", top.scalar().alias("top_equipment"))
 
 
 def _payments_in_range(payment: DataFrame, date_from: dt.date, date_to: dt.date) -> DataFrame:
@@ -113,7 +114,7 @@ def payments_report(payment: DataFrame, as_of: dt.datetime, date_from: dt.date,
         )
         .agg(F.sort_array(F.collect_list(F.struct("month", "revenue", "successful_payments"))).alias("monthly"))
     )
-    return summary.crossJoin(monthly)
+    return summary.select("*", monthly.scalar().alias("monthly"))
 
 
 def financial_summary_report(payment: DataFrame, as_of: dt.datetime) -> DataFrame:
@@ -131,7 +132,7 @@ def financial_summary_report(payment: DataFrame, as_of: dt.datetime) -> DataFram
         .agg(F.coalesce(_money_when(is_paid("payment_status")), F.lit(0).cast(SUM_MONEY)).alias("revenue"))
         .agg(F.sort_array(F.collect_list(F.struct("month", "revenue"))).alias("monthly"))
     )
-    return summary.crossJoin(monthly)
+    return summary.select("*", monthly.scalar().alias("monthly"))
 
 
 def audit_report(notification: DataFrame, student: DataFrame, page: int = 1, limit: int = 50) -> DataFrame:
@@ -146,10 +147,10 @@ def audit_report(notification: DataFrame, student: DataFrame, page: int = 1, lim
         .limit(limit)
     )
     names = student.select("student_id", "first_name", "last_name")
-    total = notification.agg(F.count(F.lit(1)).alias("total"))
+    total = notification.agg(F.count(F.lit(1)).alias("total")).scalar()
     return (
         rows.join(names, "student_id", "left")
-        .crossJoin(total)
+        .withColumn("total", total)
         .select(
             "notification_id", "student_id", "notification_type", "recipient_email", "delivery_status",
             ts_text("send_date").alias("send_date"), "first_name", "last_name", "total",

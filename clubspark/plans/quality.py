@@ -60,10 +60,10 @@ def ingest_club_tables(spark: SparkSession, tables_dir: str, out_dir: str | None
     parts = []
     for name in CLUB_TABLES:
         kept = read_written(spark, f"{out}/curated/{name}").agg(F.count(F.lit(1)).alias("w"))
-        bad = spark.read.parquet(f"{out}/quarantine/{name}").agg(F.count(F.lit(1)).alias("q"))
-        parts.append(kept.crossJoin(bad).select(
-            F.lit(name).alias("table_name"), (F.col("w") + F.col("q")).alias("rows_read"),
-            F.col("q").alias("rows_quarantined"), F.col("w").alias("rows_written"),
+        bad = spark.read.parquet(f"{out}/quarantine/{name}").agg(F.count(F.lit(1))).scalar()
+        parts.append(kept.select(
+            F.lit(name).alias("table_name"), (F.col("w") + bad).alias("rows_read"),
+            bad.alias("rows_quarantined"), F.col("w").alias("rows_written"),
         ))
     return Q._union(parts)
 
