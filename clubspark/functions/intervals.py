@@ -20,44 +20,44 @@ from pyspark.sql import functions as F
 
 
 def overlap_counts(queries: DataFrame, slots: DataFrame, keys: list[str]) -> DataFrame:
-    """For each distinct query slot (keys, qs, qe): ``overlapping`` = weight of slots overlapping it.
+    """For distinct query slots (keys, qs, qe): ``overlapping`` = weight of slots overlapping them.
 
     ``queries`` has columns keys + qs + qe; ``slots`` has keys + hs + he + n
-    (n = how many rows share that slot).  NULL times are left out on both sides.
+    (n = how many rows share that slot).  NULL times are left out on both
+    sides; query slots that overlap nothing may be missing from the result.
+
+    Well-ordered slots and queries go through one running-sum window per
+    group: slot starts and ends are events, and each query reads the sum of
+    starts before its end and the sum of ends up to its start.  Ties are
+    ordered so that "before" is strict for starts and "up to" is inclusive
+    for ends.
     """
     q = queries.select(*keys, "qs", "qe").where(F.col("qs").isNotNull() & F.col("qe").isNotNull()).distinct()
     h = slots.select(*keys, "hs", "he", "n").where(F.col("hs").isNotNull() & F.col("he").isNotNull())
     good = h.where(F.col("hs") < F.col("he"))
     bad = h.where(F.col("hs") >= F.col("he"))
-
-    times = (
-        good.select(*keys, F.col("hs").alias("t"), F.col("n").alias("ns"), F.lit(0).cast("long").alias("ne"))
-        .unionByName(good.select(*keys, F.col("he").alias("t"), F.lit(0).cast("long").alias("ns"),
-                                 F.col("n").alias("ne")))
-        .unionByName(q.select(*keys, F.col("qs").alias("t"), F.lit(0).cast("long").alias("ns"),
-                              F.lit(0).cast("long").alias("ne")))
-        .unionByName(q.select(*keys, F.col("qe").alias("t"), F.lit(0).cast("long").alias("ns"),
-                              F.lit(0).cast("long").alias("ne")))
-        .groupBy(*keys, "t").agg(F.sum("ns").alias("ns"), F.sum("ne").alias("ne"))
-    )
-    w = Window.partitionBy(*keys).orderBy("t")
-    running = times.select(
-        *keys, "t",
-        F.coalesce(F.sum("ns").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("starts_before"),
-        F.sum("ne").over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("ends_upto"),
+    good_q = q.where(F.col("qs") < F.col("qe"))
+    zero = F.lit(0).cast("long")
+    none = F.lit(None).cast("string")
+    events = (
+        good.select(*keys, F.col("he").alias("t"), F.lit(0).alias("k"), zero.alias("s"), F.col("n").alias("e"),
+                    none.alias("qs"), none.alias("qe"))
+        .unionByName(good_q.select(*keys, F.col("qe").alias("t"), F.lit(1).alias("k"), zero.alias("s"),
+                                   zero.alias("e"), "qs", "qe"))
+        .unionByName(good.select(*keys, F.col("hs").alias("t"), F.lit(2).alias("k"), F.col("n").alias("s"),
+                                 zero.alias("e"), none.alias("qs"), none.alias("qe")))
+        .unionByName(good_q.select(*keys, F.col("qs").alias("t"), F.lit(3).alias("k"), zero.alias("s"),
+                                   zero.alias("e"), "qs", "qe"))
     )
-    before_end = running.select(*keys, F.col("t").alias("qe"), "starts_before")
-    upto_start = running.select(*keys, F.col("t").alias("qs"), "ends_upto")
-    counted = q.join(before_end, [*keys, "qe"]).join(upto_start, [*keys, "qs"])
-    # well-ordered slots: the formula holds for well-ordered queries; a badly ordered query is
-    # compared with them pair-wise below instead
-    from_good = counted.where(F.col("qs") < F.col("qe")).select(
-        *keys, "qs", "qe", (F.col("starts_before") - F.col("ends_upto")).alias("c"))
+    w = Window.partitionBy(*keys).orderBy("t", "k").rowsBetween(Window.unboundedPreceding, 0)
+    probes = events.select(*keys, "k", "qs", "qe", F.sum("s").over(w).alias("S"), F.sum("e").over(w).alias("E")) \
+        .where(F.col("qs").isNotNull())
+    from_good = probes.groupBy(*keys, "qs", "qe").agg(
+        (F.sum(F.when(F.col("k") == 1, F.col("S")).otherwise(0))
+         - F.sum(F.when(F.col("k") == 3, F.col("E")).otherwise(0))).alias("c"))
     pair = (F.col("hs") < F.col("qe")) & (F.col("he") > F.col("qs"))
-    bad_queries = q.where(F.col("qs") >= F.col("qe"))
-    bad_q_good_h = bad_queries.join(good, keys).where(pair).groupBy(*keys, "qs", "qe").agg(F.sum("n").alias("c"))
-    any_q_bad_h = q.join(bad, keys).where(pair).groupBy(*keys, "qs", "qe").agg(F.sum("n").alias("c"))
-    total = from_good.unionByName(bad_q_good_h).unionByName(any_q_bad_h)
-    return total.groupBy(*keys, "qs", "qe").agg(F.sum("c").cast("long").alias("overlapping")).join(
-        q, [*keys, "qs", "qe"], "right").select(*keys, "qs", "qe",
-                                                F.coalesce("overlapping", F.lit(0)).alias("overlapping"))
+    bad_q_good_h = q.where(F.col("qs") >= F.col("qe")).join(good, keys).where(pair).select(*keys, "qs", "qe",
+                                                                                        F.col("n").alias("c"))
+    any_q_bad_h = q.join(bad, keys).where(pair).select(*keys, "qs", "qe", F.col("n").alias("c"))
+    return from_good.unionByName(bad_q_good_h).unionByName(any_q_bad_h).groupBy(*keys, "qs", "qe").agg(
+        F.sum("c").cast("long").alias("overlapping"))
