@@ -47,7 +47,10 @@ def ingest_club_tables(spark: SparkSession, tables_dir: str, out_dir: str | None
     The output folder is fixed per source folder unless given, and each run
     overwrites it, so a rerun replaces its own output.
     """
-    out = out_dir or f"{checkpoint_dir(spark)}/curated-{abs(hash(tables_dir.rstrip('/'))):x}"
+    import hashlib
+
+    tag = hashlib.sha1(tables_dir.rstrip("/").encode()).hexdigest()[:12]
+    out = out_dir or f"{checkpoint_dir(spark)}/curated-{tag}"
     flagged = Q.quarantine_flags(_club(spark, tables_dir))
     for name in CLUB_TABLES:
         df = flagged[name].persist()
