@@ -205,7 +205,7 @@ CARD_INACTIVE = "Membership is not active or has expired."
 
 
 def verify_cards(api: DataFrame, card: DataFrame, membership: DataFrame, student: DataFrame) -> DataFrame:
-    """Judge every logged card scan: exact card number or exact QR text, lowest card id wins.
+    """Check every logged card scan: exact card number or exact QR text, lowest card id wins.
 
     The OR of the two matches is split into two equi-joins and a union, which
     keeps both as hash or sort-merge joins instead of a nested loop.
