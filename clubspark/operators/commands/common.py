@@ -59,14 +59,6 @@ def number_accepted(outcomes: DataFrame, table: DataFrame, id_col: str, accepted
     return outcomes.join(ids, "seq", "left")
 
 
-def repeat_suffix(df: DataFrame, keys: list[str], base: Column, accepted_col: str = "accepted") -> Column:
-    """``base``, with '-<seq>' appended from the second accepted command sharing ``keys``.
-
-    Expects ``__rep`` (1 for the first accepted command of its keys) computed by ``with_repeat_rank``.
-    """
-    return F.when(F.col("__rep") > 1, F.concat(base, F.lit("-"), F.col("seq").cast("string"))).otherwise(base)
-
-
 def with_repeat_rank(df: DataFrame, keys: list[Column | str], accepted_col: str = "accepted") -> DataFrame:
     w = Window.partitionBy(F.col(accepted_col), *keys).orderBy("seq")
     return df.withColumn("__rep", F.when(F.col(accepted_col), F.row_number().over(w)))
@@ -77,11 +69,3 @@ def token_text(*parts: Column) -> Column:
     h = F.sha2(F.concat_ws("|", *[p.cast("string") for p in parts]), 256)
     return F.concat_ws("-", F.substring(h, 1, 8), F.substring(h, 9, 4), F.substring(h, 13, 4),
                        F.substring(h, 17, 4), F.substring(h, 21, 12))
-
-
-def outcome_cols(*extra) -> list:
-    return ["seq", "accepted", "error_code", *extra]
-
-
-def accept_flag(error: Column) -> Column:
-    return error.isNull()

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clubspark.functions.columns import (
-    blank_to_null, blanks_to_null, date_text, is_admin, is_paid, iso_date, midnight, only_digits_to_long,
+    blank_to_null, blanks_to_null, date_text, is_admin, iso_date, midnight, only_digits_to_long,
     trim_ws, ts_text, utc_date, valid_hhmm, valid_iso_date,
 )
 from clubspark.operators.windows import latest_membership

@@ -8,8 +8,12 @@ from clubspark.operators import lookups as Q
 from clubspark.sources.tables import Tables
 
 
-def parse_api_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return Q.parse_api_requests(Tables(spark, tables_dir).api_request).drop("body")
+def parse_api_requests(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Typed write requests; with ``out_dir`` also the quarantine and one command table per route."""
+    parsed = Q.parse_api_requests(Tables(spark, tables_dir).api_request)
+    if out_dir:
+        Q.write_parsed_requests(parsed, out_dir)
+    return parsed.drop("body")
 
 
 def equipment_detail(spark: SparkSession, tables_dir: str) -> DataFrame:
