@@ -11,6 +11,7 @@ import os
 import zlib
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,14 +28,16 @@ OPEN_SEQUENCES = 2048
 #: Tokens that one packing task handles.  Each task leaves a few sequences that are not full.
 TASK_TOKENS = 200_000_000
 #: Words whose ids a Python worker remembers.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 900_000
 _END = END_ID.to_bytes(4, "little")
+_LETTERS = bytes(range(97, 123))
 
 
 class WordTokenizer:
     """Token ids as little-endian 32-bit numbers, encoding each different word once.
 
-    Valid for tokenizers that never join characters across white space.
+    Valid for tokenizers that ignore case, never join characters across white
+    space, and never join a letter with a full stop or comma.
     """
 
     def __init__(self, path: str):
@@ -43,16 +46,29 @@ class WordTokenizer:
         self.known: dict[bytes, bytes] = {}
 
     def encode(self, text: bytes) -> bytes:
-        words = text.split()
-        new = list(set(words).difference(self.known))
+        words = text.lower().split()
+        new = set(words).difference(self.known)
         if new:
             if len(self.known) > REMEMBERED_WORDS:
                 self.known.clear()
-                new = list(set(words))
-            found = self.tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in new], add_special_tokens=False)
-            self.known.update((w, b"".join(i.to_bytes(4, "little") for i in e.ids)) for w, e in zip(new, found))
+                new = set(words)
+            ended = [w for w in new if len(w) > 1 and w[-1] in b".," and w[-2] in _LETTERS]
+            new.difference_update(ended)
+            new.update({w[:-1] for w in ended}.difference(self.known), {b".", b","}.difference(self.known))
+            self._learn(list(new))
+            self.known.update((w, self.known[w[:-1]] + self.known[w[-1:]]) for w in ended)
         return b"".join(map(self.known.__getitem__, words))
 
+    def _learn(self, new: list[bytes]) -> None:
+        """Encodes the words as one text; each token belongs to the word in which it starts."""
+        texts = [w.decode("utf-8", "replace") for w in new]
+        found = self.tokenizer.encode(" ".join(texts), add_special_tokens=False)
+        starts = np.fromiter((a for a, _ in found.offsets), np.int64, len(found.ids))
+        ends = np.cumsum([len(t) + 1 for t in texts])
+        edges = [0, *(4 * np.searchsorted(starts, ends)).tolist()]
+        ids = np.array(found.ids, "<u4").tobytes()
+        self.known.update((w, ids[a:b]) for w, a, b in zip(new, edges, edges[1:]))
+
 
 _TOKENIZERS: dict[str, WordTokenizer] = {}
 
