@@ -182,8 +182,8 @@ def repeated_spans(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     share an id are one document to this rule, and none of them repeats another.
     """
     python_workers_can_import(docs.sparkSession)
-    texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text").where("doc_id IS NOT NULL")
-    anchors = texts.mapInArrow(_anchors(window), "anchor bigint, doc_id bigint")
+    texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
+    anchors = texts.where("doc_id IS NOT NULL").mapInArrow(_anchors(window), "anchor bigint, doc_id bigint")
     shared = (
         anchors.groupBy("anchor")
         .agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"), F.count("*").alias("documents"))
