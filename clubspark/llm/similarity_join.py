@@ -5,9 +5,10 @@ become candidates; a candidate pair is compared value by value and dropped as
 soon as the posterior probability that it reaches the threshold is negligible;
 the rest are verified on the full n-gram sets.
 
-A group of many similar documents would give a pair for every two of them, so
-first each document is compared with a few leaders of its bands, and then only
-those pairs are left whose documents are not connected yet.
+A group of many similar documents would give a pair for every two of them.  So
+each document is first compared with a few leaders of its bands.  Then only
+documents that share a band but no component yet are compared, in blocks inside
+the tasks, which return no more links than it takes to connect them.
 """
 
 from __future__ import annotations
@@ -22,8 +23,9 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from clubspark.llm.components import components
+from clubspark.llm.storage import stored
 from clubspark.llm.text import byte_texts, free_name, plain_words, window_hashes, word_hashes
-from clubspark.session import python_workers_can_import, scratch_dir
+from clubspark.session import python_workers_can_import
 
 SHINGLE_WORDS = 5
 THRESHOLD = 0.8
@@ -33,6 +35,8 @@ BANDS, BAND_VALUES = 24, 4
 STEP, TOLERANCE = 16, 1e-6
 #: Documents of a band that all others are compared with first.
 LEADERS = 4
+#: Documents on each side of a block that is compared at once.
+BLOCK = 2000
 
 _SEEDS = np.random.default_rng(20).integers(0, 2**32, (2, BANDS * BAND_VALUES), dtype=np.uint64).astype(np.uint32)
 _TIMES, _PLUS = (_SEEDS[0] | np.uint32(1))[:, None], _SEEDS[1][:, None]
@@ -94,20 +98,29 @@ def least_matches(threshold: float = THRESHOLD, tolerance: float = TOLERANCE) ->
     return needed
 
 
+def _probable(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Places of the rows that stay candidates, with MinHash values compared a few at a time."""
+    alive = np.arange(len(right))
+    matches = np.zeros(len(right), np.int64)
+    for n, least in _LEAST.items():
+        own = left[:, n - STEP:n] if len(left) == 1 else left[alive, n - STEP:n]
+        matches[alive] += (own == right[alive, n - STEP:n]).sum(axis=1)
+        alive = alive[matches[alive] >= least]
+    return alive
+
+
+def _values(column: pa.Array) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), np.uint32).reshape(len(column), -1)
+
+
 def _likely(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    needed = least_matches()
     for batch in batches:
-        if not batch.num_rows:
-            continue
-        left, right = (
-            np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint32).reshape(batch.num_rows, -1)
-            for c in ("signature_a", "signature_b")
-        )
-        alive, matches = np.arange(batch.num_rows), np.zeros(batch.num_rows, np.int64)
-        for n, least in needed.items():
-            matches[alive] += (left[alive, n - STEP:n] == right[alive, n - STEP:n]).sum(axis=1)
-            alive = alive[matches[alive] >= least]
-        yield batch.select(["a", "b"]).take(pa.array(alive))
+        if batch.num_rows:
+            alive = _probable(_values(batch.column("signature_a")), _values(batch.column("signature_b")))
+            yield batch.select(["a", "b"]).take(pa.array(alive))
+
+
+_LEAST = least_matches()
 
 
 def _grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -116,14 +129,17 @@ def _grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(grams, pa.binary())], names=["doc_id", "grams"])
 
 
+def reaches(common: int, total: int) -> bool:
+    """Whether sets with `total` elements together, `common` of them in both, reach the threshold."""
+    return common >= THRESHOLD * (total - common) - 1e-9
+
+
 def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         keep = []
         for a, b in zip(batch.column("grams_a").to_pylist(), batch.column("grams_b").to_pylist()):
-            a, b = np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64)
-            total = len(a) + len(b)
-            common = total - len(np.unique(np.concatenate([a, b])))
-            keep.append(common >= THRESHOLD * (total - common) - 1e-9)
+            both = np.frombuffer(a + b, np.uint64)
+            keep.append(reaches(len(both) - len(np.unique(both)), len(both)))
         yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
 
@@ -131,53 +147,53 @@ def _attach(pairs: DataFrame, side: str, table: DataFrame, column: str) -> DataF
     return pairs.join(table.select(F.col("doc_id").alias(side), F.col(column).alias(f"{column}_{side}")), side)
 
 
+def _grams_of(texts: DataFrame, wanted: DataFrame) -> DataFrame:
+    return texts.join(wanted, "doc_id", "left_semi").mapInArrow(_grams, "doc_id bigint, grams binary")
+
+
 def _verified(pairs: DataFrame, signatures: DataFrame, texts: DataFrame) -> DataFrame:
     """The pairs (a, b) that reach the threshold."""
     both = _attach(_attach(pairs, "a", signatures, "signature"), "b", signatures, "signature")
     likely = both.mapInArrow(_likely, "a bigint, b bigint").checkpoint()
     wanted = likely.select(F.col("a").alias("doc_id")).union(likely.select("b")).distinct()
-    grams = texts.join(wanted, "doc_id", "left_semi").mapInArrow(_grams, "doc_id bigint, grams binary")
+    grams = _grams_of(texts, wanted)
     return _attach(_attach(likely, "a", grams, "grams"), "b", grams, "grams").mapInArrow(_similar, "a bigint, b bigint")
 
 
-def _pairs(a: str, b: str) -> tuple[F.Column, F.Column]:
-    return F.least(a, b).alias("a"), F.greatest(a, b).alias("b")
-
-
 def similar_documents(docs: DataFrame) -> DataFrame:
     """doc_id, class_id and n_links for every document.
 
     Documents joined by a chain of links form a class, named by its smallest
     doc_id.  Documents with equal n-gram sets are one text: the smallest id stands
     for them, and n_links counts the different texts that its text was verified to
-    be similar to (all, in small groups; enough to connect the class, in large ones).
+    be similar to (all in bands of a few documents; in larger ones, enough to connect
+    the class).
     Texts without words are classes of their own.  Rows without an id are left
     out; rows that share an id share a class.
     """
     spark = docs.sparkSession
     python_workers_can_import(spark)
-    folder = scratch_dir(spark, "similar")
     texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text").where("doc_id IS NOT NULL")
-    texts.mapInArrow(_features, "doc_id bigint, digest binary, signature binary, bands array<bigint>").write.parquet(
-        f"{folder}/features"
+    features = stored(
+        texts.mapInArrow(_features, "doc_id bigint, digest binary, signature binary, bands array<bigint>"), "features"
     )
-    features = spark.read.parquet(f"{folder}/features")
     firsts = features.where("digest IS NOT NULL").groupBy("digest").agg(F.min("doc_id").alias("text_id"))
     named = features.select("doc_id", "digest").join(firsts, "digest", "left")
 
-    distinct = features.join(firsts.select(F.col("text_id").alias("doc_id")).distinct(), "doc_id", "left_semi")
-    members = distinct.select("doc_id", F.explode("bands").alias("band"))
+    unique = firsts.select(F.col("text_id").alias("doc_id")).distinct()
+    rows = features.select("doc_id", "bands").join(unique, "doc_id", "left_semi").select("doc_id", F.explode("bands").alias("band"))
+    shared = rows.groupBy("band").agg(F.count("*").alias("size")).where("size > 1")
+    members = stored(rows.join(shared, "band"), "members")
     orders = [F.min(F.struct(F.xxhash64("doc_id", F.lit(k)), "doc_id"))["doc_id"] for k in range(LEADERS)]
-    bands = members.groupBy("band").agg(F.count("*").alias("size"), F.array_distinct(F.array(*orders)).alias("leaders"))
-    members = members.join(bands.where("size > 1"), "band").select("band", "doc_id", "size", "leaders").checkpoint()
+    leaders = members.groupBy("band").agg(F.array_distinct(F.array(*orders)).alias("leaders"))
 
-    signatures = distinct.select("doc_id", "signature")
+    signatures = features.select("doc_id", "signature").where("signature IS NOT NULL")
     tried = (
-        members.select("doc_id", F.explode("leaders").alias("leader")).where("doc_id <> leader")
-        .select(*_pairs("doc_id", "leader")).distinct()
+        members.join(leaders, "band").select("doc_id", F.explode("leaders").alias("leader")).where("doc_id <> leader")
+        .select(F.least("doc_id", "leader").alias("a"), F.greatest("doc_id", "leader").alias("b")).distinct()
     )
     links = _verified(tried, signatures, texts).checkpoint()
-    links = links.union(_verified(_unsettled(members, links), signatures, texts)).checkpoint()
+    links = links.union(_settled(members.where("size > 2"), components(links), signatures, texts)).checkpoint()
 
     classes = components(links).select(F.col("node").alias("text_id"), "component")
     degrees = (
@@ -192,27 +208,82 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     )
 
 
-def _unsettled(members: DataFrame, links: DataFrame) -> DataFrame:
-    """Pairs that share a band but no component yet.
+def _settled(members: DataFrame, placed: DataFrame, signatures: DataFrame, texts: DataFrame) -> DataFrame:
+    """Links between documents that share a band but no component yet.
 
-    In each band the component with most members is set aside: only members of
-    the others are paired, with everything outside their own component.
+    In each band the largest component is the main one; the band's documents meet
+    under its name, so those of many bands with one main component meet once.
+    Only pairs with a document from outside the main component are compared.
     """
-    of = components(links)
-    placed = members.where("size > 2").join(of, members["doc_id"] == of["node"], "left").select(
+    own = members.join(placed, members["doc_id"] == placed["node"], "left").select(
         "band", "doc_id", F.coalesce("component", "doc_id").alias("component")
     )
     main = (
-        placed.groupBy("band", "component").agg(F.count("*").alias("size"))
+        own.groupBy("band", "component").agg(F.count("*").alias("size"))
         .groupBy("band").agg(F.max_by("component", F.struct("size", "component")).alias("main"), F.count("*").alias("parts"))
         .where("parts > 1")
     )
-    open_bands = placed.join(main, "band")
-    few = open_bands.where("component <> main").select("band", F.col("doc_id").alias("other"), F.col("component").alias("own"))
-    return (
-        few.join(open_bands, "band").where("component <> own")
-        .select(*_pairs("doc_id", "other")).distinct()
+    met = (
+        own.join(main, "band").select("main", "doc_id", "component", (F.col("component") != F.col("main")).alias("outside"))
+        .distinct().checkpoint()
+    )
+    blocks = met.groupBy("main").agg(
+        F.ceil(F.count("*") / BLOCK).alias("all_blocks"), F.ceil(F.count_if("outside") / BLOCK).alias("outer_blocks")
     )
+    placed = met.join(blocks, "main")
+    place = lambda count: F.pmod(F.xxhash64("doc_id"), F.col(count))
+    every = lambda count: F.explode(F.sequence(F.lit(0), F.col(count) - 1))
+    columns = ("main", "outer", "inner", "doc_id", "component", "first")
+    outer = placed.where("outside").withColumns({"outer": place("outer_blocks"), "first": F.lit(True)}).withColumn("inner", every("all_blocks"))
+    inner = placed.withColumns({"inner": place("all_blocks"), "first": F.lit(False)}).withColumn("outer", every("outer_blocks"))
+    grams = _grams_of(texts, met.select("doc_id").distinct()).join(signatures, "doc_id")
+    rows = outer.select(*columns).union(inner.select(*columns)).join(grams, "doc_id")
+    dealt = rows.repartition("main", "outer", "inner").sortWithinPartitions("main", "outer", "inner")
+    return dealt.mapInArrow(_settle, "a bigint, b bigint")
+
+
+def _settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Streams sorted blocks; one block at a time is held."""
+    held, key = [], None
+    for batch in batches:
+        for row in batch.to_pylist():
+            if key != (key := (row["main"], row["outer"], row["inner"])) and held:
+                yield _link_batch(connect(held))
+                held = []
+            held.append(row)
+    if held:
+        yield _link_batch(connect(held))
+
+
+def _link_batch(links: list[tuple[int, int]]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays(
+        [pa.array([min(x) for x in links], pa.int64()), pa.array([max(x) for x in links], pa.int64())], names=["a", "b"]
+    )
+
+
+def connect(rows: list[dict]) -> list[tuple[int, int]]:
+    """Verified links that connect the components of similar documents, between `first` rows and the others."""
+    outer, inner = ([r for r in rows if r["first"] == side] for side in (True, False))
+    if not outer or not inner:
+        return []
+    values = np.stack([np.frombuffer(r["signature"], np.uint32) for r in inner])
+    own = np.array([r["component"] for r in inner])
+    component = {r["component"]: r["component"] for r in rows}
+    links = []
+    for row in outer:
+        grams = np.frombuffer(row["grams"], np.uint64)
+        mine = component[row["component"]]
+        others = np.flatnonzero(own != mine)
+        for k in others[_probable(np.frombuffer(row["signature"], np.uint32)[None, :], values[others])].tolist():
+            if own[k] == mine:
+                continue
+            both = np.concatenate([grams, np.frombuffer(inner[k]["grams"], np.uint64)])
+            if reaches(len(both) - len(np.unique(both)), len(both)):
+                links.append((row["doc_id"], inner[k]["doc_id"]))
+                joined = own[k]
+                own[own == joined] = mine
+                component.update((c, mine) for c, now in component.items() if now == joined)
+    return links
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
