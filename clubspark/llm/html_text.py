@@ -235,7 +235,10 @@ def extract_text(pages: DataFrame, training_pages: int = TRAINING_PAGES) -> Data
     python_workers_can_import(spark)
     pages = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html"))
     marked = pages.where("length(html) BETWEEN 200 AND 100000").select("html", F.xxhash64("html").alias("place"))
-    sample = [r["html"] for r in marked.orderBy("place").limit(training_pages).collect()]
+    # The places first, then their pages: every task sends its best candidates to the driver.
+    places = [r["place"] for r in marked.select("place").distinct().orderBy("place").limit(training_pages).collect()]
+    chosen = marked.where(F.col("place").isin(places)).groupBy("place").agg(F.first("html").alias("html"))
+    sample = [r["html"] for r in chosen.orderBy("place").collect()]
     sent = spark.sparkContext.broadcast(train(sample))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
