@@ -11,6 +11,7 @@ decisions feed back (slot admission, throttles, two-key uniqueness).
 
 from __future__ import annotations
 
+import secrets
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, Window
@@ -64,8 +65,12 @@ def with_repeat_rank(df: DataFrame, keys: list[Column | str], accepted_col: str
     return df.withColumn("__rep", F.when(F.col(accepted_col), F.row_number().over(w)))
 
 
-def token_text(*parts: Column) -> Column:
-    """A token value derived from the command (hash of its parts, uuid layout): reruns agree."""
-    h = F.sha2(F.concat_ws("|", *[p.cast("string") for p in parts]), 256)
+def token_text(secret: str | None, *parts: Column) -> Column:
+    """A token value in uuid layout that nobody can compute without ``secret``.
+
+    With the caller's own secret, reruns give the same values; without one, a
+    random secret is drawn for this run.
+    """
+    h = F.sha2(F.concat_ws("|", F.lit(secret or secrets.token_hex(32)), *[p.cast("string") for p in parts]), 256)
     return F.concat_ws("-", F.substring(h, 1, 8), F.substring(h, 9, 4), F.substring(h, 13, 4),
                        F.substring(h, 17, 4), F.substring(h, 21, 12))

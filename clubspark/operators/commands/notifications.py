@@ -14,7 +14,7 @@ RENEWAL_REMINDER = "membership_renewal_reminder"
 NOTIFICATION_COLS = ["notification_id", "student_id", "notification_type", "message", "recipient_email", "send_date",
                      "delivery_status"]
 MESSAGE_LIMIT = 4000
-RETRY_FALLBACK = "You have a new notification from the club."
+RETRY_FALLBACK = "Something changed in your club account. Sign in to see what."
 
 
 def send_notifications(api: DataFrame, student: DataFrame, membership: DataFrame,
@@ -37,8 +37,7 @@ def send_notifications(api: DataFrame, student: DataFrame, membership: DataFrame
     message = F.when(
         F.col("notification_type") == RENEWAL_REMINDER,
         F.format_string("Your club membership ends on %s. Renew it to keep booking equipment.", date_text("__end")),
-    ).otherwise(F.concat(F.lit("You have a new "), F.regexp_replace("notification_type", "_", " "),
-                         F.lit(" notification from the club.")))
+    ).otherwise(F.concat(F.lit("Something changed in your club account: "), F.regexp_replace("notification_type", "_", " "), F.lit(".")))
     new_rows = out.where("accepted").select(
         "notification_id", "student_id", "notification_type", message.alias("message"), "recipient_email",
         F.col("ts").alias("send_date"), F.lit("pending").alias("delivery_status"))

@@ -13,6 +13,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clubspark.functions.claims import settle_claims
 from clubspark.functions.columns import blanks_to_null, valid_hhmm
 from clubspark.sources.schemas import CLUB_TABLES, PRIMARY_KEYS
 
@@ -252,51 +253,41 @@ CHECK_REFERENCES_SQL = "\nUNION ALL\n".join(
 )
 
 
-def load_if_absent(existing: Mapping[str, DataFrame], batch: Mapping[str, DataFrame]) -> tuple[dict[str, DataFrame], DataFrame]:
+def load_if_absent(existing: Mapping[str, DataFrame], batch: DataFrame) -> tuple[dict[str, DataFrame], DataFrame]:
     """Bulk-insert a batch of club rows, skipping rows whose unique keys already exist.
 
-    Per table of the batch (after '' becomes NULL and 'successful' becomes
-    'success'): a row whose primary or unique key is already held by an
-    existing row, or by an earlier batch row with the same key (lowest key
-    first), is skipped; a row breaking a row rule or naming a missing parent
-    (existing or inserted) is rejected with its rule names; the rest are
-    appended.  Returns the new tables and one report row per batch row:
-    table_name, row_key, outcome ('inserted', 'skipped' or 'rejected'), rules.
+    ``batch`` has ``line`` (distinct), ``table_name`` and the columns of all club
+    tables.  After '' becomes NULL and 'successful' becomes 'success', a row that
+    repeats a primary or unique key of an existing row is skipped; one that breaks
+    a row rule or names a missing parent (existing or inserted) is rejected with
+    its rules; the rest are inserted in line order, skipping those that repeat a
+    key of an inserted row.  Returns the new tables and one report row per batch
+    row: line, table_name, row_key, outcome and rules.
     """
-    from pyspark.sql import Window
-
     new_tables = dict(existing)
     reports = []
-    order = [t for t in CLUB_TABLES if t in batch]
-    accepted: dict[str, DataFrame] = {}
-    for name in order:
-        pk = PRIMARY_KEYS[name]
-        rows = with_row_violations(name, normalise(name, batch[name]))
-        base = existing[name]
-        rows = rows.withColumn("__taken", F.lit(False))
-        for c in [pk, *UNIQUE_COLUMNS.get(name, [])]:
-            held = base.select(F.col(c).alias("__k")).where(F.col("__k").isNotNull()).distinct().withColumn(
-                f"__held_{c}", F.lit(True))
-            rows = rows.join(held, F.col(c) == F.col("__k"), "left").drop("__k")
-            first = F.row_number().over(Window.partitionBy(c).orderBy(pk)) == 1
-            hit = F.col(f"__held_{c}").isNotNull() | (F.col(c).isNotNull() & ~first)
-            rows = rows.withColumn("__taken", F.col("__taken") | hit).drop(f"__held_{c}")
+    for name in [t for t in CLUB_TABLES if t in existing]:
+        pk, columns = PRIMARY_KEYS[name], existing[name].columns
+        if not set(columns) <= set(batch.columns):
+            continue
+        own = batch.where(F.col("table_name") == name)
+        rows = with_row_violations(name, normalise(name, own.select("line", *columns))).withColumn("__held", F.lit(False))
+        keys = [pk, *UNIQUE_COLUMNS.get(name, [])]
+        for c in keys:
+            held = existing[name].select(F.col(c).alias("__k")).where(F.col("__k").isNotNull()).distinct()
+            rows = rows.join(held, F.col(c) == F.col("__k"), "left").withColumn(
+                "__held", F.col("__held") | F.col("__k").isNotNull()).drop("__k")
         for child, c, parent, pc in FOREIGN_KEYS:
-            if child != name:
-                continue
-            parents = existing[parent].select(F.col(pc).alias("__p"))
-            if parent in accepted:
-                parents = parents.unionByName(accepted[parent].select(F.col(pc).alias("__p")))
-            parents = parents.distinct().withColumn("__ok", F.lit(True))
-            rows = rows.join(parents, F.col(c) == F.col("__p"), "left").withColumn(
-                "__rules", F.when(F.col(c).isNotNull() & F.col("__ok").isNull(),
-                                  F.concat("__rules", F.array(F.lit(f"reference:{child}.{c}"))))
-                .otherwise(F.col("__rules"))).drop("__p", "__ok")
-        rows = rows.withColumn("__outcome", F.when(F.col("__taken"), "skipped").when(F.size("__rules") > 0, "rejected")
-                               .otherwise("inserted")).persist()
-        cols = batch[name].columns
-        accepted[name] = rows.where(F.col("__outcome") == "inserted").select(*cols)
-        new_tables[name] = base.unionByName(accepted[name])
-        reports.append(rows.select(F.lit(name).alias("table_name"), F.col(pk).cast("string").alias("row_key"),
+            if child == name:
+                parents = new_tables[parent].select(F.col(pc).alias("__p")).distinct()
+                missing = F.col(c).isNotNull() & F.col("__p").isNull()
+                rows = rows.join(parents, F.col(c) == F.col("__p"), "left").withColumn("__rules", F.when(
+                    missing, F.concat("__rules", F.array(F.lit(f"reference:{child}.{c}")))).otherwise(F.col("__rules"))).drop("__p")
+        rows = rows.checkpoint()
+        won = settle_claims(rows.where(~F.col("__held") & (F.size("__rules") == 0)), "line", keys)
+        rows = rows.join(won, "line", "left").withColumn("__outcome", F.when(F.col("__held"), "skipped").when(
+            F.size("__rules") > 0, "rejected").when(F.col("won"), "inserted").otherwise("skipped")).checkpoint()
+        new_tables[name] = existing[name].unionByName(rows.where(F.col("__outcome") == "inserted").select(*columns))
+        reports.append(rows.select("line", F.lit(name).alias("table_name"), F.col(pk).cast("string").alias("row_key"),
                                    F.col("__outcome").alias("outcome"), F.col("__rules").alias("rules")))
     return new_tables, _union(reports)

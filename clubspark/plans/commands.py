@@ -173,10 +173,3 @@ def issue_cards(spark: SparkSession, tables_dir: str, out_dir: str | None = None
     t = Tables(spark, tables_dir)
     return _finish(cards.issue_cards(t.api_request, t.membership, t.membership_card), out_dir)
 
-
-def replay_command_log(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Replay every command kind of the request log; one outcome per command (seq, kind, accepted, error_code)."""
-    from clubspark.operators.commands.replay import replay_command_log as replay
-
-    t = Tables(spark, tables_dir)
-    return _finish(replay(t.api_request, {name: getattr(t, name) for name in CLUB_TABLES}), out_dir)

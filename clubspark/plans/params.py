@@ -10,3 +10,5 @@ EXPIRY_DAYS = 60
 AUDIT_PAGE, AUDIT_LIMIT = 2, 50
 # Load time used to fill defaulted timestamps.
 LOAD_TIME = dt.datetime(2026, 6, 30, 23, 59, 59)
+# The club site that e-mailed links lead to.
+SITE_URL = "http://localhost:3000"

@@ -51,7 +51,8 @@ def ingest_club_tables(spark: SparkSession, tables_dir: str, out_dir: str | None
 
     tag = hashlib.sha1(tables_dir.rstrip("/").encode()).hexdigest()[:12]
     out = out_dir or f"{checkpoint_dir(spark)}/curated-{tag}"
-    flagged = Q.quarantine_flags(_club(spark, tables_dir))
+    source = _club(spark, tables_dir)
+    flagged = Q.quarantine_flags(source)
     for name in CLUB_TABLES:
         df = flagged[name].persist()
         write_table(df.where(F.size("__rules") == 0).drop("__rules"), f"{out}/curated/{name}", name)
@@ -65,12 +66,21 @@ def ingest_club_tables(spark: SparkSession, tables_dir: str, out_dir: str | None
         kept = read_written(spark, f"{out}/curated/{name}").agg(F.count(F.lit(1)).alias("w"))
         bad = spark.read.parquet(f"{out}/quarantine/{name}").agg(F.count(F.lit(1))).scalar()
         parts.append(kept.select(
-            F.lit(name).alias("table_name"), (F.col("w") + bad).alias("rows_read"),
+            F.lit(name).alias("table_name"), source[name].agg(F.count(F.lit(1))).scalar().alias("rows_read"),
             bad.alias("rows_quarantined"), F.col("w").alias("rows_written"),
         ))
     return Q._union(parts)
 
 
+def load_seed_if_absent(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Load the rows of ``seed_row`` that the club tables lack; writes the tables to ``out_dir`` if given."""
+    checkpoint_dir(spark)
+    tables, report = Q.load_if_absent(_club(spark, tables_dir), Tables(spark, tables_dir).seed_row)
+    for name, df in tables.items() if out_dir else ():
+        write_table(df, f"{out_dir}/{name}", name)
+    return report
+
+
 def assign_ids(spark: SparkSession, tables_dir: str, start: int = 0) -> DataFrame:
     """Dense request numbers after ``start`` in seq order over the distinct seqs of the request log."""
     seqs = distinct_seq(Tables(spark, tables_dir).api_request.select("seq"))

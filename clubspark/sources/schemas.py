@@ -55,6 +55,10 @@ SCHEMAS: dict[str, T.StructType] = {
     ),
 }
 
+# A batch of rows to load: the columns of five tables, each name once.
+_LOADED = {f.name: f.dataType for t in ("student", "equipment", "payment", "membership", "booking") for f in SCHEMAS[t].fields}
+SCHEMAS["seed_row"] = _schema(("line", L), ("table_name", S), *_LOADED.items())
+
 # The eight tables of the club schema, in dependency order (parents first).
 CLUB_TABLES = [
     "student", "verification_token", "payment", "membership", "membership_card", "equipment", "booking",

@@ -9,10 +9,14 @@ from clubspark.operators import quality as QC
 from clubspark.operators import reports as R
 from clubspark.operators import views as V
 from clubspark.operators.commands import notifications as N
-from clubspark.plans import commands, lookups, quality, reports, views
+from clubspark.operators import upkeep as U
+from clubspark.plans import commands, lookups, quality, reports, upkeep, views
 from tests.helpers import diff, duck_rows, same_rows, spark_rows
 
 CASES = [
+    (upkeep.free_slots, U.FREE_SLOTS_SQL, False),
+    (upkeep.renewal_cohorts, U.RENEWAL_COHORTS_SQL, False),
+    (upkeep.daily_upkeep, U.DAILY_UPKEEP_SQL, False),
     (reports.membership_report, R.MEMBERSHIP_REPORT_SQL, False),
     (reports.bookings_report, R.BOOKINGS_REPORT_SQL, False),
     (reports.payments_report, R.PAYMENTS_REPORT_SQL, False),
