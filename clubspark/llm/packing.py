@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from clubspark.llm.storage import stored
 from clubspark.llm.text import byte_texts
 from clubspark.session import python_workers_can_import
 
@@ -144,6 +145,7 @@ class BestFit:
 def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     """`pieces` with sequence_id and offset: no sequence is longer than `capacity`, none has gaps.
 
+    Reads `pieces` twice, so they should be stored.
     Pieces (columns doc_id, piece, length) are dealt to tasks and ordered by a hash
     of the document id, so a task that is run again places them as before.
     """
@@ -169,7 +171,7 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
 
 def packed_sequences(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY) -> DataFrame:
     """sequence_id, doc_ids and ids: the token ids of every packed sequence, ready for training."""
-    placed = pack(token_pieces(docs, tokenizer_file, capacity, with_ids=True), capacity)
+    placed = pack(stored(token_pieces(docs, tokenizer_file, capacity, with_ids=True), "pieces"), capacity)
     parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids")))
     return placed.groupBy("sequence_id").agg(parts.alias("parts")).select(
         "sequence_id", F.col("parts.doc_id").alias("doc_ids"),
@@ -184,8 +186,7 @@ def tokenizer_path() -> str:
 
 def pack_documents(docs: DataFrame) -> DataFrame:
     """The placement of every document's pieces, tokenised once."""
-    pieces = token_pieces(docs, tokenizer_path())
-    return pack(pieces)
+    return pack(stored(token_pieces(docs, tokenizer_path()), "pieces"))
 
 
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
