@@ -19,33 +19,43 @@ from __future__ import annotations
 
 import hashlib
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clubspark.llm.decontaminate import merge_spans
+from clubspark.llm.storage import stored
 from clubspark.llm.text import add_column, byte_texts, free_name, window_hashes, word_hashes
 from clubspark.session import python_workers_can_import
 
 WINDOW = 13
-#: Words of an anchor n-gram.  Longer ones recur less by chance, shorter ones give longer segments.
+#: Words of an anchor n-gram, fewer than a window has.  Longer ones recur less by chance, shorter ones give longer runs.
 ANCHOR_WORDS = 6
 #: Anchors in more documents than this are compared window by window.
 HOT_DOCUMENTS = 300
 #: Segments that one automaton is compiled for, at least; a shard uses one automaton after another.
 AUTOMATON_SEGMENTS = 20_000
+#: Size (a power of two) of the bit filter that spares most anchors of one document a second shuffle.
+FILTER_BITS = 28
 _WORD = re.compile(rb"[^\x20\x09-\x0D]+")
+_MARK = b"\0\0"
 _SEGMENT = "anchor bigint, doc_id bigint, start int, words binary"
 
 
-def window_anchors(words: list[bytes], window: int) -> np.ndarray:
-    """The anchor of each window of the words: its smallest n-gram hash, as a signed number."""
-    grams = window_hashes(word_hashes(words), min(ANCHOR_WORDS, window))
-    reach, low = window - min(ANCHOR_WORDS, window) + 1, grams
+def anchor_hashes(words: list[bytes]) -> np.ndarray:
+    """The hash of each n-gram that can be an anchor, as a signed number."""
+    return window_hashes(word_hashes(words), ANCHOR_WORDS).view(np.int64)
+
+
+def window_anchors(grams: np.ndarray, window: int) -> np.ndarray:
+    """The anchor of each window: the smallest hash of its n-grams."""
+    reach, low = window - ANCHOR_WORDS + 1, grams
     if len(grams) < reach:
         return np.empty(0, np.int64)
     done = 1
@@ -53,15 +63,20 @@ def window_anchors(words: list[bytes], window: int) -> np.ndarray:
         step = min(done, reach - done)
         low = np.minimum(low[:-step], low[step:])
         done += step
-    return low.view(np.int64)
+    return low
 
 
-def _anchors(window: int):
+def _anchors(window: int, sent: Broadcast | None = None):
+    """The distinct anchors of each document, or those that pass a filter."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found, ids = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
             for doc, text in zip(batch.column("doc_id").to_pylist(), byte_texts(batch.column("text"))):
-                own = np.unique(window_anchors((text or b"").split(), window))
+                own = np.unique(window_anchors(anchor_hashes((text or b"").split()), window))
+                if sent is not None:
+                    slots = _slots(own)
+                    own = own[sent.value[slots >> 3] >> (slots & 7) & 1 == 1]
                 found.append(own)
                 ids.append(np.full(len(own), doc, np.int64))
             yield pa.RecordBatch.from_arrays(
@@ -71,30 +86,83 @@ def _anchors(window: int):
     return run
 
 
+def _slots(anchors: np.ndarray) -> np.ndarray:
+    return (anchors.view(np.uint64) >> np.uint64(64 - FILTER_BITS)).astype(np.int64)
+
+
+def anchor_filter(shared: DataFrame) -> np.ndarray:
+    """A bit for each slot that holds one of the anchors.
+
+    Its size is fixed: with many more anchors than bits it lets everything pass,
+    which costs a larger shuffle but loses nothing.  Each task makes one part.
+    """
+    part_bits = FILTER_BITS - 6
+
+    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts: dict[int, np.ndarray] = {}
+        for batch in batches:
+            slots = _slots(batch.column("anchor").to_numpy())
+            for part in np.unique(slots >> part_bits).tolist():
+                own = slots[slots >> part_bits == part] & ((1 << part_bits) - 1)
+                parts.setdefault(part, np.zeros(1 << part_bits, bool))[own] = True
+        bits = [np.packbits(p, bitorder="little").tobytes() for p in parts.values()]
+        yield pa.RecordBatch.from_arrays([pa.array(parts, pa.int32()), pa.array(bits, pa.binary())], names=["part", "bits"])
+
+    dealt = shared.select("anchor").repartition(F.shiftrightunsigned("anchor", 58))
+    whole = np.zeros(1 << (FILTER_BITS - 3), np.uint8)
+    for part, bits in dealt.mapInArrow(build, "part int, bits binary").collect():
+        size = len(bits)
+        whole[part * size:(part + 1) * size] = np.frombuffer(bits, np.uint8)
+    return whole
+
+
+def _windows(window: int):
+    """The windows of hot anchors, one by one."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = []
+            for doc, text, hot in zip(
+                batch.column("doc_id").to_pylist(), byte_texts(batch.column("text")), batch.column("hot").to_pylist()
+            ):
+                if hot:
+                    words = (text or b"").split()
+                    places = np.flatnonzero(np.isin(window_anchors(anchor_hashes(words), window), np.array(hot, np.int64)))
+                    rows += [(None, doc, at, b" ".join(words[at:at + window])) for at in places.tolist()]
+                if len(rows) >= 20_000:
+                    yield _segment_batch(rows)
+                    rows = []
+            if rows:
+                yield _segment_batch(rows)
+
+    return run
+
+
 def _segments(window: int):
-    """Runs of windows with one recurring anchor; the windows of hot anchors one by one."""
+    """Runs of windows around one recurring anchor that is not hot.
+
+    The hash in the row stands for the anchor's own words; a mark takes their place.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for doc, text, cold, hot in zip(
-                batch.column("doc_id").to_pylist(), byte_texts(batch.column("text")),
-                batch.column("cold").to_pylist(), batch.column("hot").to_pylist(),
+            for doc, text, cold in zip(
+                batch.column("doc_id").to_pylist(), byte_texts(batch.column("text")), batch.column("cold").to_pylist()
             ):
-                if not cold and not hot:
-                    continue
-                words = (text or b"").split()
-                anchors = window_anchors(words, window)
-                hot_here = np.isin(anchors, np.array(hot or [], np.int64))
-                for at in np.flatnonzero(hot_here).tolist():
-                    rows.append((None, doc, at, b" ".join(words[at:at + window])))
-                cold_here = np.isin(anchors, np.array(cold or [], np.int64))
-                edges = np.flatnonzero(np.diff(anchors, prepend=~anchors[:1]) != 0)
-                for start, end in zip(edges.tolist(), [*edges[1:].tolist(), len(anchors)]):
-                    if cold_here[start]:
-                        for at in range(start, end, window):  # repeated words can share an anchor for long
-                            last = min(at + window, end)
-                            rows.append((int(anchors[start]), doc, at, b" ".join(words[at:last + window - 1])))
+                if cold:
+                    words = (text or b"").split()
+                    grams = anchor_hashes(words)
+                    anchors = window_anchors(grams, window)
+                    edges = np.append(np.flatnonzero(np.diff(anchors, prepend=~anchors[:1]) != 0), len(anchors))
+                    for k in np.flatnonzero(np.isin(anchors[edges[:-1]], np.array(cold, np.int64))).tolist():
+                        start, end = int(edges[k]), int(edges[k + 1])
+                        while start < end:
+                            place = start + int(np.argmax(grams[start:start + window] == anchors[start]))
+                            last = min(end, place + 1)
+                            around = [*words[start:place], _MARK, *words[place + ANCHOR_WORDS:last + window - 1]]
+                            rows.append((int(anchors[start]), doc, start, b" ".join(around)))
+                            start = last
                 if len(rows) >= 20_000:
                     yield _segment_batch(rows)
                     rows = []
@@ -115,37 +183,48 @@ def _segment_batch(rows: list[tuple]) -> pa.RecordBatch:
 def locate_repeats(segments: list[tuple[int, int, int, bytes]], window: int) -> list[tuple[int, int, int]]:
     """Word ranges (doc_id, start, end) of the windows that also start in a document with a smaller id.
 
-    Segments are (anchor, doc_id, start, words).  Windows seen in two documents
-    are confirmed as phrases, compiled into an automaton over word numbers and
-    located in every segment.
+    Segments are (anchor, doc_id, start, words).  Of equal segments, all but those
+    of the first document repeat it whole.  Windows found in several different
+    segments are confirmed as phrases, compiled into an automaton over word numbers
+    and located in the segments' first documents.  A mark stands for the anchor's
+    words, so a window is that much shorter here.
     """
+    hidden = ANCHOR_WORDS - 1
+    size = window - hidden
+    first: dict[tuple[int, bytes], int] = {}
+    for anchor, doc, _, words in segments:
+        key = (anchor, words)
+        if doc < first.get(key, doc + 1):
+            first[key] = doc
+    variants = Counter(anchor for anchor, _ in first)
     numbers: dict[bytes, int] = {}
-    coded = [
-        (doc, start, tuple(numbers.setdefault(w, len(numbers)) for w in words.split(b" ")))
-        for _, doc, start, words in segments
-    ]
-    first: dict[tuple[int, ...], int] = {}
-    recurring: set[tuple[int, ...]] = set()
-    for doc, _, words in coded:
-        for at in range(len(words) - window + 1):
-            phrase = words[at:at + window]
-            seen = first.setdefault(phrase, doc)
-            if seen != doc:
-                recurring.add(phrase)
-                if doc < seen:
-                    first[phrase] = doc
-    if not recurring:
-        return []
+    coded = {
+        (anchor, words): tuple(numbers.setdefault(w, len(numbers)) for w in words.split(b" "))
+        for anchor, words in first if variants[anchor] > 1
+    }
+    owners: dict[tuple[int, ...], int] = {}
+    phrases: set[tuple[int, ...]] = set()
+    for key, words in coded.items():
+        doc = first[key]
+        for at in range(len(words) - size + 1):
+            phrase = words[at:at + size]
+            owner = owners.setdefault(phrase, doc)
+            if owner != doc:
+                phrases.add(phrase)
+                owners[phrase] = min(owner, doc)
     automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS, ahocorasick.KEY_SEQUENCE)
-    owners = []
-    for phrase in recurring:
-        automaton.add_word(phrase, len(owners))
-        owners.append(first[phrase])
-    automaton.make_automaton()
+    for phrase in phrases:
+        automaton.add_word(phrase, owners[phrase])
+    if phrases:
+        automaton.make_automaton()
     spans = []
-    for doc, start, words in coded:
-        found = [(start + last + 1 - window, start + last + 1) for last, k in automaton.iter(words) if owners[k] < doc]
-        spans += [(doc, a, b) for a, b in merge_spans(found)]
+    for anchor, doc, start, words in segments:
+        key = (anchor, words)
+        if doc != first[key]:
+            spans.append((doc, start, start + words.count(b" ") + 1 + hidden))
+        elif phrases and key in coded:
+            ends = [start + last + 1 + hidden for last, owner in automaton.iter(coded[key]) if owner < doc]
+            spans += [(doc, a, b) for a, b in merge_spans([(end - window, end) for end in ends])]
     return spans
 
 
@@ -184,29 +263,31 @@ def repeated_spans(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     python_workers_can_import(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
     anchors = texts.where("doc_id IS NOT NULL").mapInArrow(_anchors(window), "anchor bigint, doc_id bigint")
-    shared = (
+    shared = stored(
         anchors.groupBy("anchor")
         .agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"), F.count("*").alias("documents"))
         .where("first < last")
-        .select("anchor", (F.col("documents") > HOT_DOCUMENTS).alias("is_hot"))
+        .select("anchor", (F.col("documents") > HOT_DOCUMENTS).alias("is_hot")),
+        "anchors",
     )
+    sent = docs.sparkSession.sparkContext.broadcast(anchor_filter(shared))
+    likely = texts.where("doc_id IS NOT NULL").mapInArrow(_anchors(window, sent), "anchor bigint, doc_id bigint")
     recurring = (
-        anchors.join(shared, "anchor")
+        likely.join(shared, "anchor")
         .groupBy("doc_id")
         .agg(
             F.collect_list(F.when(~F.col("is_hot"), F.col("anchor"))).alias("cold"),
             F.collect_list(F.when(F.col("is_hot"), F.col("anchor"))).alias("hot"),
         )
     )
-    segments = texts.join(recurring, "doc_id", "left").mapInArrow(_segments(window), _SEGMENT)
-    cold = segments.where("anchor IS NOT NULL")
-    parts = docs.sparkSession.conf.get("spark.sql.shuffle.partitions")
+    marked = texts.join(recurring, "doc_id", "left")
     located = (
-        cold.repartition(int(parts), "anchor")
+        marked.mapInArrow(_segments(window), _SEGMENT)
+        .repartition("anchor")
         .sortWithinPartitions("anchor")
         .mapInArrow(_shards(window), "doc_id bigint, start int, end int")
     )
-    hot = segments.where("anchor IS NULL")
+    hot = marked.mapInArrow(_windows(window), _SEGMENT)
     owners = hot.groupBy("words").agg(F.min("doc_id").alias("owner"))
     repeated = hot.join(owners, "words").where("owner < doc_id").select(
         "doc_id", "start", (F.col("start") + window).alias("end")
