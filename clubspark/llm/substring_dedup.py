@@ -259,14 +259,15 @@ def repeated_spans(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     Each range is covered by windows that also start in a document with a smaller
     id.  Documents without an id are neither searched nor removed from; rows that
     share an id are one document to this rule, and none of them repeats another.
+    (Their anchors count as recurring; the ids are compared when windows are located.)
     """
     python_workers_can_import(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
     anchors = texts.where("doc_id IS NOT NULL").mapInArrow(_anchors(window), "anchor bigint, doc_id bigint")
     shared = stored(
         anchors.groupBy("anchor")
-        .agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"), F.count("*").alias("documents"))
-        .where("first < last")
+        .agg(F.count("*").alias("documents"))
+        .where("documents > 1")
         .select("anchor", (F.col("documents") > HOT_DOCUMENTS).alias("is_hot")),
         "anchors",
     )
