@@ -11,8 +11,10 @@ window.  Equal windows have equal anchors, wherever they stand, so
    of them and streams its segments through it to locate every occurrence;
 4. the located word ranges go back to their documents.
 
-An anchor shared by very many documents is not sent to one shard: its windows
-are compared one by one with an aggregation and a join, which split hot keys.
+An anchor shared by very many documents is not sent to one shard: its segments,
+then the windows of those that differ, are compared with aggregations and joins,
+which split hot keys.  A copy of a whole text is known by its digest and needs no
+search.
 """
 
 from __future__ import annotations
@@ -43,6 +45,8 @@ HOT_DOCUMENTS = 300
 AUTOMATON_SEGMENTS = 20_000
 #: Size (a power of two) of the bit filter that spares most anchors of one document a second shuffle.
 FILTER_BITS = 28
+#: End of a range that reaches to the end of the text.
+WHOLE = 2**31 - 1
 _WORD = re.compile(rb"[^\x20\x09-\x0D]+")
 _MARK = b"\0\0"
 _SEGMENT = "anchor bigint, doc_id bigint, start int, words binary"
@@ -116,30 +120,8 @@ def anchor_filter(shared: DataFrame) -> np.ndarray:
     return whole
 
 
-def _windows(window: int):
-    """The windows of hot anchors, one by one."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = []
-            for doc, text, hot in zip(
-                batch.column("doc_id").to_pylist(), byte_texts(batch.column("text")), batch.column("hot").to_pylist()
-            ):
-                if hot:
-                    words = (text or b"").split()
-                    places = np.flatnonzero(np.isin(window_anchors(anchor_hashes(words), window), np.array(hot, np.int64)))
-                    rows += [(None, doc, at, b" ".join(words[at:at + window])) for at in places.tolist()]
-                if len(rows) >= 20_000:
-                    yield _segment_batch(rows)
-                    rows = []
-            if rows:
-                yield _segment_batch(rows)
-
-    return run
-
-
-def _segments(window: int):
-    """Runs of windows around one recurring anchor that is not hot.
+def _segments(window: int, column: str):
+    """Runs of windows around one of the anchors that a column lists.
 
     The hash in the row stands for the anchor's own words; a mark takes their place.
     """
@@ -147,15 +129,15 @@ def _segments(window: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for doc, text, cold in zip(
-                batch.column("doc_id").to_pylist(), byte_texts(batch.column("text")), batch.column("cold").to_pylist()
+            for doc, text, wanted in zip(
+                batch.column("doc_id").to_pylist(), byte_texts(batch.column("text")), batch.column(column).to_pylist()
             ):
-                if cold:
+                if wanted:
                     words = (text or b"").split()
                     grams = anchor_hashes(words)
                     anchors = window_anchors(grams, window)
                     edges = np.append(np.flatnonzero(np.diff(anchors, prepend=~anchors[:1]) != 0), len(anchors))
-                    for k in np.flatnonzero(np.isin(anchors[edges[:-1]], np.array(cold, np.int64))).tolist():
+                    for k in np.flatnonzero(np.isin(anchors[edges[:-1]], np.array(wanted, np.int64))).tolist():
                         start, end = int(edges[k]), int(edges[k + 1])
                         while start < end:
                             place = start + int(np.argmax(grams[start:start + window] == anchors[start]))
@@ -253,11 +235,47 @@ def _span_batch(spans: list[tuple[int, int, int]]) -> pa.RecordBatch:
     )
 
 
+def whole_copies(texts: DataFrame) -> DataFrame:
+    """doc_id of the documents whose whole text also stands in one with a smaller id."""
+    digests = stored(texts.select("doc_id", F.sha2(F.col("text").cast("binary"), 256).alias("digest")), "digests")
+    firsts = digests.groupBy("digest").agg(F.min("doc_id").alias("first"), F.count("*").alias("copies")).where("copies > 1")
+    is_copy = F.coalesce(F.col("first") < F.col("doc_id"), F.lit(False))
+    return digests.join(firsts, "digest", "left").groupBy("doc_id").agg(F.min(is_copy).alias("copy")).where("copy").select("doc_id")
+
+
+def _hot_repeats(segments: DataFrame, window: int) -> DataFrame:
+    """doc_id, start and end of the repeats around anchors that very many documents share.
+
+    Equal segments of later documents repeat the first one's whole.  The windows of
+    the first documents are then compared one by one.
+    """
+    firsts = segments.groupBy("anchor", "words").agg(F.min("doc_id").alias("first"))
+    known = stored(segments.join(firsts, ["anchor", "words"]), "hot_segments")
+    words, size = F.split(F.col("words").cast("string"), " "), window - ANCHOR_WORDS + 1
+    whole = known.where("first < doc_id").select(
+        "doc_id", "start", (F.col("start") + F.size(words) + ANCHOR_WORDS - 1).alias("end")
+    )
+    windows = (
+        known.where("first = doc_id").select("anchor", "doc_id", "start", words.alias("tokens"))
+        .withColumn("at", F.explode(F.sequence(F.lit(0), F.size("tokens") - size)))
+        .select(
+            "anchor", "doc_id", (F.col("start") + F.col("at")).alias("start"),
+            F.array_join(F.slice("tokens", F.col("at") + 1, size), " ").alias("phrase"),
+        )
+    )
+    owners = windows.groupBy("anchor", "phrase").agg(F.min("doc_id").alias("owner"))
+    single = windows.join(owners, ["anchor", "phrase"]).where("owner < doc_id").select(
+        "doc_id", "start", (F.col("start") + window).alias("end")
+    )
+    return whole.union(single)
+
+
 def repeated_spans(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     """doc_id and `spans`, the word ranges to remove, for each document that has any.
 
     Each range is covered by windows that also start in a document with a smaller
-    id.  Documents without an id are neither searched nor removed from; rows that
+    id.  A copy of a whole text has one range without a known end, `WHOLE`, even when
+    the text is shorter than a window and so keeps its words.  Documents without an id are neither searched nor removed from; rows that
     share an id are one document to this rule, and none of them repeats another.
     (Their anchors count as recurring; the ids are compared when windows are located.)
     """
@@ -273,8 +291,10 @@ def repeated_spans(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     )
     sent = docs.sparkSession.sparkContext.broadcast(anchor_filter(shared))
     likely = texts.where("doc_id IS NOT NULL").mapInArrow(_anchors(window, sent), "anchor bigint, doc_id bigint")
+    copies = stored(whole_copies(texts.where("doc_id IS NOT NULL")), "copies")
     recurring = (
         likely.join(shared, "anchor")
+        .join(copies, "doc_id", "left_anti")
         .groupBy("doc_id")
         .agg(
             F.collect_list(F.when(~F.col("is_hot"), F.col("anchor"))).alias("cold"),
@@ -283,25 +303,25 @@ def repeated_spans(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     )
     marked = texts.join(recurring, "doc_id", "left")
     located = (
-        marked.mapInArrow(_segments(window), _SEGMENT)
+        marked.mapInArrow(_segments(window, "cold"), _SEGMENT)
         .repartition("anchor")
         .sortWithinPartitions("anchor")
         .mapInArrow(_shards(window), "doc_id bigint, start int, end int")
     )
-    hot = marked.mapInArrow(_windows(window), _SEGMENT)
-    owners = hot.groupBy("words").agg(F.min("doc_id").alias("owner"))
-    repeated = hot.join(owners, "words").where("owner < doc_id").select(
-        "doc_id", "start", (F.col("start") + window).alias("end")
+    hot = _hot_repeats(marked.mapInArrow(_segments(window, "hot"), _SEGMENT), window)
+    copied = copies.select("doc_id", F.lit(0).alias("start"), F.lit(WHOLE).alias("end"))
+    return (
+        located.union(hot).union(copied).groupBy("doc_id")
+        .agg(F.collect_list(F.struct("start", "end")).alias("spans"))
     )
-    return located.union(repeated).groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
 
 
-def _removed(count: int, spans: list[dict] | None) -> np.ndarray:
-    """Which of `count` words lie in a span."""
+def _removed(count: int, spans: list[dict] | None, window: int) -> np.ndarray:
+    """Which of `count` words lie in a span; none in a text shorter than a window."""
     edges = np.zeros(count + 1, np.int64)
-    if spans:
-        np.add.at(edges, [s["start"] for s in spans], 1)
-        np.add.at(edges, [s["end"] for s in spans], -1)
+    if spans and count >= window:
+        np.add.at(edges, [min(s["start"], count) for s in spans], 1)
+        np.add.at(edges, [min(s["end"], count) for s in spans], -1)
     return np.cumsum(edges)[:count] > 0
 
 
@@ -314,7 +334,7 @@ def dedup_report(docs: DataFrame, window: int = WINDOW) -> DataFrame:
         out = []
         for text, spans in zip(byte_texts(batch.column("text")), batch.column("spans").to_pylist()):
             words = (text or b"").split()
-            gone = _removed(len(words), spans)
+            gone = _removed(len(words), spans, window)
             kept = [w for w, g in zip(words, gone.tolist()) if not g] if spans else words
             out.append({
                 "n_words": len(words), "n_removed": len(words) - len(kept),
@@ -347,7 +367,7 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     def cut(batch: pa.RecordBatch) -> pa.Array:
         out = []
         for text, own in zip(byte_texts(batch.column("text")), batch.column(spans).to_pylist()):
-            gone = _removed(len(text.split()), own) if own else np.zeros(0, bool)
+            gone = _removed(len(text.split()), own, window) if own else np.zeros(0, bool)
             out.append(None if len(gone) and gone.all() else cut_words(text, gone) if own else text)
         return pa.array(out, pa.binary()).cast(pa.string())
 
