@@ -250,7 +250,7 @@ def _hot_repeats(segments: DataFrame, window: int) -> DataFrame:
     the first documents are then compared one by one.
     """
     firsts = segments.groupBy("anchor", "words").agg(F.min("doc_id").alias("first"))
-    known = stored(segments.join(firsts, ["anchor", "words"]), "hot_segments")
+    known = segments.join(firsts, ["anchor", "words"])
     words, size = F.split(F.col("words").cast("string"), " "), window - ANCHOR_WORDS + 1
     whole = known.where("first < doc_id").select(
         "doc_id", "start", (F.col("start") + F.size(words) + ANCHOR_WORDS - 1).alias("end")
