@@ -110,6 +110,18 @@ def test_apply_gateway_events(spark, tables_dir):
     check(got, models.apply_gateway_events(tables_dir))
 
 
+def test_stale_payment_statuses(spark, tables_dir):
+    want = set()
+    after = models.apply_gateway_events(tables_dir)
+    for p in models.load(tables_dir, "payment"):
+        status, reference = after[p["payment_id"]][3:]
+        stored = p["payment_status"], p["transaction_reference"]
+        same = status == stored[0] or (stored[0], status) == ("successful", "success")
+        if not same or reference != stored[1]:
+            want.add((p["payment_id"], stored[0], status, stored[1], reference))
+    assert {tuple(r) for r in C.stale_payment_statuses(spark, tables_dir).collect()} == want
+
+
 def _escape(s: str) -> str:
     for raw, ent in (("&", "&amp;"), ("<", "&lt;"), (">", "&gt;"), ('"', "&quot;"), ("'", "&#39;")):
         s = s.replace(raw, ent)
