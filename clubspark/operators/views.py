@@ -271,8 +271,11 @@ def booking_conflicts(booking: DataFrame) -> DataFrame:
 
 
 def list_with_position(df: DataFrame, order) -> DataFrame:
-    """Number the rows 1, 2, 3 ... in ``order``; page p of size n is positions (p-1)n+1 .. pn."""
-    return dense_numbers(df, order, "position", 0).orderBy("position")
+    """Number the rows 1, 2, 3 ... in ``order``; page p of size n is positions (p-1)n+1 .. pn.
+
+    Numbering leaves the rows sorted, so they come back in that order.
+    """
+    return dense_numbers(df, order, "position", 0)
 
 
 def list_members(student: DataFrame, membership: DataFrame, status: str | None = "active") -> DataFrame:
