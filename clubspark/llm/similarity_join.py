@@ -8,7 +8,9 @@ the rest are verified on the full n-gram sets.
 A group of many similar documents would give a pair for every two of them.  So
 each document is first compared with a few leaders of its bands.  Then only
 documents that share a band but no component yet are compared, in blocks inside
-the tasks, which return no more links than it takes to connect them.
+the tasks, which return no more links than it takes to connect them.  Once the
+classes are known, all texts of a class are compared in the same way to count
+each one's links; the tasks return counts and no pairs.
 """
 
 from __future__ import annotations
@@ -37,6 +39,8 @@ STEP, TOLERANCE = 16, 1e-6
 LEADERS = 4
 #: Documents on each side of a block that is compared at once.
 BLOCK = 2000
+#: N-grams that are compared at once when links are counted.
+COLUMNS = 2048
 
 _SEEDS = np.random.default_rng(20).integers(0, 2**32, (2, BANDS * BAND_VALUES), dtype=np.uint64).astype(np.uint32)
 _TIMES, _PLUS = (_SEEDS[0] | np.uint32(1))[:, None], _SEEDS[1][:, None]
@@ -129,7 +133,7 @@ def _grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(grams, pa.binary())], names=["doc_id", "grams"])
 
 
-def reaches(common: int, total: int) -> bool:
+def reaches(common: int | np.ndarray, total: int | np.ndarray) -> bool | np.ndarray:
     """Whether sets with `total` elements together, `common` of them in both, reach the threshold."""
     return common >= THRESHOLD * (total - common) - 1e-9
 
@@ -165,9 +169,7 @@ def similar_documents(docs: DataFrame) -> DataFrame:
 
     Documents joined by a chain of links form a class, named by its smallest
     doc_id.  Documents with equal n-gram sets are one text: the smallest id stands
-    for them, and n_links counts the different texts that its text was verified to
-    be similar to (all in bands of a few documents; in larger ones, enough to connect
-    the class).
+    for them, and n_links counts the different texts that its text is similar to.
     Texts without words are classes of their own.  Rows without an id are left
     out; rows that share an id share a class.
     """
@@ -196,11 +198,9 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     links = links.union(_settled(members.where("size > 2"), components(links), signatures, texts)).checkpoint()
 
     classes = components(links).select(F.col("node").alias("text_id"), "component")
-    degrees = (
-        links.select(F.col("a").alias("text_id")).union(links.select("b")).groupBy("text_id").agg(F.count("*").alias("n_links"))
-    )
+    counts = _link_counts(classes.join(firsts, "text_id"), texts)
     return (
-        named.join(classes.join(degrees, "text_id"), "text_id", "left")
+        named.join(classes, "text_id", "left").join(counts, "digest", "left")
         .select(
             "doc_id", F.coalesce("component", "text_id", "doc_id").alias("class_id"),
             F.coalesce("n_links", F.lit(0)).cast("bigint").alias("n_links"),
@@ -243,16 +243,21 @@ def _settled(members: DataFrame, placed: DataFrame, signatures: DataFrame, texts
 
 
 def _settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Streams sorted blocks; one block at a time is held."""
+    for rows in _blocks(batches, ("main", "outer", "inner")):
+        yield _link_batch(connect(rows))
+
+
+def _blocks(batches: Iterator[pa.RecordBatch], names: tuple[str, ...]) -> Iterator[list[dict]]:
+    """The rows of each key, from rows sorted by it; one block at a time is held."""
     held, key = [], None
     for batch in batches:
         for row in batch.to_pylist():
-            if key != (key := (row["main"], row["outer"], row["inner"])) and held:
-                yield _link_batch(connect(held))
+            if key != (key := tuple(row[n] for n in names)) and held:
+                yield held
                 held = []
             held.append(row)
     if held:
-        yield _link_batch(connect(held))
+        yield held
 
 
 def _link_batch(links: list[tuple[int, int]]) -> pa.RecordBatch:
@@ -286,6 +291,82 @@ def connect(rows: list[dict]) -> list[tuple[int, int]]:
     return links
 
 
+def _link_counts(members: DataFrame, texts: DataFrame) -> DataFrame:
+    """digest and n_links of the texts in `members` (text_id, digest, component).
+
+    A class is cut into blocks, and every two blocks (or one with itself) meet once.
+    """
+    blocks = members.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
+    placed = (
+        members.join(blocks, "component")
+        .withColumns({"block": F.pmod(F.xxhash64("digest"), "blocks"), "other": F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))})
+        .select("text_id", "digest", "component", "block", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
+    )
+    wanted = members.select(F.col("text_id").alias("doc_id")).distinct()
+    # Rows that share an id can hold different texts, or one text twice.
+    grams = (
+        texts.join(wanted, "doc_id", "left_semi").mapInArrow(_named_grams, "text_id bigint, digest binary, grams binary")
+        .dropDuplicates(["text_id", "digest"])
+    )
+    key = ("component", "low", "high")
+    dealt = placed.join(grams, ["text_id", "digest"]).select(*key, "block", "digest", "grams").repartition(*key).sortWithinPartitions(*key)
+    return dealt.mapInArrow(_count, "digest binary, n_links bigint").groupBy("digest").agg(F.sum("n_links").alias("n_links"))
+
+
+def _named_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in _grams(batches):
+        digests = [xxh3_128_digest(g) for g in batch.column("grams").to_pylist()]
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("doc_id"), pa.array(digests, pa.binary()), batch.column("grams")], names=["text_id", "digest", "grams"]
+        )
+
+
+def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for rows in _blocks(batches, ("component", "low", "high")):
+        left = [r for r in rows if r["block"] == rows[0]["low"]]
+        right = [r for r in rows if r["block"] == rows[0]["high"]]
+        same = rows[0]["low"] == rows[0]["high"]
+        own, others = similar_counts(*([np.frombuffer(r["grams"], np.uint64) for r in side] for side in (left, right)), same)
+        found = [(left, own)] if same else [(left, own), (right, others)]
+        for side, counts in found:
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([r["digest"] for r in side], pa.binary()), pa.array(counts, pa.int64())], names=["digest", "n_links"]
+            )
+
+
+def similar_counts(left: list[np.ndarray], right: list[np.ndarray], same: bool = False) -> tuple[np.ndarray, np.ndarray]:
+    """For each set, how many of the other side reach the threshold with it; with `same`, both sides are one list."""
+    if not left or not right:
+        return np.zeros(len(left), np.int64), np.zeros(len(right), np.int64)
+    if same:
+        known, seen = np.unique(np.concatenate(left), return_counts=True)
+        shared = known[seen > 1]
+    else:
+        shared = np.intersect1d(np.concatenate(left), np.concatenate(right))
+    sides = _places(left, shared), _places(right, shared)
+    common = np.zeros((len(left), len(right)), np.float32)
+    for at in range(0, len(shared), COLUMNS):
+        parts = []
+        for side, (columns, rows) in zip((left, right), sides):
+            own = slice(*np.searchsorted(columns, (at, at + COLUMNS)))
+            parts.append(np.zeros((len(side), min(COLUMNS, len(shared) - at)), np.float32))
+            parts[-1][rows[own], columns[own] - at] = 1
+        common += parts[0] @ parts[1].T
+    similar = reaches(common, np.add.outer([len(g) for g in left], [len(g) for g in right]))
+    if same:
+        np.fill_diagonal(similar, False)
+    return similar.sum(axis=1), similar.sum(axis=0)
+
+
+def _places(side: list[np.ndarray], shared: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places in `shared` of the sets' elements, in order, and the sets that hold them."""
+    grams, rows = np.concatenate(side), np.repeat(np.arange(len(side)), [len(g) for g in side])
+    found = np.isin(grams, shared)
+    columns, rows = np.searchsorted(shared, grams[found]), rows[found]
+    order = np.argsort(columns, kind="stable")
+    return columns[order], rows[order]
+
+
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
     """The documents without those of a class that have not its smallest id; all columns are kept."""
     extra = free_name(docs, "copy_id")

@@ -159,13 +159,13 @@ def test_near_duplicates(spark):
     rows = odd_rows(made_up_texts(120, 3, 400))
     got = by_id(similarity_join.similar_documents(spark.createDataFrame(rows, DOCS)), "class_id", "n_links")
     classes, links = similar_groups(rows)
-    assert {k: v[0] for k, v in got.items()} == classes
-    assert all((got[k][1] > 0) == (links[k] > 0) and got[k][1] <= links[k] for k in classes)
+    assert got == {k: (classes[k], links[k]) for k in classes}
     kept = similarity_join.drop_near_duplicates(spark.createDataFrame(rows, DOCS))
     assert {r["doc_id"] for r in kept.collect()} == set(classes.values())
 
 
-def test_large_group_of_near_copies_is_one_class(spark):
+@pytest.mark.parametrize("block", [2000, 40])
+def test_large_group_of_near_copies_is_one_class(spark, monkeypatch, block):
     """Copies with a few changed words each: many pairs are under the threshold, chains connect them."""
     rng = random.Random(5)
     base = [f"w{rng.randrange(500)}" for _ in range(150)]
@@ -175,8 +175,11 @@ def test_large_group_of_near_copies_is_one_class(spark):
         for _ in range(rng.randint(0, 5)):
             text[rng.randrange(150)] = f"x{rng.randrange(10**6)}"
         rows.append((doc, " ".join(text), "clash", 1))
-    got = by_id(similarity_join.similar_documents(spark.createDataFrame(rows, DOCS)), "class_id")
-    assert {k: v[0] for k, v in got.items()} == similar_groups(rows)[0]
+    monkeypatch.setattr(similarity_join, "BLOCK", block)
+    got = by_id(similarity_join.similar_documents(spark.createDataFrame(rows, DOCS)), "class_id", "n_links")
+    classes, links = similar_groups(rows)
+    assert got == {k: (classes[k], links[k]) for k in classes}
+    assert max(links.values()) > 50
 
 
 def test_near_duplicates_without_rows(spark):
