@@ -27,9 +27,12 @@ from clubspark.session import python_workers_can_import
 #: Pages the network learns from, at most: those with the smallest hashes of their content.
 TRAINING_PAGES = 400
 PATH_SIZE, WORD_SIZE, HIDDEN = 512, 32, 16
+_ATTRIBUTES = r"(?:[^<>\"']|\"[^\"]*\"|'[^']*')*"
+#: Comments, elements whose content is not shown (none if the tag closes itself), other tags, declarations.
 _TOKEN = re.compile(
-    r"<!--.*?(?:-->|$)|<(script|style|noscript|template|textarea|svg|head)\b.*?(?:</\1\s*>|$)"
-    r"|<(/?)([a-zA-Z][^\s/>]*)((?:[^<>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>",
+    r"<!--.*?(?:-->|$)"
+    rf"|<(script|style|noscript|noframes|template|textarea|title|svg)(?=[\s/>])(?!{_ATTRIBUTES}/>).*?(?:</\1\s*>|$)"
+    rf"|<(/?)([a-zA-Z][^\s/>]*)({_ATTRIBUTES})>|<[!?][^>]*>",
     re.DOTALL | re.IGNORECASE,
 )
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.IGNORECASE)
@@ -106,7 +109,8 @@ def blocks(html: str) -> list[Block]:
                 break
             if stack[k][0] not in _INLINE:
                 break
-        if tag not in _VOID and not m[4].endswith("/"):
+        # The end tag of a head may be missing; it is never open around text.
+        if tag not in _VOID and tag != "head" and not m[4].endswith("/"):
             stack.append(_element(tag, m[4]))
     parts.append(html[last:])
     close()

@@ -128,6 +128,14 @@ def test_blocks_of_broken_markup():
     assert html_text.blocks("") == [] and html_text.blocks("<script>x") == []
 
 
+def test_blocks_after_an_open_head_or_a_self_closing_tag():
+    head = "<html><head><meta charset=utf-8><title>t</title><script>'<p>no</p>'</script>"
+    closed, implied = html_text.blocks(f"{head}</head><body><p>a</p>b"), html_text.blocks(f"{head}<body><p>a</p>b")
+    assert [b.text for b in closed] == ["a", "b"] and implied == closed
+    assert [b.text for b in html_text.blocks(f"{head}<p>a</p>b")] == ["a", "b"]
+    assert [b.text for b in html_text.blocks("<p>a <svg class='x'/> b</p><svg><text>no</text></svg><p>c")] == ["a", "b", "c"]
+
+
 def test_page_texts_on_held_out_pages(spark, sf001):
     """The markup of these pages names the article, which gives the text to expect."""
     pages = spark.read.parquet(f"{sf001}/pages.parquet")
