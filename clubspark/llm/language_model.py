@@ -3,8 +3,8 @@
 The masked pseudo-likelihood of a document is the sum of log P(word | its
 neighbours).  A word's probability is that of its frequency class, which a small
 network predicts from the window around it, times its share of the class.  Word
-counts cover the whole corpus; the network is trained by every task on positions
-spread over its documents, and the tasks' weights are averaged.
+counts cover the whole corpus; the network is trained by every task on all
+positions of its documents, and the tasks' weights are averaged.
 """
 
 from __future__ import annotations
@@ -26,8 +26,6 @@ WORD_NUMBERS = 1 << 16
 INPUTS = 4096
 CLASSES, HIDDEN = 64, 16
 OFFSETS = (-2, -1, 1, 2)
-#: One position in so many is used for training.
-STRIDE = 8
 BATCH, RATE = 512, 0.05
 _SLICES = 16
 
@@ -139,13 +137,14 @@ def fit(docs: DataFrame) -> tuple[Vocabulary, Network]:
         for batch in batches:
             for text in byte_texts(batch.column("text")):
                 numbers = word_numbers(text)
-                at = np.arange(len(numbers) % STRIDE, len(numbers), STRIDE)
-                rows.append(windows(numbers, words, at))
-                classes.append(words.classes[numbers[at]])
-                held += len(at)
-                if held >= BATCH:
-                    learn(net, squares, np.concatenate(rows), np.concatenate(classes))
-                    rows, classes, held, seen = [], [], 0, seen + held
+                around = windows(numbers, words, np.arange(len(numbers)))
+                for at in range(0, len(numbers), BATCH):
+                    rows.append(around[at:at + BATCH])
+                    classes.append(words.classes[numbers[at:at + BATCH]])
+                    held += len(rows[-1])
+                    if held >= BATCH:
+                        learn(net, squares, np.concatenate(rows), np.concatenate(classes))
+                        rows, classes, held, seen = [], [], 0, seen + held
         if held:
             learn(net, squares, np.concatenate(rows), np.concatenate(classes))
         flat = np.concatenate([net[k].ravel() for k in sorted(net)])

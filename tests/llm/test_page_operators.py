@@ -170,6 +170,16 @@ def test_language_model_prefers_ordered_text(spark):
     assert got[40] is None and got[41] is None and got[42] < 0
 
 
+def test_language_model_learns_from_short_texts(spark):
+    """Texts of five words, cut from a fixed cycle."""
+    rows = [(k, " ".join(f"w{(k + j) % 20}" for j in range(5))) for k in range(8000)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    model = language_model.fit(docs)
+    tests = spark.createDataFrame([(0, "w3 w4 w5 w6 w7"), (1, "w5 w3 w7 w4 w6")], docs.schema)
+    got = {r["doc_id"]: r["mean_log_likelihood"] for r in language_model.score_documents(tests, model).collect()}
+    assert got[0] > got[1] + 0.5
+
+
 def test_language_model_without_rows(spark):
     docs = spark.createDataFrame([], "doc_id bigint, text string")
     assert language_model.score_documents(docs, language_model.fit(docs)).count() == 0
