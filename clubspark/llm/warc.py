@@ -111,9 +111,10 @@ def write_archives(pages: DataFrame, folder: str) -> int:
     pages = pages.select(
         F.col("page_id").cast("bigint").alias("page_id"), "url", F.coalesce("html", F.lit("")).alias("html")
     ).where("page_id IS NOT NULL")
-    payloads = pages.where(F.octet_length("html") >= LEAST_SHARED_BYTES).select("page_id", F.sha2("html", 256).alias("digest"))
+    pages = pages.withColumn("digest", F.when(F.octet_length("html") >= LEAST_SHARED_BYTES, F.sha2("html", 256)))
+    payloads = pages.where("digest IS NOT NULL").select("page_id", "digest")
     firsts = payloads.groupBy("digest").agg(F.min("page_id").alias("first"), F.max("page_id").alias("last")).where("first < last")
-    revisits = payloads.join(firsts, "digest").where("page_id > first").select("page_id", "first").distinct()
+    revisits = payloads.join(firsts, "digest").where("page_id > first").select("page_id", "digest", "first").distinct()
     date = datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -137,7 +138,7 @@ def write_archives(pages: DataFrame, folder: str) -> int:
             _finish(out, store, place, f"{part:06d}-{made:04d}.warc.gz")
         yield pa.RecordBatch.from_arrays([pa.array([count], pa.int64())], names=["records"])
 
-    marked = pages.join(revisits, "page_id", "left")
+    marked = pages.join(revisits, ["page_id", "digest"], "left")
     return marked.mapInArrow(write, "records bigint").agg(F.sum("records")).first()[0] or 0
 
 

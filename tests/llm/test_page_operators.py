@@ -30,6 +30,15 @@ def test_archives_give_back_every_page(spark, tmp_path):
     assert bytes(stored["urn:page:10"]) == long.encode() and stored["urn:page:11"] is None
 
 
+def test_archives_keep_both_payloads_of_a_shared_id(spark, tmp_path):
+    rows = [(1, "http://h/1", "a" * 200, 1, 2, 3), (2, "http://h/2", "a" * 200, 1, 2, 3), (2, "http://h/2", "b" * 200, 1, 2, 3)]
+    warc.write_archives(spark.createDataFrame(rows, PAGES), str(tmp_path / "a"))
+    got = [(r["record_id"], r["refers_to"], r["payload"] and bytes(r["payload"])) for r in warc.read_archives(spark, str(tmp_path / "a")).collect()]
+    assert sorted(got, key=str) == [
+        ("urn:page:1", None, b"a" * 200), ("urn:page:2", "urn:page:1", None), ("urn:page:2", None, b"b" * 200),
+    ]
+
+
 def test_no_pages_give_no_archives(spark, tmp_path):
     assert warc.write_archives(spark.createDataFrame([], PAGES), str(tmp_path)) == 0
     assert warc.read_archives(spark, str(tmp_path)).count() == 0
