@@ -8,7 +8,7 @@ planned.  Rows repeating a ``seq`` are copies and count once.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clubspark.functions.columns import (
@@ -16,7 +16,7 @@ from clubspark.functions.columns import (
     trim_ws, ts_text, utc_date, valid_hhmm, valid_iso_date,
 )
 from clubspark.operators.windows import latest_membership
-from clubspark.sources.requests import body_object, int_field, route, text_field, true_field, query_param
+from clubspark.sources.requests import body_object, distinct_seq, int_field, route, text_field, true_field, query_param
 
 WRITE_METHODS = ["POST", "PUT", "PATCH", "DELETE"]
 # Three-segment routes whose middle segment is a path parameter.
@@ -210,9 +210,7 @@ def verify_cards(api: DataFrame, card: DataFrame, membership: DataFrame, student
     The OR of the two matches is split into two equi-joins and a union, which
     keeps both as hash or sort-merge joins instead of a nested loop.
     """
-    scans = route(api, "GET", prefix="/cards/verify/").select(
-        "seq", "ts", F.substring("path", len("/cards/verify/") + 1, 1 << 30).alias("payload")
-    )
+    scans = card_scans(api)
     holders = (
         card.select("card_id", "membership_id", "card_number", "qr_code_data")
         .join(membership.select("membership_id", "student_id", "membership_number", "status", "start_date",
@@ -229,6 +227,18 @@ def verify_cards(api: DataFrame, card: DataFrame, membership: DataFrame, student
         .groupBy("seq").agg(F.min_by(F.struct(*cols[1:]), F.col("card_id")).alias("m"))
         .select("seq", "m.*")
     )
+    return scan_answers(scans, matched)
+
+
+def card_scans(api: DataFrame) -> DataFrame:
+    """seq, ts and payload (the rest of the path as is) of every logged card scan."""
+    return route(api, "GET", prefix="/cards/verify/").select(
+        "seq", "ts", F.substring("path", len("/cards/verify/") + 1, 1 << 30).alias("payload")
+    )
+
+
+def scan_answers(scans: DataFrame, matched: DataFrame) -> DataFrame:
+    """The answer to each scan, given the card matched by some of them (one row per seq) with its holder."""
     valid = (F.col("status") == "active") & (midnight("end_date") >= F.col("ts"))
     return scans.join(matched, "seq", "left").select(
         "seq",
@@ -413,25 +423,40 @@ def validate_commands(api: DataFrame) -> DataFrame:
 LIST_ROUTES = ["/members", "/payments", "/notifications", "/bookings"]
 
 
-def page_totals(api: DataFrame, student: DataFrame, payment: DataFrame, notification: DataFrame,
-                booking: DataFrame) -> DataFrame:
-    """Logged admin list requests answered with the filtered total and page count, or VALIDATION_ERROR.
+def list_requests(api: DataFrame) -> DataFrame:
+    """Distinct logged list requests: the log's columns, route, status, page and limit_used.
 
-    Totals come from one small count-per-status table per list (a handful of
-    rows), so the requests never join the base tables themselves.
+    Numbers outside the range of an int count as its nearest value, so they are refused or
+    past the end like other large numbers.
     """
     path = F.split_part(F.col("path"), F.lit("?"), F.lit(1))
     reqs = api.where(F.col("method") == "GET").withColumn("route", path).where(F.col("route").isin(*LIST_ROUTES))
-    reqs = reqs.dropDuplicates(["seq"])
 
     def whole(name):
         raw = query_param("path", name)
-        return F.when(raw.rlike(r"^[+-]?[0-9]+\z"), raw.try_cast("int"))
+        near = F.least(F.greatest(raw.try_cast("double"), F.lit(-(2.0**31))), F.lit(2.0**31 - 1))
+        return F.when(raw.rlike(r"^[+-]?[0-9]+\z"), near.cast("int"))
+
+    return distinct_seq(reqs).withColumns({
+        "status": F.when(F.col("route") != "/notifications", blank_to_null(query_param("path", "status"))),
+        "page": F.coalesce(whole("page"), F.lit(1)),
+        "limit_used": F.coalesce(whole("limit"), F.lit(20)),
+    })
+
+
+def bad_paging() -> Column:
+    """Whether a list request asks for a page or page size that is not allowed."""
+    return (F.col("limit_used") < 1) | (F.col("limit_used") > 100) | (F.col("page") < 1)
+
+
+def page_totals(api: DataFrame, student: DataFrame, payment: DataFrame, notification: DataFrame,
+                booking: DataFrame) -> DataFrame:
+    """Logged admin list requests answered with the filtered total and page count, or VALIDATION_ERROR.
 
-    reqs = reqs.select(
-        "seq", "route", blank_to_null(query_param("path", "status")).alias("status"),
-        F.coalesce(whole("page"), F.lit(1)).alias("page"), F.coalesce(whole("limit"), F.lit(20)).alias("limit_used"),
-    ).withColumn("status", F.when(F.col("route") != "/notifications", F.col("status")))
+    Totals come from one small count-per-status table per list (a handful of
+    rows), so the requests never join the base tables themselves.
+    """
+    reqs = list_requests(api).select("seq", "route", "status", "page", "limit_used")
     counts = (
         student.groupBy(F.col("account_status").alias("status")).count().withColumn("route", F.lit("/members"))
         .unionByName(payment.groupBy(F.col("payment_status").alias("status")).count().withColumn("route", F.lit("/payments")))
@@ -443,7 +468,7 @@ def page_totals(api: DataFrame, student: DataFrame, payment: DataFrame, notifica
     paid_alias = counts.where((F.col("route") == "/payments") & F.col("status").isin("success", "successful")).agg(
         F.sum("count").alias("count")).select(F.lit("/payments").alias("route"), F.lit("success").alias("status"), "count")
     exact = counts.where(~((F.col("route") == "/payments") & (F.col("status") == "success"))).unionByName(paid_alias)
-    bad = (F.col("limit_used") < 1) | (F.col("limit_used") > 100) | (F.col("page") < 1)
+    bad = bad_paging()
     total = F.when(F.col("status").isNull(), F.coalesce("__all", F.lit(0))).otherwise(F.coalesce("count", F.lit(0)))
     return (
         reqs.join(exact, ["route", "status"], "left")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from clubspark.operators import card_search, list_pages, report_ranges
 from clubspark.operators import lookups as Q
 from clubspark.sources.tables import Tables
 
@@ -51,6 +52,11 @@ def verify_cards(spark: SparkSession, tables_dir: str) -> DataFrame:
     return Q.verify_cards(t.api_request, t.membership_card, t.membership, t.student)
 
 
+def verify_cards_by_substring(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return card_search.verify_cards_by_substring(t.api_request, t.membership_card, t.membership, t.student)
+
+
 def with_active_membership(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     return Q.with_active_membership(t.api_request, t.membership)
@@ -89,6 +95,16 @@ def page_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return Q.page_totals(t.api_request, t.student, t.payment, t.notification, t.booking)
 
 
+def answer_list_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return list_pages.answer_list_requests(t.api_request, t.student, t.payment, t.notification, t.booking, t.equipment)
+
+
+def answer_report_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return report_ranges.answer_report_requests(t.api_request, t.booking, t.equipment, t.payment, t.membership, t.student)
+
+
 def request_traffic_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
     return Q.request_traffic_hourly(Tables(spark, tables_dir).api_request)
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from clubspark.operators import card_search, list_pages, report_ranges
 from clubspark.operators import lookups as Q
 from clubspark.operators import quality as QC
 from clubspark.operators import reports as R
@@ -64,6 +65,9 @@ LOOKUP_CASES = [
     (lookups.visible_rows, Q.VISIBLE_ROWS_SQL),
     (lookups.with_active_membership, Q.WITH_ACTIVE_MEMBERSHIP_SQL),
     (lookups.verify_cards, Q.VERIFY_CARDS_SQL),
+    (lookups.answer_list_requests, list_pages.ANSWER_LIST_REQUESTS_SQL),
+    (lookups.answer_report_requests, report_ranges.ANSWER_REPORT_REQUESTS_SQL),
+    (lookups.verify_cards_by_substring, card_search.VERIFY_CARDS_BY_SUBSTRING_SQL),
     (lookups.duplicate_registrations, Q.DUPLICATE_REGISTRATIONS_SQL),
     (lookups.login_eligibility, Q.LOGIN_ELIGIBILITY_SQL),
     (lookups.valid_tokens, Q.VALID_TOKENS_SQL),
