@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clubspark.operators import card_search, list_pages, report_ranges
+from clubspark.operators import card_search, command_rules, list_pages, report_ranges
 from clubspark.operators import lookups as Q
 from clubspark.sources.tables import Tables
 
@@ -90,6 +90,10 @@ def validate_commands(spark: SparkSession, tables_dir: str) -> DataFrame:
     return Q.validate_commands(Tables(spark, tables_dir).api_request)
 
 
+def validate_other_commands(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return command_rules.validate_other_commands(Tables(spark, tables_dir).api_request)
+
+
 def page_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     return Q.page_totals(t.api_request, t.student, t.payment, t.notification, t.booking)
