@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -106,6 +108,11 @@ def utc_date(c) -> Column:
     return F.to_date(col(c))
 
 
+def instant(value: dt.datetime) -> Column:
+    """A moment as a literal; without a zone it is in UTC, whatever the zone of the machine."""
+    return F.lit(value if value.tzinfo else value.replace(tzinfo=dt.timezone.utc))
+
+
 def midnight(d) -> Column:
     """A date as the instant of its midnight (session zone, UTC)."""
     return F.to_timestamp(col(d))

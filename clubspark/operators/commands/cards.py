@@ -2,20 +2,25 @@
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clubspark.functions.columns import date_text
-from clubspark.operators.commands.common import CommandResult, commands, first_error, first_per_key, number_accepted
+from clubspark.operators.commands.common import (
+    CommandResult, commands, first_error, first_per_key, number_accepted, token_text,
+)
 from clubspark.sources.requests import int_field, text_field
 
 
-def issue_cards(api: DataFrame, membership: DataFrame, card: DataFrame) -> CommandResult:
+def issue_cards(api: DataFrame, membership: DataFrame, card: DataFrame, secret: str | None = None) -> CommandResult:
     """Issue one card per active membership of the requesting member, with its QR payload.
 
-    The 8 hex digits come from a hash of the command's seq, so reruns agree;
+    The 8 hex digits cannot be computed without ``secret``; reruns with the same one agree.
     ``check_unique`` reports any card-number clash.
     """
+    secret = secret or secrets.token_hex(32)
     cmds = commands(api, "POST", exact="/cards").select(
         "seq", "ts", text_field("v", "memberId").alias("member_id"), text_field("v", "firstName").alias("fn"),
         text_field("v", "lastName").alias("ln"), int_field("v", "membershipId").alias("membership_id"))
@@ -33,7 +38,7 @@ def issue_cards(api: DataFrame, membership: DataFrame, card: DataFrame) -> Comma
     out = ok.unionByName(out.where(F.col("pre").isNotNull()).withColumn("__first", F.lit(False))).withColumn(
         "error_code", F.coalesce("pre", F.when(~F.col("__first"), F.lit("CARD_EXISTS")))
     ).withColumn("accepted", F.col("error_code").isNull())
-    suffix = F.upper(F.substring(F.sha2(F.concat_ws("|", F.col("seq").cast("string"), F.lit("card")), 256), 1, 8))
+    suffix = F.upper(F.substring(token_text(secret, F.col("seq"), F.lit("card")), 1, 8))
     number = F.concat(F.lit("CARD-"), F.col("member_id"), F.lit("-"), suffix)
     out = number_accepted(out, card, "card_id").withColumn("card_number", F.when(F.col("accepted"), number))
     outcomes = out.select("seq", "accepted", "error_code", "card_id", "card_number")

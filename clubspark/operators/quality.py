@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clubspark.functions.claims import settle_claims
-from clubspark.functions.columns import blanks_to_null, valid_hhmm
+from clubspark.functions.columns import blanks_to_null, instant, valid_hhmm
 from clubspark.sources.schemas import CLUB_TABLES, PRIMARY_KEYS
 
 # Required (NOT NULL) columns of the club schema.
@@ -203,7 +203,7 @@ def apply_defaults(tables: Mapping[str, DataFrame], load_time: dt.datetime) -> t
             return F.col(c).isNull() | (F.col(c) == "") if types[c] == "string" else F.col(c).isNull()
 
         def default(c, v):
-            return F.lit(load_time).cast("timestamp") if v is None else F.lit(v).cast(types[c])
+            return instant(load_time) if v is None else F.lit(v).cast(types[c])
 
         filled[name] = df.withColumns({c: F.when(missing(c), default(c, v)).otherwise(F.col(c)) for c, v in cols})
         agg = df.agg(*[F.count_if(missing(c)).alias(c) for c, _ in cols])
@@ -262,10 +262,11 @@ def load_if_absent(existing: Mapping[str, DataFrame], batch: DataFrame) -> tuple
     a row rule or names a missing parent (existing or inserted) is rejected with
     its rules; the rest are inserted in line order, skipping those that repeat a
     key of an inserted row.  Returns the new tables and one report row per batch
-    row: line, table_name, row_key, outcome and rules.
+    row: line, table_name, row_key, outcome and rules.  Rows for any other table are
+    rejected by the rule 'table_name'.
     """
     new_tables = dict(existing)
-    reports = []
+    reports, loaded = [], []
     for name in [t for t in CLUB_TABLES if t in existing]:
         pk, columns = PRIMARY_KEYS[name], existing[name].columns
         if not set(columns) <= set(batch.columns):
@@ -290,4 +291,8 @@ def load_if_absent(existing: Mapping[str, DataFrame], batch: DataFrame) -> tuple
         new_tables[name] = existing[name].unionByName(rows.where(F.col("__outcome") == "inserted").select(*columns))
         reports.append(rows.select("line", F.lit(name).alias("table_name"), F.col(pk).cast("string").alias("row_key"),
                                    F.col("__outcome").alias("outcome"), F.col("__rules").alias("rules")))
+        loaded.append(name)
+    other = batch.where(~F.coalesce(F.col("table_name").isin(loaded), F.lit(False)))
+    reports.append(other.select("line", "table_name", F.lit(None).cast("string").alias("row_key"), F.lit("rejected").alias("outcome"),
+                                F.array(F.lit("table_name")).alias("rules")))
     return new_tables, _union(reports)

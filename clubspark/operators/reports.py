@@ -15,16 +15,12 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clubspark.functions.columns import date_text, is_paid, midnight, month_text, ts_text
+from clubspark.functions.columns import date_text, instant, is_paid, midnight, month_text, ts_text
 
 MONEY = "decimal(10,2)"
 SUM_MONEY = "decimal(20,2)"
 
 
-def _ts(value) -> Column:
-    return F.lit(value).cast("timestamp") if not isinstance(value, Column) else value
-
-
 def month_window_start(as_of: dt.datetime) -> dt.datetime:
     """First day of the month eleven months before ``as_of`` (UTC), as an instant."""
     y, m = as_of.year, as_of.month - 11
@@ -50,7 +46,7 @@ def membership_report(student: DataFrame, as_of: dt.datetime) -> DataFrame:
         *[_count_when(F.col("account_status") == s).alias(s) for s in ("active", "blocked", "pending", "verified")],
     )
     monthly = (
-        student.where(F.col("created_at") >= _ts(month_window_start(as_of)))
+        student.where(F.col("created_at") >= instant(month_window_start(as_of)))
         .groupBy(month_text("created_at").alias("month"))
         .agg(F.count(F.lit(1)).alias("registrations"))
         .agg(F.sort_array(F.collect_list(F.struct("month", "registrations"))).alias("monthly"))
@@ -94,7 +90,7 @@ def bookings_report(booking: DataFrame, equipment: DataFrame, date_from: dt.date
 def _payments_in_range(payment: DataFrame, date_from: dt.date, date_to: dt.date) -> DataFrame:
     start = dt.datetime.combine(date_from, dt.time(0, 0, 0))
     end = dt.datetime.combine(date_to, dt.time(23, 59, 59))
-    return payment.where(F.col("payment_date").between(_ts(start), _ts(end)))
+    return payment.where(F.col("payment_date").between(instant(start), instant(end)))
 
 
 def payments_report(payment: DataFrame, as_of: dt.datetime, date_from: dt.date, date_to: dt.date) -> DataFrame:
@@ -106,7 +102,7 @@ def payments_report(payment: DataFrame, as_of: dt.datetime, date_from: dt.date,
         *[F.count_if(F.col("payment_status") == s).alias(s) for s in ("failed", "pending", "refunded")],
     )
     monthly = (
-        payment.where(F.col("payment_date") >= _ts(month_window_start(as_of)))
+        payment.where(F.col("payment_date") >= instant(month_window_start(as_of)))
         .groupBy(month_text("payment_date").alias("month"))
         .agg(
             F.coalesce(_money_when(is_paid("payment_status")), F.lit(0).cast(SUM_MONEY)).alias("revenue"),
@@ -127,7 +123,7 @@ def financial_summary_report(payment: DataFrame, as_of: dt.datetime) -> DataFram
         F.coalesce(_money_when(F.col("payment_status") == "refunded"), F.lit(0).cast(SUM_MONEY)).alias("total_refunded"),
     )
     monthly = (
-        payment.where(F.col("payment_date") >= _ts(month_window_start(as_of)))
+        payment.where(F.col("payment_date") >= instant(month_window_start(as_of)))
         .groupBy(month_text("payment_date").alias("month"))
         .agg(F.coalesce(_money_when(is_paid("payment_status")), F.lit(0).cast(SUM_MONEY)).alias("revenue"))
         .agg(F.sort_array(F.collect_list(F.struct("month", "revenue"))).alias("monthly"))
@@ -175,7 +171,7 @@ def expiring_memberships_report(membership: DataFrame, student: DataFrame, as_of
     ending = membership.where(
         (F.col("status") == "active") & F.col("end_date").between(F.lit(first), F.lit(last))
     ).select("student_id", "membership_number", "status", "end_date")
-    seconds_left = F.unix_seconds(midnight("end_date")) - F.unix_seconds(_ts(as_of))
+    seconds_left = F.unix_seconds(midnight("end_date")) - F.unix_seconds(instant(as_of))
     return (
         ending.join(student.select("student_id", "first_name", "last_name", "email"), "student_id")
         .select(

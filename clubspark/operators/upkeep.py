@@ -8,11 +8,10 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clubspark.functions.columns import html_escape, trim_ws
+from clubspark.functions.columns import html_escape, instant, trim_ws, valid_hhmm
 
 #: Last minute of the day that can be booked.
 LAST_MINUTE = 23 * 60 + 59
-_CLOCK = r"^([01][0-9]|2[0-3]):[0-5][0-9]$"
 
 
 def _minute(time: str) -> Column:
@@ -30,10 +29,8 @@ def free_slots(equipment: DataFrame, booking: DataFrame) -> DataFrame:
     Equal slots are merged before the day is put in order, so a busy item-day holds
     at most one row for each pair of minutes.
     """
-    live = booking.where(
-        "(booking_status IS NULL OR booking_status <> 'cancelled') AND start_time < end_time "
-        f"AND start_time RLIKE '{_CLOCK}' AND end_time RLIKE '{_CLOCK}'"
-    )
+    live = booking.where("(booking_status IS NULL OR booking_status <> 'cancelled') AND start_time < end_time").where(
+        valid_hhmm("start_time") & valid_hhmm("end_time"))
     taken = live.groupBy("equipment_id", "booking_date", _minute("start_time").alias("from")).agg(F.max(_minute("end_time")).alias("to"))
     items = equipment.where("availability_status = 'available'").select("equipment_id").distinct()
     day = Window.partitionBy("equipment_id", "booking_date").orderBy("from")
@@ -68,7 +65,7 @@ def daily_upkeep(tables: Mapping[str, DataFrame], as_of: dt.datetime) -> tuple[d
     changes = {
         "membership": ("status", "active", "expired", F.col("end_date") < today),
         "booking": ("booking_status", "confirmed", "completed", F.col("booking_date") < today),
-        "notification": ("delivery_status", "scheduled", "pending", F.col("send_date") <= F.lit(as_of)),
+        "notification": ("delivery_status", "scheduled", "pending", F.col("send_date") <= instant(as_of)),
     }
     changed, report = {}, None
     for name, (column, old, new, due) in changes.items():
@@ -79,7 +76,7 @@ def daily_upkeep(tables: Mapping[str, DataFrame], as_of: dt.datetime) -> tuple[d
             F.lit(old).alias("old_status"), F.lit(new).alias("new_status"))
         report = rows if report is None else report.unionByName(rows)
     outbox = tables["notification"].where(
-        (F.col("delivery_status") == "scheduled") & (F.col("send_date") <= F.lit(as_of)) & F.col("recipient_email").isNotNull()
+        (F.col("delivery_status") == "scheduled") & (F.col("send_date") <= instant(as_of)) & F.col("recipient_email").isNotNull()
     ).select(F.col("recipient_email").alias("to"), "notification_id", "notification_type", "message")
     return changed, report, outbox
 

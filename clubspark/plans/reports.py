@@ -2,12 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
 
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from clubspark.functions.ids import dense_numbers
 from clubspark.operators import reports as R
+from clubspark.operators.report_documents import (
+    ReportDocument, document_lines, document_values, list_entries, upper_struct,
+)
 from clubspark.plans.params import (
-    AUDIT_LIMIT, AUDIT_PAGE, EXPIRY_DAYS, REPORT_AS_OF, REPORT_FROM, REPORT_TO,
+    AUDIT_LIMIT, AUDIT_PAGE, EXPIRY_DAYS, MEMBERSHIP_FEE, REPORT_AS_OF, REPORT_FROM, REPORT_TO,
 )
+from clubspark.session import scratch_dir
 from clubspark.sources.tables import Tables
 
 
@@ -38,58 +46,47 @@ def expiring_memberships_report(spark: SparkSession, tables_dir: str) -> DataFra
     return R.expiring_memberships_report(t.membership, t.student, REPORT_AS_OF, EXPIRY_DAYS)
 
 
-def export_reports(spark: SparkSession, tables_dir: str, out_dir: str, generated_at=None) -> None:
-    """Write the six reports as JSON documents under ``out_dir/<report>/``.
-
-    Five reports are one bounded row each (their series hold one element per
-    month or per top item, or one page).  The expiring-memberships list grows
-    with the data, so its envelope is one document and its members are
-    written beside it as JSON lines in report order, never gathered in one row.
+def report_documents(tables: Tables) -> list[ReportDocument]:
+    """The six reports at their default parameters, as documents with the field names of the API."""
+    t = tables
+    made = F.lit(f"{REPORT_AS_OF:%Y-%m-%dT%H:%M:%S}.000Z").alias("generatedAt")
+    dates = F.struct(F.lit(REPORT_FROM.isoformat()).alias("from"), F.lit(REPORT_TO.isoformat()).alias("to")).alias("dateRange")
+    currency, fee = F.lit("BWP").alias("currency"), F.lit(MEMBERSHIP_FEE).cast(R.MONEY).alias("membershipFee")
+
+    def summarised(name: str, report: DataFrame, column: str, list_name: str, *fields: Column) -> ReportDocument:
+        summary = upper_struct([c for c in report.columns if c != column]).alias("summary")
+        return ReportDocument(name, report.select(F.lit(name).alias("report"), made, *fields, summary), list_name, list_entries(report, column))
+
+    audit = R.audit_report(t.notification, t.student, AUDIT_PAGE, AUDIT_LIMIT)
+    total = t.notification.agg(F.count("*").alias("total"))
+    audited = F.row_number().over(Window.orderBy(F.desc("notification_id"))) - 1  # one page of rows
+    expiring = R.expiring_memberships_report(t.membership, t.student, REPORT_AS_OF, EXPIRY_DAYS)
+    members = dense_numbers(expiring, [F.col("end_date"), F.col("membership_number")], "number")
+    return [
+        summarised("members_summary", R.membership_report(t.student, REPORT_AS_OF), "monthly", "monthlyRegistrations"),
+        summarised("bookings_statistics", R.bookings_report(t.booking, t.equipment, REPORT_FROM, REPORT_TO),
+                   "top_equipment", "topEquipment", dates),
+        summarised("payments_revenue", R.payments_report(t.payment, REPORT_AS_OF, REPORT_FROM, REPORT_TO),
+                   "monthly", "monthlyRevenue", currency, dates),
+        summarised("financial_summary", R.financial_summary_report(t.payment, REPORT_AS_OF), "monthly", "monthlyRevenue", currency, fee),
+        ReportDocument(
+            "audit_log", total.select(F.lit("audit_log").alias("report"), made, "total", F.lit(AUDIT_PAGE).alias("page"), F.lit(AUDIT_LIMIT).alias("limit")),
+            "entries", audit.select(audited.alias("place"), upper_struct([c for c in audit.columns if c not in ("total", "pages")]).alias("entry"))),
+        ReportDocument(
+            "expiring_memberships", members.agg(F.count("*").alias("total")).select(
+                F.lit("expiring_memberships").alias("report"), made, F.lit(EXPIRY_DAYS).alias("windowDays"), "total"),
+            "members", members.select((F.col("number") - 1).alias("place"), upper_struct(expiring.columns).alias("entry"))),
+    ]
+
+
+def export_reports(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Writes each report as a JSON document to ``out_dir/<report>`` and lists every value of the documents.
+
+    The text files of a report's folder, in the order of their names, are one document.  A rerun
+    replaces the documents of its folder; without ``out_dir`` they go to a new one in the checkpoint folder.
     """
-    import datetime as dt
-
-    from pyspark.sql import functions as F
-
-    from clubspark.sources.writers import export_document, report_document
-
-    t = Tables(spark, tables_dir)
-    when = generated_at or dt.datetime.now(dt.timezone.utc)
-    date_range = {"from": REPORT_FROM.isoformat(), "to": REPORT_TO.isoformat()}
-
-    def range_col():
-        return F.struct(*[F.lit(v).alias(k) for k, v in date_range.items()]).alias("dateRange")
-
-    m = R.membership_report(t.student, REPORT_AS_OF)
-    export_document(report_document(m.select(
-        F.struct("total_students", "active", "blocked", "pending", "verified").alias("summary"),
-        F.col("monthly").alias("monthlyRegistrations")), "members_summary", when), f"{out_dir}/members_summary")
-    b = R.bookings_report(t.booking, t.equipment, REPORT_FROM, REPORT_TO)
-    export_document(report_document(b.select(
-        range_col(), F.struct("total_bookings", "confirmed", "cancelled", "completed").alias("summary"),
-        F.col("top_equipment").alias("topEquipment")), "bookings_statistics", when), f"{out_dir}/bookings_statistics")
-    p = R.payments_report(t.payment, REPORT_AS_OF, REPORT_FROM, REPORT_TO)
-    export_document(report_document(p.select(
-        range_col(),
-        F.struct("total_transactions", "total_revenue", "successful", "failed", "pending", "refunded").alias("summary"),
-        F.col("monthly").alias("monthlyRevenue")), "payments_revenue", when, currency="BWP"),
-        f"{out_dir}/payments_revenue")
-    f = R.financial_summary_report(t.payment, REPORT_AS_OF)
-    export_document(report_document(f.select(
-        F.struct("total_revenue", "paid_members", "pending_payments", "failed_payments", "total_refunded")
-        .alias("summary"), F.col("monthly").alias("monthlyRevenue")), "financial_summary", when, currency="BWP",
-        membershipFee="100.00"), f"{out_dir}/financial_summary")
-    a = R.audit_report(t.notification, t.student, AUDIT_PAGE, AUDIT_LIMIT)
-    entries = a.agg(
-        F.max("total").alias("total"),
-        F.transform(F.sort_array(F.collect_list(F.struct((-F.col("notification_id")).alias("k"), F.struct(
-            *[c for c in a.columns if c not in ("total", "pages")]).alias("v")))), lambda x: x["v"]).alias("entries"),
-    )
-    export_document(report_document(entries.select("total", F.lit(AUDIT_PAGE).alias("page"),
-                                                   F.lit(AUDIT_LIMIT).alias("limit"), "entries"), "audit_log", when),
-                    f"{out_dir}/audit_log")
-    e = R.expiring_memberships_report(t.membership, t.student, REPORT_AS_OF, EXPIRY_DAYS).persist()
-    e.write.mode("overwrite").json(f"{out_dir}/expiring_memberships/members")
-    envelope = e.agg(F.count(F.lit(1)).alias("total")).select(
-        F.lit(EXPIRY_DAYS).alias("windowDays"), "total", F.lit("members").alias("membersPath"))
-    export_document(report_document(envelope, "expiring_memberships", when), f"{out_dir}/expiring_memberships/document")
-    e.unpersist()
+    out_dir = out_dir or scratch_dir(spark, "reports")
+    documents = report_documents(Tables(spark, tables_dir))
+    for document in documents:
+        document_lines(document).write.mode("overwrite").text(f"{out_dir}/{document.name}")
+    return reduce(DataFrame.union, map(document_values, documents))

@@ -1,8 +1,7 @@
-"""Sinks: curated table folders and JSON report documents."""
+"""Sinks: curated table folders."""
 
 from __future__ import annotations
 
-import datetime as dt
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
@@ -33,23 +32,3 @@ def read_written(spark, path: str) -> DataFrame:
 def write_tables(tables: Mapping[str, DataFrame], out_dir: str, mode: str = "overwrite") -> None:
     for name, df in tables.items():
         write_table(df, f"{out_dir.rstrip('/')}/{name}", name, mode)
-
-
-def report_document(report: DataFrame, name: str, generated_at: dt.datetime, **extra) -> DataFrame:
-    """One-row DataFrame holding the report as one JSON document (``document`` column).
-
-    ``report`` must have one row; its columns become the document's parts,
-    together with ``report``, ``generatedAt`` and any constant ``extra`` parts.
-    """
-    consts = [F.lit(v).alias(k) for k, v in extra.items()]
-    return report.select(
-        F.to_json(F.struct(
-            F.lit(name).alias("report"), F.lit(generated_at.strftime("%Y-%m-%dT%H:%M:%SZ")).alias("generatedAt"),
-            *consts, *[F.col(c) for c in report.columns],
-        )).alias("document")
-    )
-
-
-def export_document(doc: DataFrame, path: str) -> None:
-    """Write a one-row document DataFrame as a single JSON text file (the row is bounded)."""
-    doc.coalesce(1).write.mode("overwrite").text(path)
