@@ -11,10 +11,10 @@ window.  Equal windows have equal anchors, wherever they stand, so
    of them and streams its segments through it to locate every occurrence;
 4. the located word ranges go back to their documents.
 
-An anchor shared by very many documents is not sent to one shard: its segments,
-then the windows of those that differ, are compared with aggregations and joins,
-which split hot keys.  A copy of a whole text is known by its digest and needs no
-search.
+An anchor shared by very many documents is not sent to one shard.  Its recurring
+windows are confirmed by aggregation, compiled into automata of bounded size and
+sent to the documents instead.  A copy of a whole text is known by its digest and
+needs no search.
 """
 
 from __future__ import annotations
@@ -22,7 +22,9 @@ from __future__ import annotations
 import hashlib
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import reduce
+from uuid import uuid4
 
 import ahocorasick
 import numpy as np
@@ -39,8 +41,10 @@ from clubspark.session import python_workers_can_import
 WINDOW = 13
 #: Words of an anchor n-gram, fewer than a window has.  Longer ones recur less by chance, shorter ones give longer runs.
 ANCHOR_WORDS = 6
-#: Anchors in more documents than this are compared window by window.
+#: The windows of anchors in more documents than this are sent to the documents.
 HOT_DOCUMENTS = 300
+#: Windows in one automaton that is sent; the documents are streamed once for each.
+SENT_PHRASES = 100_000
 #: Segments that one automaton is compiled for, at least; a shard uses one automaton after another.
 AUTOMATON_SEGMENTS = 20_000
 #: Size (a power of two) of the bit filter that spares most anchors of one document a second shuffle.
@@ -79,8 +83,7 @@ def _anchors(window: int, sent: Broadcast | None = None):
             for doc, text in zip(batch.column("doc_id").to_pylist(), byte_texts(batch.column("text"))):
                 own = np.unique(window_anchors(anchor_hashes((text or b"").split()), window))
                 if sent is not None:
-                    slots = _slots(own)
-                    own = own[sent.value[slots >> 3] >> (slots & 7) & 1 == 1]
+                    own = own[_passing(sent)(own)]
                 found.append(own)
                 ids.append(np.full(len(own), doc, np.int64))
             yield pa.RecordBatch.from_arrays(
@@ -120,31 +123,38 @@ def anchor_filter(shared: DataFrame) -> np.ndarray:
     return whole
 
 
-def _segments(window: int, column: str):
-    """Runs of windows around one of the anchors that a column lists.
+def _runs(doc: int, text: bytes | None, window: int, chosen: Callable[[np.ndarray], np.ndarray]) -> list[tuple]:
+    """The segments of a document around the anchors that `chosen` marks: anchor, doc_id, start and words.
 
     The hash in the row stands for the anchor's own words; a mark takes their place.
     """
+    words, rows = (text or b"").split(), []
+    grams = anchor_hashes(words)
+    anchors = window_anchors(grams, window)
+    edges = np.append(np.flatnonzero(np.diff(anchors, prepend=~anchors[:1]) != 0), len(anchors))
+    for k in np.flatnonzero(chosen(anchors[edges[:-1]])).tolist():
+        start, end = int(edges[k]), int(edges[k + 1])
+        while start < end:
+            place = start + int(np.argmax(grams[start:start + window] == anchors[start]))
+            last = min(end, place + 1)
+            around = [*words[start:place], _MARK, *words[place + ANCHOR_WORDS:last + window - 1]]
+            rows.append((int(anchors[start]), doc, start, b" ".join(around)))
+            start = last
+    return rows
+
+
+def _segments(window: int):
+    """Runs of windows around one of the anchors that the column `anchors` lists."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
             for doc, text, wanted in zip(
-                batch.column("doc_id").to_pylist(), byte_texts(batch.column("text")), batch.column(column).to_pylist()
+                batch.column("doc_id").to_pylist(), byte_texts(batch.column("text")), batch.column("anchors").to_pylist()
             ):
                 if wanted:
-                    words = (text or b"").split()
-                    grams = anchor_hashes(words)
-                    anchors = window_anchors(grams, window)
-                    edges = np.append(np.flatnonzero(np.diff(anchors, prepend=~anchors[:1]) != 0), len(anchors))
-                    for k in np.flatnonzero(np.isin(anchors[edges[:-1]], np.array(wanted, np.int64))).tolist():
-                        start, end = int(edges[k]), int(edges[k + 1])
-                        while start < end:
-                            place = start + int(np.argmax(grams[start:start + window] == anchors[start]))
-                            last = min(end, place + 1)
-                            around = [*words[start:place], _MARK, *words[place + ANCHOR_WORDS:last + window - 1]]
-                            rows.append((int(anchors[start]), doc, start, b" ".join(around)))
-                            start = last
+                    own = np.array(wanted, np.int64)
+                    rows += _runs(doc, text, window, lambda anchors, own=own: np.isin(anchors, own))
                 if len(rows) >= 20_000:
                     yield _segment_batch(rows)
                     rows = []
@@ -154,6 +164,16 @@ def _segments(window: int, column: str):
     return run
 
 
+def _passing(sent: Broadcast) -> Callable[[np.ndarray], np.ndarray]:
+    """Marks the anchors that pass a broadcast bit filter."""
+
+    def chosen(anchors: np.ndarray) -> np.ndarray:
+        slots = _slots(anchors)
+        return sent.value[slots >> 3] >> (slots & 7) & 1 == 1
+
+    return chosen
+
+
 def _segment_batch(rows: list[tuple]) -> pa.RecordBatch:
     columns = zip(*rows)
     kinds = (pa.int64(), pa.int64(), pa.int32(), pa.binary())
@@ -243,31 +263,89 @@ def whole_copies(texts: DataFrame) -> DataFrame:
     return digests.join(firsts, "digest", "left").groupBy("doc_id").agg(F.min(is_copy).alias("copy")).where("copy").select("doc_id")
 
 
-def _hot_repeats(segments: DataFrame, window: int) -> DataFrame:
-    """doc_id, start and end of the repeats around anchors that very many documents share.
+class SentPhrases:
+    """An automaton over the windows (anchor, phrase, owner) of frequent anchors."""
+
+    def __init__(self, phrases: list[tuple[int, bytes, int]], window: int):
+        self.window, self.numbers = window, {}
+        self.automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS, ahocorasick.KEY_SEQUENCE)
+        for anchor, phrase, owner in phrases:
+            self.automaton.add_word(tuple(self.numbers.setdefault(w, len(self.numbers) + 1) for w in self._tokens(anchor, phrase)), owner)
+        if phrases:
+            self.automaton.make_automaton()
+
+    @staticmethod
+    def _tokens(anchor: int, words: bytes) -> list[bytes | int]:
+        return [anchor if w == _MARK else w for w in words.split(b" ")]
+
+    def find(self, anchor: int, doc: int, start: int, words: bytes) -> list[tuple[int, int, int]]:
+        """The ranges of a segment's windows that also start in an earlier document."""
+        if anchor not in self.numbers:
+            return []
+        coded = tuple(self.numbers.get(w, 0) for w in self._tokens(anchor, words))
+        ends = [start + last + ANCHOR_WORDS for last, owner in self.automaton.iter(coded) if owner < doc]
+        return [(doc, a, b) for a, b in merge_spans([(end - self.window, end) for end in ends])]
+
+
+#: The automaton that this Python worker used last, by the id of its block.
+_SENT: dict[str, SentPhrases] = {}
+
+
+def _located(sent: Broadcast, key: str, frequent: Broadcast, window: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if key not in _SENT:
+            _SENT.clear()
+            _SENT[key] = SentPhrases(sent.value, window)
+        find, chosen = _SENT[key].find, _passing(frequent)
+        for batch in batches:
+            spans = []
+            for doc, text in zip(batch.column("doc_id").to_pylist(), byte_texts(batch.column("text"))):
+                for segment in _runs(doc, text, window, chosen):
+                    spans += find(*segment)
+            yield _span_batch(spans)
+
+    return run
+
+
+def _frequent_repeats(texts: DataFrame, anchors: DataFrame, window: int) -> list[DataFrame]:
+    """doc_id, start and end of the repeats around `anchors`, which very many documents share.
 
-    Equal segments of later documents repeat the first one's whole.  The windows of
-    the first documents are then compared one by one.
+    Equal segments are merged before their windows are taken apart, so the rows of
+    a common passage meet in partial sums.  No document is shuffled.
     """
-    firsts = segments.groupBy("anchor", "words").agg(F.min("doc_id").alias("first"))
-    known = segments.join(firsts, ["anchor", "words"])
-    words, size = F.split(F.col("words").cast("string"), " "), window - ANCHOR_WORDS + 1
-    whole = known.where("first < doc_id").select(
-        "doc_id", "start", (F.col("start") + F.size(words) + ANCHOR_WORDS - 1).alias("end")
-    )
-    windows = (
-        known.where("first = doc_id").select("anchor", "doc_id", "start", words.alias("tokens"))
-        .withColumn("at", F.explode(F.sequence(F.lit(0), F.size("tokens") - size)))
-        .select(
-            "anchor", "doc_id", (F.col("start") + F.col("at")).alias("start"),
-            F.array_join(F.slice("tokens", F.col("at") + 1, size), " ").alias("phrase"),
-        )
+    spark, size = texts.sparkSession, window - ANCHOR_WORDS + 1
+    frequent = spark.sparkContext.broadcast(anchor_filter(anchors))
+    words = F.split(F.col("words").cast("string"), " ")
+    phrases = stored(
+        texts.mapInArrow(_frequent_segments(frequent, window), _SEGMENT)
+        .groupBy("anchor", "words").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+        .withColumn("tokens", words)
+        .withColumn("at", F.explode(F.sequence(F.lit(1), F.size("tokens") - size + 1)))
+        .groupBy("anchor", F.array_join(F.slice("tokens", F.col("at"), size), " ").cast("binary").alias("phrase"))
+        .agg(F.min("first").alias("owner"), F.max("last").alias("last"))
+        .where("owner < last").select("anchor", "phrase", "owner"),
+        "phrases",
     )
-    owners = windows.groupBy("anchor", "phrase").agg(F.min("doc_id").alias("owner"))
-    single = windows.join(owners, ["anchor", "phrase"]).where("owner < doc_id").select(
-        "doc_id", "start", (F.col("start") + window).alias("end")
-    )
-    return whole.union(single)
+    blocks = -(-phrases.count() // SENT_PHRASES)
+    found = []
+    for block in range(blocks):
+        rows = phrases.where(F.pmod(F.xxhash64("anchor", "phrase"), F.lit(blocks)) == block).toArrow()
+        sent = spark.sparkContext.broadcast(list(zip(*(c.to_pylist() for c in rows.columns))))
+        found.append(texts.mapInArrow(_located(sent, uuid4().hex, frequent, window), "doc_id bigint, start int, end int"))
+    return found
+
+
+def _frequent_segments(frequent: Broadcast, window: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        chosen = _passing(frequent)
+        for batch in batches:
+            rows = []
+            for doc, text in zip(batch.column("doc_id").to_pylist(), byte_texts(batch.column("text"))):
+                rows += _runs(doc, text, window, chosen)
+            if rows:
+                yield _segment_batch(rows)
+
+    return run
 
 
 def repeated_spans(docs: DataFrame, window: int = WINDOW) -> DataFrame:
@@ -293,25 +371,22 @@ def repeated_spans(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     likely = texts.where("doc_id IS NOT NULL").mapInArrow(_anchors(window, sent), "anchor bigint, doc_id bigint")
     copies = stored(whole_copies(texts.where("doc_id IS NOT NULL")), "copies")
     recurring = (
-        likely.join(shared, "anchor")
+        likely.join(shared.where("NOT is_hot"), "anchor")
         .join(copies, "doc_id", "left_anti")
         .groupBy("doc_id")
-        .agg(
-            F.collect_list(F.when(~F.col("is_hot"), F.col("anchor"))).alias("cold"),
-            F.collect_list(F.when(F.col("is_hot"), F.col("anchor"))).alias("hot"),
-        )
+        .agg(F.collect_list("anchor").alias("anchors"))
     )
-    marked = texts.join(recurring, "doc_id", "left")
     located = (
-        marked.mapInArrow(_segments(window, "cold"), _SEGMENT)
+        texts.join(recurring, "doc_id", "left")
+        .mapInArrow(_segments(window), _SEGMENT)
         .repartition("anchor")
         .sortWithinPartitions("anchor")
         .mapInArrow(_shards(window), "doc_id bigint, start int, end int")
     )
-    hot = _hot_repeats(marked.mapInArrow(_segments(window, "hot"), _SEGMENT), window)
+    frequent = _frequent_repeats(texts.where("doc_id IS NOT NULL"), shared.where("is_hot"), window)
     copied = copies.select("doc_id", F.lit(0).alias("start"), F.lit(WHOLE).alias("end"))
     return (
-        located.union(hot).union(copied).groupBy("doc_id")
+        reduce(DataFrame.union, [located, *frequent, copied]).groupBy("doc_id")
         .agg(F.collect_list(F.struct("start", "end")).alias("spans"))
     )
 

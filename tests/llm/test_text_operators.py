@@ -110,6 +110,7 @@ def without_repeats(rows: list[tuple], size: int = 13) -> dict:
 def test_substring_dedup(spark, monkeypatch, hot, segments):
     rows = odd_rows(made_up_texts(80, 2)) + [(5000, "again and " * 40, "clash", 1)]
     monkeypatch.setattr(substring_dedup, "HOT_DOCUMENTS", hot)
+    monkeypatch.setattr(substring_dedup, "SENT_PHRASES", 10 * hot)
     monkeypatch.setattr(substring_dedup._shards, "__defaults__", (segments,))
     docs = spark.createDataFrame(rows, DOCS)
     got = by_id(substring_dedup.dedup_report(docs), "n_words", "n_removed", "kept_sha256")
