@@ -43,6 +43,8 @@ WINDOW = 13
 ANCHOR_WORDS = 6
 #: The windows of anchors in more documents than this are sent to the documents.
 HOT_DOCUMENTS = 300
+#: Different segments that a task holds before it sends them on.
+MERGED_SEGMENTS = 200_000
 #: Windows in one automaton that is sent; the documents are streamed once for each.
 SENT_PHRASES = 100_000
 #: Segments that one automaton is compiled for, at least; a shard uses one automaton after another.
@@ -291,18 +293,15 @@ class SentPhrases:
 _SENT: dict[str, SentPhrases] = {}
 
 
-def _located(sent: Broadcast, key: str, frequent: Broadcast, window: int):
+def _located(sent: Broadcast, key: str, window: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if key not in _SENT:
             _SENT.clear()
             _SENT[key] = SentPhrases(sent.value, window)
-        find, chosen = _SENT[key].find, _passing(frequent)
+        find = _SENT[key].find
         for batch in batches:
-            spans = []
-            for doc, text in zip(batch.column("doc_id").to_pylist(), byte_texts(batch.column("text"))):
-                for segment in _runs(doc, text, window, chosen):
-                    spans += find(*segment)
-            yield _span_batch(spans)
+            docs = zip(batch.column("doc_id").to_pylist(), batch.column("segments").to_pylist())
+            yield _span_batch([span for doc, own in docs for x in own for span in find(x["anchor"], doc, x["start"], x["words"])])
 
     return run
 
@@ -310,15 +309,19 @@ def _located(sent: Broadcast, key: str, frequent: Broadcast, window: int):
 def _frequent_repeats(texts: DataFrame, anchors: DataFrame, window: int) -> list[DataFrame]:
     """doc_id, start and end of the repeats around `anchors`, which very many documents share.
 
-    Equal segments are merged before their windows are taken apart, so the rows of
-    a common passage meet in partial sums.  No document is shuffled.
+    Each task merges the equal segments of its documents before they are shuffled, so a
+    common passage sends one row from each.  The documents are not shuffled.
     """
     spark, size = texts.sparkSession, window - ANCHOR_WORDS + 1
-    frequent = spark.sparkContext.broadcast(anchor_filter(anchors))
+    sent = spark.sparkContext.broadcast(anchor_filter(anchors))
+    around = stored(
+        texts.mapInArrow(_frequent_segments(sent, window), "doc_id bigint, segments array<struct<anchor:bigint,start:int,words:binary>>"),
+        "segments",
+    )
     words = F.split(F.col("words").cast("string"), " ")
     phrases = stored(
-        texts.mapInArrow(_frequent_segments(frequent, window), _SEGMENT)
-        .groupBy("anchor", "words").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+        around.mapInArrow(_merged_segments, "anchor bigint, words binary, first bigint, last bigint")
+        .groupBy("anchor", "words").agg(F.min("first").alias("first"), F.max("last").alias("last"))
         .withColumn("tokens", words)
         .withColumn("at", F.explode(F.sequence(F.lit(1), F.size("tokens") - size + 1)))
         .groupBy("anchor", F.array_join(F.slice("tokens", F.col("at"), size), " ").cast("binary").alias("phrase"))
@@ -331,23 +334,48 @@ def _frequent_repeats(texts: DataFrame, anchors: DataFrame, window: int) -> list
     for block in range(blocks):
         rows = phrases.where(F.pmod(F.xxhash64("anchor", "phrase"), F.lit(blocks)) == block).toArrow()
         sent = spark.sparkContext.broadcast(list(zip(*(c.to_pylist() for c in rows.columns))))
-        found.append(texts.mapInArrow(_located(sent, uuid4().hex, frequent, window), "doc_id bigint, start int, end int"))
+        found.append(around.mapInArrow(_located(sent, uuid4().hex, window), "doc_id bigint, start int, end int"))
     return found
 
 
 def _frequent_segments(frequent: Broadcast, window: int):
+    """The segments of each document that has any around a frequent anchor."""
+    kind = pa.list_(pa.struct([("anchor", pa.int64()), ("start", pa.int32()), ("words", pa.binary())]))
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         chosen = _passing(frequent)
         for batch in batches:
-            rows = []
+            ids, rows = [], []
             for doc, text in zip(batch.column("doc_id").to_pylist(), byte_texts(batch.column("text"))):
-                rows += _runs(doc, text, window, chosen)
-            if rows:
-                yield _segment_batch(rows)
+                own = _runs(doc, text, window, chosen)
+                if own:
+                    ids.append(doc)
+                    rows.append([{"anchor": anchor, "start": start, "words": words} for anchor, _, start, words in own])
+            yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(rows, kind)], names=["doc_id", "segments"])
 
     return run
 
 
+def _merged_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The different segments of a task's documents, with the first and the last document that has each."""
+    held: dict[tuple[int, bytes], tuple[int, int]] = {}
+
+    def merged() -> pa.RecordBatch:
+        columns = zip(*((*key, *docs) for key, docs in held.items())) if held else ([],) * 4
+        kinds = (pa.int64(), pa.binary(), pa.int64(), pa.int64())
+        return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names=["anchor", "words", "first", "last"])
+
+    for batch in batches:
+        for doc, own in zip(batch.column("doc_id").to_pylist(), batch.column("segments").to_pylist()):
+            for x in own:
+                first, last = held.get(key := (x["anchor"], x["words"]), (doc, doc))
+                held[key] = min(first, doc), max(last, doc)
+        if len(held) >= MERGED_SEGMENTS:
+            yield merged()
+            held.clear()
+    yield merged()
+
+
 def repeated_spans(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     """doc_id and `spans`, the word ranges to remove, for each document that has any.
 
