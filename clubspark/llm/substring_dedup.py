@@ -280,13 +280,13 @@ class SentPhrases:
     def _tokens(anchor: int, words: bytes) -> list[bytes | int]:
         return [anchor if w == _MARK else w for w in words.split(b" ")]
 
-    def find(self, anchor: int, doc: int, start: int, words: bytes) -> list[tuple[int, int, int]]:
+    def find(self, anchor: int, doc: int, start: int, words: bytes) -> list[tuple[int, int]]:
         """The ranges of a segment's windows that also start in an earlier document."""
         if anchor not in self.numbers:
             return []
         coded = tuple(self.numbers.get(w, 0) for w in self._tokens(anchor, words))
         ends = [start + last + ANCHOR_WORDS for last, owner in self.automaton.iter(coded) if owner < doc]
-        return [(doc, a, b) for a, b in merge_spans([(end - self.window, end) for end in ends])]
+        return [(end - self.window, end) for end in ends]
 
 
 #: The automaton that this Python worker used last, by the id of its block.
@@ -300,8 +300,11 @@ def _located(sent: Broadcast, key: str, window: int):
             _SENT[key] = SentPhrases(sent.value, window)
         find = _SENT[key].find
         for batch in batches:
-            docs = zip(batch.column("doc_id").to_pylist(), batch.column("segments").to_pylist())
-            yield _span_batch([span for doc, own in docs for x in own for span in find(x["anchor"], doc, x["start"], x["words"])])
+            spans = []
+            for doc, own in zip(batch.column("doc_id").to_pylist(), batch.column("segments").to_pylist()):
+                ranges = [span for x in own for span in find(x["anchor"], doc, x["start"], x["words"])]
+                spans += [(doc, start, end) for start, end in merge_spans(ranges)]
+            yield _span_batch(spans)
 
     return run
 
