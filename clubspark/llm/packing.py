@@ -44,10 +44,16 @@ class WordTokenizer:
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
+        self.controls = [t.content.encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.known: dict[bytes, bytes] = {}
 
     def encode(self, text: bytes) -> bytes:
-        words = text.lower().split()
+        lowered = text.lower()
+        if any(c in lowered and lowered.count(c) != text.count(c) for c in self.controls):
+            # Lower-casing would turn plain text into a control token.
+            ids = self.tokenizer.encode(text.decode("utf-8", "replace"), add_special_tokens=False).ids
+            return np.array(ids, "<u4").tobytes()
+        words = lowered.split()
         new = set(words).difference(self.known)
         if new:
             if len(self.known) > REMEMBERED_WORDS:

@@ -231,6 +231,8 @@ def test_quality_without_rows(spark):
 
 def test_packing(spark):
     texts = made_up_texts(300, 6) + ["<|endoftext|> Ünïcode\u00a0space 12345 don't e\u0301", "long words here " * 9000]
+    # Control tokens count only in lower case; in capitals they are plain text.
+    texts += ["x<|ENDOFTEXT|> é <|endoftext|>", "<|StartOfText|>", "<|startoftext|>x"]
     rows = odd_rows(texts)
     file = packing.tokenizer_path()
     tokenizer = Tokenizer.from_file(file)
