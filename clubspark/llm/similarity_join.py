@@ -152,7 +152,8 @@ def _attach(pairs: DataFrame, side: str, table: DataFrame, column: str) -> DataF
 
 
 def _grams_of(texts: DataFrame, wanted: DataFrame) -> DataFrame:
-    return texts.join(wanted, "doc_id", "left_semi").mapInArrow(_grams, "doc_id bigint, grams binary")
+    """The n-gram sets of the wanted documents.  Their ids are stored, so that Spark knows the size and sends few ids to the texts."""
+    return texts.join(stored(wanted, "wanted"), "doc_id", "left_semi").mapInArrow(_grams, "doc_id bigint, grams binary")
 
 
 def _verified(pairs: DataFrame, signatures: DataFrame, texts: DataFrame) -> DataFrame:
@@ -164,8 +165,8 @@ def _verified(pairs: DataFrame, signatures: DataFrame, texts: DataFrame) -> Data
     return _attach(_attach(likely, "a", grams, "grams"), "b", grams, "grams").mapInArrow(_similar, "a bigint, b bigint")
 
 
-def similar_documents(docs: DataFrame) -> DataFrame:
-    """doc_id, class_id and n_links for every document.
+def similar_documents(docs: DataFrame, count_links: bool = True) -> DataFrame:
+    """doc_id, class_id and, if wanted, n_links for every document.
 
     Documents joined by a chain of links form a class, named by its smallest
     doc_id.  Documents with equal n-gram sets are one text: the smallest id stands
@@ -198,13 +199,12 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     links = links.union(_settled(members.where("size > 2"), components(links), signatures, texts)).checkpoint()
 
     classes = components(links).select(F.col("node").alias("text_id"), "component")
+    found = named.join(classes, "text_id", "left").withColumn("class_id", F.coalesce("component", "text_id", "doc_id"))
+    if not count_links:
+        return found.select("doc_id", "class_id")
     counts = _link_counts(classes.join(firsts, "text_id"), texts)
-    return (
-        named.join(classes, "text_id", "left").join(counts, "digest", "left")
-        .select(
-            "doc_id", F.coalesce("component", "text_id", "doc_id").alias("class_id"),
-            F.coalesce("n_links", F.lit(0)).cast("bigint").alias("n_links"),
-        )
+    return found.join(counts, "digest", "left").select(
+        "doc_id", "class_id", F.coalesce("n_links", F.lit(0)).cast("bigint").alias("n_links")
     )
 
 
@@ -302,7 +302,7 @@ def _link_counts(members: DataFrame, texts: DataFrame) -> DataFrame:
         .withColumns({"block": F.pmod(F.xxhash64("digest"), "blocks"), "other": F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))})
         .select("text_id", "digest", "component", "block", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
     )
-    wanted = members.select(F.col("text_id").alias("doc_id")).distinct()
+    wanted = stored(members.select(F.col("text_id").alias("doc_id")).distinct(), "wanted")
     # Rows that share an id can hold different texts, or one text twice.
     grams = (
         texts.join(wanted, "doc_id", "left_semi").mapInArrow(_named_grams, "text_id bigint, digest binary, grams binary")
@@ -370,7 +370,7 @@ def _places(side: list[np.ndarray], shared: np.ndarray) -> tuple[np.ndarray, np.
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
     """The documents without those of a class that have not its smallest id; all columns are kept."""
     extra = free_name(docs, "copy_id")
-    copies = similar_documents(docs).where("class_id <> doc_id").select(F.col("doc_id").alias(extra)).distinct()
+    copies = similar_documents(docs, count_links=False).where("class_id <> doc_id").select(F.col("doc_id").alias(extra)).distinct()
     return docs.join(copies, docs["doc_id"] == copies[extra], "left_anti")
 
 
