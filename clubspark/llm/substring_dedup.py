@@ -51,6 +51,8 @@ SENT_PHRASES = 100_000
 AUTOMATON_SEGMENTS = 20_000
 #: Size (a power of two) of the bit filter that spares most anchors of one document a second shuffle.
 FILTER_BITS = 28
+#: Size of the filter for frequent anchors, of which there are far fewer.
+FREQUENT_BITS = 24
 #: End of a range that reaches to the end of the text.
 WHOLE = 2**31 - 1
 _WORD = re.compile(rb"[^\x20\x09-\x0D]+")
@@ -95,22 +97,22 @@ def _anchors(window: int, sent: Broadcast | None = None):
     return run
 
 
-def _slots(anchors: np.ndarray) -> np.ndarray:
-    return (anchors.view(np.uint64) >> np.uint64(64 - FILTER_BITS)).astype(np.int64)
+def _slots(anchors: np.ndarray, bits: int) -> np.ndarray:
+    return (anchors.view(np.uint64) >> np.uint64(64 - bits)).astype(np.int64)
 
 
-def anchor_filter(shared: DataFrame) -> np.ndarray:
+def anchor_filter(shared: DataFrame, filter_bits: int = FILTER_BITS) -> np.ndarray:
     """A bit for each slot that holds one of the anchors.
 
     Its size is fixed: with many more anchors than bits it lets everything pass,
     which costs a larger shuffle but loses nothing.  Each task makes one part.
     """
-    part_bits = FILTER_BITS - 6
+    part_bits = filter_bits - 6
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts: dict[int, np.ndarray] = {}
         for batch in batches:
-            slots = _slots(batch.column("anchor").to_numpy())
+            slots = _slots(batch.column("anchor").to_numpy(), filter_bits)
             for part in np.unique(slots >> part_bits).tolist():
                 own = slots[slots >> part_bits == part] & ((1 << part_bits) - 1)
                 parts.setdefault(part, np.zeros(1 << part_bits, bool))[own] = True
@@ -118,7 +120,7 @@ def anchor_filter(shared: DataFrame) -> np.ndarray:
         yield pa.RecordBatch.from_arrays([pa.array(parts, pa.int32()), pa.array(bits, pa.binary())], names=["part", "bits"])
 
     dealt = shared.select("anchor").repartition(F.shiftrightunsigned("anchor", 58))
-    whole = np.zeros(1 << (FILTER_BITS - 3), np.uint8)
+    whole = np.zeros(1 << (filter_bits - 3), np.uint8)
     for part, bits in dealt.mapInArrow(build, "part int, bits binary").collect():
         size = len(bits)
         whole[part * size:(part + 1) * size] = np.frombuffer(bits, np.uint8)
@@ -170,7 +172,7 @@ def _passing(sent: Broadcast) -> Callable[[np.ndarray], np.ndarray]:
     """Marks the anchors that pass a broadcast bit filter."""
 
     def chosen(anchors: np.ndarray) -> np.ndarray:
-        slots = _slots(anchors)
+        slots = _slots(anchors, (8 * len(sent.value)).bit_length() - 1)
         return sent.value[slots >> 3] >> (slots & 7) & 1 == 1
 
     return chosen
@@ -316,11 +318,12 @@ def _frequent_repeats(texts: DataFrame, anchors: DataFrame, window: int) -> list
     common passage sends one row from each.  The documents are not shuffled.
     """
     spark, size = texts.sparkSession, window - ANCHOR_WORDS + 1
-    sent = spark.sparkContext.broadcast(anchor_filter(anchors))
+    sent = spark.sparkContext.broadcast(anchor_filter(anchors, FREQUENT_BITS))
     around = stored(
         texts.mapInArrow(_frequent_segments(sent, window), "doc_id bigint, segments array<struct<anchor:bigint,start:int,words:binary>>"),
         "segments",
     )
+    sent.destroy()
     words = F.split(F.col("words").cast("string"), " ")
     phrases = stored(
         around.mapInArrow(_merged_segments, "anchor bigint, words binary, first bigint, last bigint")
