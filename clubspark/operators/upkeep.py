@@ -14,14 +14,20 @@ from clubspark.functions.columns import html_escape, instant, trim_ws, valid_hhm
 LAST_MINUTE = 23 * 60 + 59
 
 
-def _minute(time: str) -> Column:
+def minute_of_day(time: str) -> Column:
     return F.substring(time, 1, 2).cast("int") * 60 + F.substring(time, 4, 2).cast("int")
 
 
-def _clock(minute: str) -> Column:
+def clock_text(minute: str) -> Column:
     return F.format_string("%02d:%02d", F.floor(F.col(minute) / 60), F.col(minute) % 60)
 
 
+def blocking_bookings(booking: DataFrame) -> DataFrame:
+    """Bookings that take their item's time: not cancelled, with well-formed and ordered times."""
+    return booking.where("(booking_status IS NULL OR booking_status <> 'cancelled') AND start_time < end_time").where(
+        valid_hhmm("start_time") & valid_hhmm("end_time"))
+
+
 def free_slots(equipment: DataFrame, booking: DataFrame) -> DataFrame:
     """The stretches between 00:00 and 23:59 that no booking covers, on each available item's booked days.
 
@@ -29,9 +35,7 @@ def free_slots(equipment: DataFrame, booking: DataFrame) -> DataFrame:
     Equal slots are merged before the day is put in order, so a busy item-day holds
     at most one row for each pair of minutes.
     """
-    live = booking.where("(booking_status IS NULL OR booking_status <> 'cancelled') AND start_time < end_time").where(
-        valid_hhmm("start_time") & valid_hhmm("end_time"))
-    taken = live.groupBy("equipment_id", "booking_date", _minute("start_time").alias("from")).agg(F.max(_minute("end_time")).alias("to"))
+    taken = blocking_bookings(booking).groupBy("equipment_id", "booking_date", minute_of_day("start_time").alias("from")).agg(F.max(minute_of_day("end_time")).alias("to"))
     items = equipment.where("availability_status = 'available'").select("equipment_id").distinct()
     day = Window.partitionBy("equipment_id", "booking_date").orderBy("from")
     covered = F.coalesce(F.max("to").over(day.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
@@ -39,7 +43,7 @@ def free_slots(equipment: DataFrame, booking: DataFrame) -> DataFrame:
         "equipment_id", "booking_date", covered.alias("free"), F.col("from").alias("until"), "to")
     ends = gaps.groupBy("equipment_id", "booking_date").agg(F.max("to").alias("free")).withColumn("until", F.lit(LAST_MINUTE))
     return gaps.drop("to").unionByName(ends).where("free < until").select(
-        "equipment_id", "booking_date", _clock("free").alias("free_from"), _clock("until").alias("free_to"),
+        "equipment_id", "booking_date", clock_text("free").alias("free_from"), clock_text("until").alias("free_to"),
         (F.col("until") - F.col("free")).cast("long").alias("minutes"))
 
 

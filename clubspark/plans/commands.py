@@ -1,8 +1,8 @@
 """Command jobs: apply one route's logged commands to the club tables.
 
-Each job returns the outcome per command.  With ``out_dir`` it also writes
-the changed tables, the outcomes and any outbox rows under that folder
-(``tables/<name>``, ``outcomes``, ``outbox``).
+Each job writes the changed tables, the outcome per command and any outbox rows under
+``out_dir`` (``tables/<name>``, ``outcomes``, ``outbox``), and returns the outcomes as
+written.  Without ``out_dir`` they go to a new folder in the checkpoint folder.
 """
 
 from __future__ import annotations
@@ -11,20 +11,33 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clubspark.operators.commands import accounts, bookings, cards, equipment, members, notifications, payments
 from clubspark.operators.commands.common import CommandResult
+from clubspark.operators.demand import rebook_double_bookings as rebook
+from clubspark.session import scratch_dir
 from clubspark.sources.schemas import CLUB_TABLES
 from clubspark.sources.tables import Tables
-from clubspark.sources.writers import write_table
+from clubspark.sources.writers import read_written, write_table
+
+
+def _write(tables: dict[str, DataFrame], out_dir: str) -> None:
+    for name, df in tables.items():
+        if not name.startswith("_"):
+            write_table(df, f"{out_dir}/tables/{name}", name)
 
 
 def _finish(result: CommandResult, out_dir: str | None) -> DataFrame:
-    if out_dir:
-        for name, df in result.tables.items():
-            if not name.startswith("_"):
-                write_table(df, f"{out_dir}/tables/{name}", name)
-        result.outcomes.write.mode("overwrite").parquet(f"{out_dir}/outcomes")
-        if result.outbox is not None:
-            result.outbox.write.mode("overwrite").parquet(f"{out_dir}/outbox")
-    return result.outcomes
+    spark = result.outcomes.sparkSession
+    out_dir = out_dir or scratch_dir(spark, "commands")
+    _write(result.tables, out_dir)
+    if result.outbox is not None:
+        result.outbox.write.mode("overwrite").parquet(f"{out_dir}/outbox")
+    result.outcomes.write.mode("overwrite").parquet(f"{out_dir}/outcomes")
+    return spark.read.parquet(f"{out_dir}/outcomes")
+
+
+def _updated(table: DataFrame, name: str, out_dir: str) -> DataFrame:
+    """Write one changed table and return it as written."""
+    _write({name: table}, out_dir)
+    return read_written(table.sparkSession, f"{out_dir}/tables/{name}")
 
 
 def confirm_emails(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -86,16 +99,23 @@ def process_renewals(spark: SparkSession, tables_dir: str, out_dir: str | None =
 def admit_bookings(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     t = Tables(spark, tables_dir)
     result = bookings.admit_bookings(t.api_request, t.booking, t.equipment, t.membership, t.student)
-    if out_dir:
-        reminders = bookings.schedule_reminders(result.tables["_accepted"], t.equipment, t.student, t.notification)
-        result.tables["notification"] = t.notification.unionByName(reminders.drop("seq"))
+    reminders = bookings.schedule_reminders(result.tables["_accepted"], t.equipment, t.student, t.notification)
+    result.tables["notification"] = t.notification.unionByName(reminders.drop("seq"))
     return _finish(result, out_dir)
 
 
-def schedule_reminders(spark: SparkSession, tables_dir: str) -> DataFrame:
+def schedule_reminders(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The reminders of the admitted bookings, also appended to the notification table."""
     t = Tables(spark, tables_dir)
     result = bookings.admit_bookings(t.api_request, t.booking, t.equipment, t.membership, t.student)
-    return bookings.schedule_reminders(result.tables["_accepted"], t.equipment, t.student, t.notification)
+    reminders = bookings.schedule_reminders(result.tables["_accepted"], t.equipment, t.student, t.notification)
+    _write({"notification": t.notification.unionByName(reminders.drop("seq"))}, out_dir or scratch_dir(spark, "commands"))
+    return reminders
+
+
+def rebook_double_bookings(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return _finish(rebook(t.equipment, t.booking), out_dir)
 
 
 def cancel_bookings(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -133,9 +153,11 @@ def retry_notifications(spark: SparkSession, tables_dir: str, out_dir: str | Non
     return _finish(notifications.retry_notifications(t.api_request, t.notification), out_dir)
 
 
-def apply_delivery_receipts(spark: SparkSession, tables_dir: str) -> DataFrame:
+def apply_delivery_receipts(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The notification table after its receipts, as written."""
     t = Tables(spark, tables_dir)
-    return notifications.apply_delivery_receipts(t.notification, t.delivery_receipt)
+    updated = notifications.apply_delivery_receipts(t.notification, t.delivery_receipt)
+    return _updated(updated, "notification", out_dir or scratch_dir(spark, "commands"))
 
 
 def render_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -148,15 +170,22 @@ def initiate_payments(spark: SparkSession, tables_dir: str, out_dir: str | None
     return _finish(payments.initiate_payments(t.api_request, t.student, t.payment), out_dir)
 
 
-def checkout_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+def checkout_requests(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The requests to the payment gateway, as written to the outbox."""
     t = Tables(spark, tables_dir)
     result = payments.initiate_payments(t.api_request, t.student, t.payment)
-    return payments.checkout_requests(result.tables["_accepted"], t.student)
+    outbox = f"{out_dir or scratch_dir(spark, 'commands')}/outbox"
+    payments.checkout_requests(result.tables["_accepted"], t.student).write.mode("overwrite").parquet(outbox)
+    return spark.read.parquet(outbox)
 
 
 def apply_gateway_events(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The payment table after the gateway's events, as written; events without effect go to ``rejected``."""
     t = Tables(spark, tables_dir)
-    return _finish(payments.apply_gateway_events(t.gateway_event, t.payment), out_dir)
+    out_dir = out_dir or scratch_dir(spark, "commands")
+    result = payments.apply_gateway_events(t.gateway_event, t.payment)
+    result.outbox.write.mode("overwrite").parquet(f"{out_dir}/rejected")
+    return _updated(result.tables["payment"], "payment", out_dir)
 
 
 def stale_payment_statuses(spark: SparkSession, tables_dir: str) -> DataFrame:

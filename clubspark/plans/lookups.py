@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clubspark.operators import card_search, command_rules, list_pages, report_ranges
 from clubspark.operators import lookups as Q
+from clubspark.operators import visits
 from clubspark.sources.tables import Tables
 
 
@@ -121,3 +122,7 @@ def rate_limit_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     from clubspark.operators.traffic import rate_limit_requests as label
 
     return label(Tables(spark, tables_dir).api_request)
+
+
+def member_visits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return visits.member_visits(Tables(spark, tables_dir).api_request)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from clubspark.operators import card_search, list_pages, report_ranges
+from clubspark.operators import card_search, demand, linked_accounts, list_pages, report_ranges, visits
 from clubspark.operators import lookups as Q
 from clubspark.operators import quality as QC
 from clubspark.operators import reports as R
@@ -18,6 +18,9 @@ CASES = [
     (upkeep.free_slots, U.FREE_SLOTS_SQL, False),
     (upkeep.renewal_cohorts, U.RENEWAL_COHORTS_SQL, False),
     (upkeep.daily_upkeep, U.DAILY_UPKEEP_SQL, False),
+    (upkeep.equipment_peak_demand, demand.EQUIPMENT_PEAK_DEMAND_SQL, False),
+    (upkeep.link_member_accounts, linked_accounts.LINK_MEMBER_ACCOUNTS_SQL, False),
+    (lookups.member_visits, visits.MEMBER_VISITS_SQL, False),
     (reports.membership_report, R.MEMBERSHIP_REPORT_SQL, False),
     (reports.bookings_report, R.BOOKINGS_REPORT_SQL, False),
     (reports.payments_report, R.PAYMENTS_REPORT_SQL, False),
