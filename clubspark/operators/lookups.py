@@ -49,20 +49,6 @@ def parse_api_requests(api: DataFrame) -> DataFrame:
     return typed_requests(api.where(F.col("method").isin(*WRITE_METHODS)).dropDuplicates(["seq"]))
 
 
-def write_parsed_requests(parsed: DataFrame, out_dir: str, mode: str = "overwrite") -> None:
-    """Split typed requests: malformed bodies to a quarantine with raw text, the rest to one table per route.
-
-    Command tables keep the body's fields under their own names as VARIANT
-    values (no coercion), partitioned by route.
-    """
-    parsed.drop("body").write.mode(mode).parquet(f"{out_dir}/requests")
-    parsed.where(~F.col("body_valid")).select("seq", "ts", "method", "route", "body").write.mode(mode).parquet(
-        f"{out_dir}/quarantine")
-    (parsed.where(F.col("body_valid"))
-     .select("seq", "ts", "method", "route", "path_param", body_object("body").alias("fields"))
-     .write.mode(mode).partitionBy("route").parquet(f"{out_dir}/commands"))
-
-
 def equipment_detail(api: DataFrame, equipment: DataFrame) -> DataFrame:
     """Logged single-item lookups with the item's catalogue row, or found = false."""
     looks = route(api, "GET", pattern=r"/equipment/([^/]+)", strip_query=True).select(

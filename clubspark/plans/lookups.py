@@ -7,15 +7,18 @@ from pyspark.sql import DataFrame, SparkSession
 from clubspark.operators import card_search, command_rules, list_pages, report_ranges
 from clubspark.operators import lookups as Q
 from clubspark.operators import visits
+from clubspark.session import scratch_dir
+from clubspark.sources.command_tables import write_commands
 from clubspark.sources.tables import Tables
 
 
 def parse_api_requests(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Typed write requests; with ``out_dir`` also the quarantine and one command table per route."""
+    """Write requests by route, with a table of typed commands per route and the malformed ones set aside.
+
+    All go to ``out_dir``, or without it to a new folder in the checkpoint folder.
+    """
     parsed = Q.parse_api_requests(Tables(spark, tables_dir).api_request)
-    if out_dir:
-        Q.write_parsed_requests(parsed, out_dir)
-    return parsed.drop("body")
+    return write_commands(parsed, out_dir or scratch_dir(spark, "requests"))
 
 
 def equipment_detail(spark: SparkSession, tables_dir: str) -> DataFrame:
