@@ -11,6 +11,7 @@ import decimal
 import pytest
 
 from clubspark.plans import commands as C
+from clubspark.plans import upkeep
 from clubspark.sources.writers import read_written
 from tests import models
 
@@ -210,3 +211,69 @@ def test_written_tables(spark, request, tmp_path, scale, name, method, path, eff
         known = {r["token_value"] for r in models.load(tables_dir, "verification_token")}
         issued = {r["token_value"] for r in read_written(spark, f"{tmp_path}/tables/verification_token").collect()} - known
         assert sent == issued
+
+
+@pytest.mark.parametrize("scale", ["sf0001", "odd"])
+def test_equipment_is_added_and_edited(spark, request, tmp_path, scale):
+    tables_dir = request.getfixturevalue(scale)
+    log, given = models.load(tables_dir, "api_request"), models.load(tables_dir, "equipment")
+    added, edited = ({r["equipment_id"]: dict(r) for r in given} for _ in range(2))
+    new, outcomes = max(added), {}
+    for c in models.commands(log, "POST", "/equipment"):
+        name, status = models.text(c["b"], "equipmentName"), models.text(c["b"], "availabilityStatus") or "available"
+        if not (name or "").strip() or status not in ("available", "unavailable", "maintenance", "retired"):
+            outcomes[c["seq"]] = (False, "VALIDATION_ERROR", None, None)
+            continue
+        new += 1
+        outcomes[c["seq"]] = (True, None, new, status)
+        added[new] = dict(equipment_id=new, equipment_name=name, description=models.text(c["b"], "description"),
+                          availability_status=status, created_at=c["ts"])
+    got = C.add_equipment(spark, tables_dir, f"{tmp_path}/added").collect()
+    assert {r["seq"]: tuple(r)[1:] for r in got} == outcomes
+
+    outcomes = {}
+    for c in models.commands(log, "PUT", "/equipment/([^/]+)"):
+        names = {"equipmentName": "equipment_name", "description": "description", "availabilityStatus": "availability_status"}
+        values = {column: models.text(c["b"], field) for field, column in names.items() if models.text(c["b"], field) is not None}
+        item = edited.get(models.digits(c["groups"][0]))
+        error = "NO_FIELDS" if not values else "NOT_FOUND" if item is None else None
+        outcomes[c["seq"]] = (error is None, error, 0 if error else len(values))
+        if error is None:
+            item.update(values)
+    got = C.patch_equipment(spark, tables_dir, f"{tmp_path}/edited").collect()
+    assert {r["seq"]: tuple(r)[1:] for r in got} == outcomes
+    for name, want in (("added", added), ("edited", edited)):
+        rows = read_written(spark, f"{tmp_path}/{name}/tables/equipment").collect()
+        assert sorted((r.asDict() for r in rows), key=lambda r: r["equipment_id"]) == [want[k] for k in sorted(want)]
+
+
+@pytest.mark.parametrize("scale", ["sf0001", "odd"])
+def test_checkout_requests_in_the_outbox(spark, request, tmp_path, scale):
+    tables_dir = request.getfixturevalue(scale)
+    students = {s["student_id"]: s for s in models.load(tables_dir, "student")}
+    outcomes, want = models.initiate_payments(tables_dir), {}
+    for c in models.commands(models.load(tables_dir, "api_request"), "POST", "/payments"):
+        if outcomes[c["seq"]][0]:
+            s, kind = students[c["b"]["studentId"]], c["b"]["paymentType"]
+            want[c["seq"]] = (outcomes[c["seq"]][2], s["email"], f"Student: {s['first_name']} {s['last_name']} ({s['student_id']})",
+                              10000, kind == "renewal")
+    C.checkout_requests(spark, tables_dir, str(tmp_path))
+    sent = spark.read.parquet(f"{tmp_path}/outbox").collect()
+    assert {r["seq"]: (r["payment_id"], r["customer_email"], r["description"], r["unit_amount"], "Renewal" in r["product_name"])
+            for r in sent} == want and len(sent) == len(want)
+
+
+def test_upkeep_tables(spark, sf0001, tmp_path):
+    changes = {(r["table_name"], r["row_key"]): r for r in upkeep.daily_upkeep(spark, sf0001, str(tmp_path)).collect()}
+    released = 0
+    for table, column in (("membership", "status"), ("booking", "booking_status"), ("notification", "delivery_status")):
+        want = {r[KEYS[table]]: r for r in models.load(sf0001, table)}
+        for key, row in want.items():
+            change = changes.get((table, key))
+            if change:
+                assert row[column] == change["old_status"]
+                row[column] = change["new_status"]
+                released += table == "notification" and row["recipient_email"] is not None
+        rows = {r[KEYS[table]]: r.asDict() for r in read_written(spark, f"{tmp_path}/tables/{table}").collect()}
+        assert rows == want
+    assert spark.read.parquet(f"{tmp_path}/outbox").count() == released
