@@ -6,6 +6,10 @@ per run: how many cards hold it, and the first of them.  A card that contains a
 payload holds all of its runs, so it cannot come before the latest of their first
 cards; nearly always that card is the answer.  Where it is not, the cards that hold
 the payload's rarest run are compared one by one.
+
+A text has some hundred runs, which the planner's size estimates leave out, and every
+side of these joins grows with the log or the cards.  So they are merge joins: a side
+taken for a small one would be broadcast through the driver.
 """
 
 from __future__ import annotations
@@ -42,21 +46,23 @@ def first_containing(payloads: DataFrame, texts: DataFrame) -> DataFrame:
         .groupBy("run").agg(F.count("*").alias("cards"), F.min("card_id").alias("first"))
     )
     bounds = (
-        wanted.join(index, "run", "left").groupBy("payload")
+        wanted.join(index.hint("merge"), "run", "left").groupBy("payload")
         .agg(
             F.max("first").alias("card_id"), F.min_by("run", "cards").alias("rarest"),
             F.bool_or(F.col("first").isNull()).alias("missing"),
         )
         .where("NOT missing")
-        .join(texts, "card_id")
+        .join(texts.hint("merge"), "card_id")
         .select("payload", "card_id", "rarest", F.contains("text", "payload").alias("found"))
         .checkpoint()
     )
     rest = bounds.where("NOT found").select("payload", "rarest", F.col("card_id").alias("bound"))
     later = (
-        texts.select("card_id", "text", F.explode(_runs(F.col("text"), F.lit(GRAM))).alias("rarest"))
-        .join(rest, "rarest")
-        .where((F.col("card_id") > F.col("bound")) & F.contains("text", "payload"))
+        texts.select("card_id", F.explode(_runs(F.col("text"), F.lit(GRAM))).alias("rarest"))
+        .join(rest.hint("merge"), "rarest")
+        .where(F.col("card_id") > F.col("bound"))
+        .join(texts.hint("merge"), "card_id")
+        .where(F.contains("text", "payload"))
         .groupBy("payload").agg(F.min("card_id").alias("card_id"))
     )
     return bounds.where("found").select("payload", "card_id").union(later)
@@ -69,21 +75,23 @@ def verify_cards_by_substring(api: DataFrame, card: DataFrame, membership: DataF
     """
     scans = card_scans(api)
     payloads = scans.select("payload").distinct()
-    held = membership.join(student.select("student_id"), "student_id", "left_semi").select("membership_id")
-    cards = card.join(held, "membership_id", "left_semi")
+    held = membership.join(student.select("student_id").hint("merge"), "student_id", "left_semi").select("membership_id")
+    cards = card.join(held.hint("merge"), "membership_id", "left_semi")
     texts = cards.where(F.col("qr_code_data").isNotNull()).select("card_id", F.col("qr_code_data").alias("text"))
-    by_number = cards.where("card_number <> ''").select(F.col("card_number").alias("payload"), "card_id").join(payloads, "payload")
+    numbers = cards.where("card_number <> ''").select(F.col("card_number").alias("payload"), "card_id")
+    by_number = numbers.join(payloads.hint("merge"), "payload")
     found = by_number.unionByName(first_containing(payloads, texts)).groupBy("payload").agg(F.min("card_id").alias("card_id"))
     matched = (
-        scans.join(found, "payload").select("seq", "card_id")
-        .join(card.select("card_id", "membership_id", "card_number"), "card_id")
+        scans.join(found.hint("merge"), "payload").select("seq", "card_id")
+        .join(card.select("card_id", "membership_id", "card_number").hint("merge"), "card_id")
         .join(
-            membership.select("membership_id", "student_id", "membership_number", "status", "start_date", "end_date"),
+            membership.select("membership_id", "student_id", "membership_number", "status", "start_date", "end_date")
+            .hint("merge"),
             "membership_id",
         )
-        .join(student.select("student_id", "first_name", "last_name"), "student_id")
+        .join(student.select("student_id", "first_name", "last_name").hint("merge"), "student_id")
     )
-    return scan_answers(scans, matched)
+    return scan_answers(scans, matched.hint("merge"))
 
 
 #: What `verify_cards_by_substring` returns (DuckDB dialect), comparing every scan with every card.

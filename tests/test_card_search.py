@@ -32,3 +32,11 @@ def test_no_payloads_and_no_cards(spark):
     texts = spark.createDataFrame([(1, "x")], "card_id bigint, text string")
     assert first_containing(none, texts).count() == 0
     assert first_containing(spark.createDataFrame([("x",)], "payload string"), texts.limit(0)).count() == 0
+
+
+def test_no_side_is_broadcast(spark):
+    payloads = spark.createDataFrame([("common part-b",)], "payload string")
+    texts = spark.createDataFrame([(k, f"common part-{c}") for k, c in enumerate("ab")], "card_id bigint, text string")
+    found = first_containing(payloads, texts)
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+    assert [tuple(r) for r in found.collect()] == [("common part-b", 1)]
