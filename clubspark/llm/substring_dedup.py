@@ -5,7 +5,8 @@ through a shuffle would cost many times the corpus itself, so documents are cut
 into segments around anchors: the smallest hash among the short n-grams of a
 window.  Equal windows have equal anchors, wherever they stand, so
 
-1. anchors found in one document only are dropped, with most of the text;
+1. anchors found in one text only, however often it was copied, are dropped, with
+   most of the text;
 2. the segments around the other anchors are dealt to shards by anchor;
 3. each shard confirms which windows recur, compiles an Aho-Corasick automaton
    of them and streams its segments through it to locate every occurrence;
@@ -24,6 +25,7 @@ import re
 from collections import Counter
 from collections.abc import Callable, Iterator
 from functools import reduce
+from itertools import chain
 from uuid import uuid4
 
 import ahocorasick
@@ -35,14 +37,18 @@ from pyspark.sql import functions as F
 
 from clubspark.llm.decontaminate import merge_spans
 from clubspark.llm.storage import stored
-from clubspark.llm.text import add_column, byte_texts, free_name, window_hashes, word_hashes
+from clubspark.llm.text import add_column, byte_texts, free_name, placed_word_hashes, window_hashes, word_hashes, word_places
 from clubspark.session import python_workers_can_import
 
 WINDOW = 13
 #: Words of an anchor n-gram, fewer than a window has.  Longer ones recur less by chance, shorter ones give longer runs.
 ANCHOR_WORDS = 6
-#: The windows of anchors in more documents than this are sent to the documents.
+#: The windows of anchors in more documents than this are sent to the documents, and so few are that frequent:
+#: in a large corpus the limit is one document in `HOT_SHARE`, so that what is sent does not grow with the corpus.
 HOT_DOCUMENTS = 300
+HOT_SHARE = 2000
+#: Bytes of text whose words are hashed at once.
+JOINED_BYTES = 256_000
 #: Different segments that a task holds before it sends them on.
 MERGED_SEGMENTS = 200_000
 #: Windows in one automaton that is sent; the documents are streamed once for each.
@@ -55,16 +61,13 @@ FILTER_BITS = 28
 FREQUENT_BITS = 24
 #: End of a range that reaches to the end of the text.
 WHOLE = 2**31 - 1
+#: Segments in one Arrow batch, about.
+SEGMENT_ROWS = 20_000
 _WORD = re.compile(rb"[^\x20\x09-\x0D]+")
 _MARK = b"\0\0"
 _SEGMENT = "anchor bigint, doc_id bigint, start int, words binary"
 
 
-def anchor_hashes(words: list[bytes]) -> np.ndarray:
-    """The hash of each n-gram that can be an anchor, as a signed number."""
-    return window_hashes(word_hashes(words), ANCHOR_WORDS).view(np.int64)
-
-
 def window_anchors(grams: np.ndarray, window: int) -> np.ndarray:
     """The anchor of each window: the smallest hash of its n-grams."""
     reach, low = window - ANCHOR_WORDS + 1, grams
@@ -78,27 +81,87 @@ def window_anchors(grams: np.ndarray, window: int) -> np.ndarray:
     return low
 
 
-def _anchors(window: int, sent: Broadcast | None = None):
-    """The distinct anchors of each document, or those that pass a filter."""
+class Passages:
+    """The words of some texts, and their windows in runs that share an anchor.
+
+    `row` has the text of each word, `anchors` the anchor of each window; a run
+    is a range of windows from `begins` up to `ends`, all within one text.
+    """
+
+    def __init__(self, texts: list[bytes], window: int):
+        self.window, self.text = window, b"\n".join(texts)
+        self.word_starts, self.word_ends = word_places(self.text)
+        self.row = np.searchsorted(np.cumsum([len(t) + 1 for t in texts]), self.word_starts, side="right")
+        self.grams = window_hashes(placed_word_hashes(self.text, self.word_starts, self.word_ends), ANCHOR_WORDS).view(np.int64)
+        self.anchors = window_anchors(self.grams, window)
+        whole = self.row[:len(self.anchors)] == self.row[window - 1:]
+        changes = np.flatnonzero((self.anchors[1:] != self.anchors[:-1]) | (whole[1:] != whole[:-1])) + 1
+        edges = np.concatenate([[0], changes, [len(whole)]]) if len(whole) else np.zeros(1, np.int64)
+        kept = whole[edges[:-1]]
+        self.begins, self.ends = edges[:-1][kept], edges[1:][kept]
+
+    def distinct(self) -> tuple[np.ndarray, np.ndarray]:
+        """Each text's different anchors: the text's row and the anchor."""
+        rows, anchors = self.row[self.begins], self.anchors[self.begins]
+        order = np.lexsort((anchors, rows))
+        rows, anchors = rows[order], anchors[order]
+        new = np.ones(len(rows), bool)
+        new[1:] = (rows[1:] != rows[:-1]) | (anchors[1:] != anchors[:-1])
+        return rows[new], anchors[new]
+
+    def segments(self, chosen: Callable[[np.ndarray], np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, list[bytes]]]:
+        """The segments around the anchors that `chosen` marks: anchor, row, start and words.
+
+        The hash stands for the anchor's own words; a mark takes their place.
+        """
+        text, starts, ends = self.text, np.append(self.word_starts, len(self.text)), self.word_ends
+        own = chosen(self.anchors[self.begins])
+        begin, end = self.begins[own], self.ends[own]
+        near = np.arange(self.window - ANCHOR_WORDS + 1)
+        while len(begin):
+            anchor, row = self.anchors[begin], self.row[begin]
+            place = begin + (self.grams[begin[:, None] + near] == anchor[:, None]).argmax(axis=1)
+            last = np.minimum(end, place + 1)
+            cuts = (starts[begin], starts[place], starts[place + ANCHOR_WORDS], ends[last + self.window - 2])
+            words = [b" ".join((text[a:b] + _MARK + b" " + text[c:d]).split()) for a, b, c, d in zip(*(x.tolist() for x in cuts))]
+            yield anchor, row, begin - np.searchsorted(self.row, row), words
+            begin, end = last[last < end], end[last < end]
+
+
+def _passages(batch: pa.RecordBatch, window: int) -> Iterator[tuple[np.ndarray, list[bytes], Passages]]:
+    """The documents of a batch, some at a time: their ids, texts and passages."""
+    ids, texts, size = [], [], 0
+    for doc, text in zip(batch.column("doc_id").to_pylist(), byte_texts(batch.column("text"))):
+        ids.append(doc)
+        texts.append(text or b"")
+        size += len(texts[-1])
+        if size >= JOINED_BYTES:
+            yield np.array(ids, np.int64), texts, Passages(texts, window)
+            ids, texts, size = [], [], 0
+    if ids:
+        yield np.array(ids, np.int64), texts, Passages(texts, window)
+
+
+def _anchors(window: int):
+    """The distinct anchors of each document, with a hash of its whole text."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found, ids = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
-            for doc, text in zip(batch.column("doc_id").to_pylist(), byte_texts(batch.column("text"))):
-                own = np.unique(window_anchors(anchor_hashes((text or b"").split()), window))
-                if sent is not None:
-                    own = own[_passing(sent)(own)]
-                found.append(own)
-                ids.append(np.full(len(own), doc, np.int64))
+            found, owners = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
+            for _, texts, passages in _passages(batch, window):
+                rows, anchors = passages.distinct()
+                found.append(anchors)
+                owners.append(word_hashes(texts).view(np.int64)[rows])
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.concatenate(found)), pa.array(np.concatenate(ids))], names=["anchor", "doc_id"]
+                [pa.array(np.concatenate(found)), pa.array(np.concatenate(owners))], names=["anchor", "content"]
             )
 
     return run
 
 
 def _slots(anchors: np.ndarray, bits: int) -> np.ndarray:
-    return (anchors.view(np.uint64) >> np.uint64(64 - bits)).astype(np.int64)
+    """The low bits; an anchor is the least of several hashes, so its high bits are uneven."""
+    return anchors & ((1 << bits) - 1)
 
 
 def anchor_filter(shared: DataFrame, filter_bits: int = FILTER_BITS) -> np.ndarray:
@@ -119,7 +182,7 @@ def anchor_filter(shared: DataFrame, filter_bits: int = FILTER_BITS) -> np.ndarr
         bits = [np.packbits(p, bitorder="little").tobytes() for p in parts.values()]
         yield pa.RecordBatch.from_arrays([pa.array(parts, pa.int32()), pa.array(bits, pa.binary())], names=["part", "bits"])
 
-    dealt = shared.select("anchor").repartition(F.shiftrightunsigned("anchor", 58))
+    dealt = shared.select("anchor").repartition(F.shiftright("anchor", part_bits).bitwiseAND(63))
     whole = np.zeros(1 << (filter_bits - 3), np.uint8)
     for part, bits in dealt.mapInArrow(build, "part int, bits binary").collect():
         size = len(bits)
@@ -127,43 +190,25 @@ def anchor_filter(shared: DataFrame, filter_bits: int = FILTER_BITS) -> np.ndarr
     return whole
 
 
-def _runs(doc: int, text: bytes | None, window: int, chosen: Callable[[np.ndarray], np.ndarray]) -> list[tuple]:
-    """The segments of a document around the anchors that `chosen` marks: anchor, doc_id, start and words.
+def _segments(window: int, wanted: Broadcast, left_out: Broadcast | None = None):
+    """The segments around the anchors that pass the first filter and not the second."""
 
-    The hash in the row stands for the anchor's own words; a mark takes their place.
-    """
-    words, rows = (text or b"").split(), []
-    grams = anchor_hashes(words)
-    anchors = window_anchors(grams, window)
-    edges = np.append(np.flatnonzero(np.diff(anchors, prepend=~anchors[:1]) != 0), len(anchors))
-    for k in np.flatnonzero(chosen(anchors[edges[:-1]])).tolist():
-        start, end = int(edges[k]), int(edges[k + 1])
-        while start < end:
-            place = start + int(np.argmax(grams[start:start + window] == anchors[start]))
-            last = min(end, place + 1)
-            around = [*words[start:place], _MARK, *words[place + ANCHOR_WORDS:last + window - 1]]
-            rows.append((int(anchors[start]), doc, start, b" ".join(around)))
-            start = last
-    return rows
-
-
-def _segments(window: int):
-    """Runs of windows around one of the anchors that the column `anchors` lists."""
+    def chosen(anchors: np.ndarray) -> np.ndarray:
+        own = _passing(wanted)(anchors)
+        return own if left_out is None else own & ~_passing(left_out)(anchors)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = []
-            for doc, text, wanted in zip(
-                batch.column("doc_id").to_pylist(), byte_texts(batch.column("text")), batch.column("anchors").to_pylist()
-            ):
-                if wanted:
-                    own = np.array(wanted, np.int64)
-                    rows += _runs(doc, text, window, lambda anchors, own=own: np.isin(anchors, own))
-                if len(rows) >= 20_000:
-                    yield _segment_batch(rows)
-                    rows = []
-            if rows:
-                yield _segment_batch(rows)
+            parts, size = [], 0
+            for ids, _, passages in _passages(batch, window):
+                for anchor, row, start, words in passages.segments(chosen):
+                    parts.append((anchor, ids[row], start, words))
+                    size += len(words)
+                if size >= SEGMENT_ROWS:
+                    yield _segment_batch(parts)
+                    parts, size = [], 0
+            if parts:
+                yield _segment_batch(parts)
 
     return run
 
@@ -178,12 +223,18 @@ def _passing(sent: Broadcast) -> Callable[[np.ndarray], np.ndarray]:
     return chosen
 
 
-def _segment_batch(rows: list[tuple]) -> pa.RecordBatch:
-    columns = zip(*rows)
-    kinds = (pa.int64(), pa.int64(), pa.int32(), pa.binary())
-    return pa.RecordBatch.from_arrays(
-        [pa.array(c, k) for c, k in zip(columns, kinds)], names=["anchor", "doc_id", "start", "words"]
-    )
+def _segment_batch(parts: list[tuple[np.ndarray, np.ndarray, np.ndarray, list[bytes]]]) -> pa.RecordBatch:
+    anchors, ids, starts, words = zip(*parts)
+    columns = [
+        pa.array(np.concatenate(anchors)), pa.array(np.concatenate(ids)), pa.array(np.concatenate(starts), pa.int32()),
+        pa.array(chain.from_iterable(words), pa.binary()),
+    ]
+    return pa.RecordBatch.from_arrays(columns, names=["anchor", "doc_id", "start", "words"])
+
+
+def tokens(anchor: int, words: bytes) -> list[bytes | int]:
+    """The words of a segment with the anchor in place of the mark, which stands for other words elsewhere."""
+    return [anchor if w == _MARK else w for w in words.split(b" ")]
 
 
 def locate_repeats(segments: list[tuple[int, int, int, bytes]], window: int) -> list[tuple[int, int, int]]:
@@ -203,9 +254,9 @@ def locate_repeats(segments: list[tuple[int, int, int, bytes]], window: int) ->
         if doc < first.get(key, doc + 1):
             first[key] = doc
     variants = Counter(anchor for anchor, _ in first)
-    numbers: dict[bytes, int] = {}
+    numbers: dict[bytes | int, int] = {}
     coded = {
-        (anchor, words): tuple(numbers.setdefault(w, len(numbers)) for w in words.split(b" "))
+        (anchor, words): tuple(numbers.setdefault(w, len(numbers)) for w in tokens(anchor, words))
         for anchor, words in first if variants[anchor] > 1
     }
     owners: dict[tuple[int, ...], int] = {}
@@ -274,19 +325,15 @@ class SentPhrases:
         self.window, self.numbers = window, {}
         self.automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS, ahocorasick.KEY_SEQUENCE)
         for anchor, phrase, owner in phrases:
-            self.automaton.add_word(tuple(self.numbers.setdefault(w, len(self.numbers) + 1) for w in self._tokens(anchor, phrase)), owner)
+            self.automaton.add_word(tuple(self.numbers.setdefault(w, len(self.numbers) + 1) for w in tokens(anchor, phrase)), owner)
         if phrases:
             self.automaton.make_automaton()
 
-    @staticmethod
-    def _tokens(anchor: int, words: bytes) -> list[bytes | int]:
-        return [anchor if w == _MARK else w for w in words.split(b" ")]
-
     def find(self, anchor: int, doc: int, start: int, words: bytes) -> list[tuple[int, int]]:
         """The ranges of a segment's windows that also start in an earlier document."""
         if anchor not in self.numbers:
             return []
-        coded = tuple(self.numbers.get(w, 0) for w in self._tokens(anchor, words))
+        coded = tuple(self.numbers.get(w, 0) for w in tokens(anchor, words))
         ends = [start + last + ANCHOR_WORDS for last, owner in self.automaton.iter(coded) if owner < doc]
         return [(end - self.window, end) for end in ends]
 
@@ -302,28 +349,23 @@ def _located(sent: Broadcast, key: str, window: int):
             _SENT[key] = SentPhrases(sent.value, window)
         find = _SENT[key].find
         for batch in batches:
-            spans = []
-            for doc, own in zip(batch.column("doc_id").to_pylist(), batch.column("segments").to_pylist()):
-                ranges = [span for x in own for span in find(x["anchor"], doc, x["start"], x["words"])]
-                spans += [(doc, start, end) for start, end in merge_spans(ranges)]
-            yield _span_batch(spans)
+            ranges: dict[int, list[tuple[int, int]]] = {}
+            for anchor, doc, start, words in zip(*(c.to_pylist() for c in batch.columns)):
+                if own := find(anchor, doc, start, words):
+                    ranges.setdefault(doc, []).extend(own)
+            yield _span_batch([(doc, start, end) for doc, own in ranges.items() for start, end in merge_spans(own)])
 
     return run
 
 
-def _frequent_repeats(texts: DataFrame, anchors: DataFrame, window: int) -> list[DataFrame]:
-    """doc_id, start and end of the repeats around `anchors`, which very many documents share.
+def _frequent_repeats(texts: DataFrame, frequent: Broadcast, window: int) -> list[DataFrame]:
+    """doc_id, start and end of the repeats around the anchors that pass a filter, which very many documents share.
 
     Each task merges the equal segments of its documents before they are shuffled, so a
     common passage sends one row from each.  The documents are not shuffled.
     """
     spark, size = texts.sparkSession, window - ANCHOR_WORDS + 1
-    sent = spark.sparkContext.broadcast(anchor_filter(anchors, FREQUENT_BITS))
-    around = stored(
-        texts.mapInArrow(_frequent_segments(sent, window), "doc_id bigint, segments array<struct<anchor:bigint,start:int,words:binary>>"),
-        "segments",
-    )
-    sent.destroy()
+    around = stored(texts.mapInArrow(_segments(window, frequent), _SEGMENT), "segments")
     words = F.split(F.col("words").cast("string"), " ")
     phrases = stored(
         around.mapInArrow(_merged_segments, "anchor bigint, words binary, first bigint, last bigint")
@@ -344,24 +386,6 @@ def _frequent_repeats(texts: DataFrame, anchors: DataFrame, window: int) -> list
     return found
 
 
-def _frequent_segments(frequent: Broadcast, window: int):
-    """The segments of each document that has any around a frequent anchor."""
-    kind = pa.list_(pa.struct([("anchor", pa.int64()), ("start", pa.int32()), ("words", pa.binary())]))
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        chosen = _passing(frequent)
-        for batch in batches:
-            ids, rows = [], []
-            for doc, text in zip(batch.column("doc_id").to_pylist(), byte_texts(batch.column("text"))):
-                own = _runs(doc, text, window, chosen)
-                if own:
-                    ids.append(doc)
-                    rows.append([{"anchor": anchor, "start": start, "words": words} for anchor, _, start, words in own])
-            yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(rows, kind)], names=["doc_id", "segments"])
-
-    return run
-
-
 def _merged_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The different segments of a task's documents, with the first and the last document that has each."""
     held: dict[tuple[int, bytes], tuple[int, int]] = {}
@@ -372,16 +396,25 @@ def _merged_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
         return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names=["anchor", "words", "first", "last"])
 
     for batch in batches:
-        for doc, own in zip(batch.column("doc_id").to_pylist(), batch.column("segments").to_pylist()):
-            for x in own:
-                first, last = held.get(key := (x["anchor"], x["words"]), (doc, doc))
-                held[key] = min(first, doc), max(last, doc)
+        for anchor, doc, _, words in zip(*(c.to_pylist() for c in batch.columns)):
+            first, last = held.get(key := (anchor, words), (doc, doc))
+            held[key] = min(first, doc), max(last, doc)
         if len(held) >= MERGED_SEGMENTS:
             yield merged()
             held.clear()
     yield merged()
 
 
+def recurring_anchors(texts: DataFrame, window: int = WINDOW) -> DataFrame:
+    """The anchors that different texts share, and whether so many documents do that their windows are sent to them."""
+    limit = max(HOT_DOCUMENTS, texts.count() // HOT_SHARE)
+    return (
+        texts.mapInArrow(_anchors(window), "anchor bigint, content bigint").groupBy("anchor")
+        .agg(F.count("*").alias("documents"), F.min("content").alias("low"), F.max("content").alias("high"))
+        .where("low < high").select("anchor", (F.col("documents") > limit).alias("is_hot"))
+    )
+
+
 def repeated_spans(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     """doc_id and `spans`, the word ranges to remove, for each document that has any.
 
@@ -392,35 +425,21 @@ def repeated_spans(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     (Their anchors count as recurring; the ids are compared when windows are located.)
     """
     python_workers_can_import(docs.sparkSession)
-    texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
-    anchors = texts.where("doc_id IS NOT NULL").mapInArrow(_anchors(window), "anchor bigint, doc_id bigint")
-    shared = stored(
-        anchors.groupBy("anchor")
-        .agg(F.count("*").alias("documents"))
-        .where("documents > 1")
-        .select("anchor", (F.col("documents") > HOT_DOCUMENTS).alias("is_hot")),
-        "anchors",
-    )
-    sent = docs.sparkSession.sparkContext.broadcast(anchor_filter(shared))
-    likely = texts.where("doc_id IS NOT NULL").mapInArrow(_anchors(window, sent), "anchor bigint, doc_id bigint")
-    copies = stored(whole_copies(texts.where("doc_id IS NOT NULL")), "copies")
-    recurring = (
-        likely.join(shared.where("NOT is_hot"), "anchor")
-        .join(copies, "doc_id", "left_anti")
-        .groupBy("doc_id")
-        .agg(F.collect_list("anchor").alias("anchors"))
-    )
+    send = docs.sparkSession.sparkContext.broadcast
+    texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text").where("doc_id IS NOT NULL")
+    copies = stored(whole_copies(texts), "copies")
+    shared = stored(recurring_anchors(texts, window), "anchors")
+    frequent = send(anchor_filter(shared.where("is_hot"), FREQUENT_BITS))
+    recurring = send(anchor_filter(shared.where("NOT is_hot")))
     located = (
-        texts.join(recurring, "doc_id", "left")
-        .mapInArrow(_segments(window), _SEGMENT)
+        texts.mapInArrow(_segments(window, recurring, frequent), _SEGMENT)
         .repartition("anchor")
         .sortWithinPartitions("anchor")
         .mapInArrow(_shards(window), "doc_id bigint, start int, end int")
     )
-    frequent = _frequent_repeats(texts.where("doc_id IS NOT NULL"), shared.where("is_hot"), window)
     copied = copies.select("doc_id", F.lit(0).alias("start"), F.lit(WHOLE).alias("end"))
     return (
-        reduce(DataFrame.union, [located, *frequent, copied]).groupBy("doc_id")
+        reduce(DataFrame.union, [located, *_frequent_repeats(texts, frequent, window), copied]).groupBy("doc_id")
         .agg(F.collect_list(F.struct("start", "end")).alias("spans"))
     )
 

@@ -21,6 +21,11 @@ _PLAIN = bytes(
     c if c >= 128 or c in _LETTERS_DIGITS else c + 32 if 65 <= c <= 90 else 32 for c in range(256)
 )
 _STEP = 0x9E3779B97F4A7C15
+_IS_SPACE = np.array([c == 32 or 9 <= c <= 13 for c in range(256)])
+#: Keeps the first n bytes of a little-endian number of eight.
+_FIRST_BYTES = np.array([256**n - 1 for n in range(9)], np.uint64)
+#: Longer words are hashed one at a time.
+_LONG_WORD = 32
 
 
 def plain_words(text: bytes) -> list[bytes]:
@@ -33,6 +38,36 @@ def word_hashes(words: list[bytes]) -> np.ndarray:
     return np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words))
 
 
+def word_places(text: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """Where the words that `bytes.split` finds start and end."""
+    space = np.ones(len(text) + 2, bool)
+    space[1:-1] = _IS_SPACE[np.frombuffer(text, np.uint8)]
+    edges = np.flatnonzero(space[1:] != space[:-1])
+    return edges[::2], edges[1::2]
+
+
+def _mixed(numbers: np.ndarray) -> np.ndarray:
+    """Spreads every bit over all; different numbers stay different."""
+    numbers = (numbers ^ (numbers >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
+    numbers = (numbers ^ (numbers >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
+    return numbers ^ (numbers >> np.uint64(32))
+
+
+def placed_word_hashes(text: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """One 64-bit hash per word of a text, eight bytes of all words at a time; the same on every machine."""
+    eights = np.ndarray(len(text) + 1, "<u8", text + bytes(8), strides=(1,))
+    sizes = ends - starts
+    hashes = _mixed(eights[starts] & _FIRST_BYTES[np.minimum(sizes, 8)])
+    for at in range(8, _LONG_WORD, 8):
+        more = np.flatnonzero(sizes > at)
+        part = eights[starts[more] + at] & _FIRST_BYTES[np.minimum(sizes[more] - at, 8)]
+        hashes[more] = _mixed(hashes[more] * np.uint64(_STEP) + part)
+    hashes += sizes.astype(np.uint64) * np.uint64(0xD6E8FEB86659FD93)  # a word may end in zero bytes
+    for k in np.flatnonzero(sizes > _LONG_WORD).tolist():
+        hashes[k] = xxh3_64_intdigest(text[starts[k]:ends[k]])
+    return hashes
+
+
 def window_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
     """Hash of each run of `size` consecutive words; empty when there are fewer."""
     n = len(hashes) - size + 1

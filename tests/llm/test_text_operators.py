@@ -12,7 +12,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from clubspark.llm import decontaminate, packing, quality_rules, similarity_join, substring_dedup
-from clubspark.llm.text import plain_words, window_hashes, word_hashes
+from clubspark.llm.text import placed_word_hashes, plain_words, window_hashes, word_hashes, word_places
 
 DOCS = "doc_id bigint, text string, n_words string, overlap int"
 SPACED = re.compile(r"[^\x20\x09-\x0D]+")
@@ -125,6 +125,34 @@ def test_substring_dedup(spark, monkeypatch, hot, segments):
             assert left[doc] == (text, "clash") or n_removed
 
 
+def test_whole_copies_make_no_anchor_recur(spark, monkeypatch):
+    """Only passages that different texts share are searched for; how many documents make one frequent follows the corpus."""
+    prose = [" ".join(f"{name}{k}" for k in range(40)) for name in "abc"]
+    rows = [(k, prose[k % 2], "", 1) for k in range(20)]
+    assert substring_dedup.recurring_anchors(spark.createDataFrame(rows, DOCS)).count() == 0
+    monkeypatch.setattr(substring_dedup, "HOT_DOCUMENTS", 2)
+    for share, is_hot in ((1000, True), (2, False)):
+        monkeypatch.setattr(substring_dedup, "HOT_SHARE", share)
+        mixed = spark.createDataFrame([*rows, *((20 + k, f"{prose[2]} {k}", "", 1) for k in range(5))], DOCS)
+        found = substring_dedup.recurring_anchors(mixed).collect()
+        assert found and {r["is_hot"] for r in found} == {is_hot}
+
+
+def test_equal_words_around_different_anchors_are_no_repeat():
+    around = b"a b c \0\0 d e f g"
+    segments = [(anchor, doc, 0, words) for anchor in (5, 6) for doc, words in ((anchor, around), (anchor + 10, around + b" h"))]
+    assert substring_dedup.locate_repeats(segments, 13) == [(15, 0, 13), (16, 0, 13)]
+
+
+def test_placed_words_are_those_of_split():
+    text = b" \t".join([b"a", b"a\0", b"a\0\0", b"\0", b"12345678", b"123456789", b"x" * 32, b"x" * 33, "wört".encode(), b"y" * 500]) * 2
+    starts, ends = word_places(text)
+    words = [text[a:b] for a, b in zip(starts.tolist(), ends.tolist())]
+    assert words == text.split()
+    assert len(set(zip(placed_word_hashes(text, starts, ends).tolist(), words))) == len(set(words)) == len(set(placed_word_hashes(text, starts, ends).tolist()))
+    assert all(len(x) == 0 for x in word_places(b""))
+
+
 def test_substring_dedup_without_rows(spark):
     assert substring_dedup.dedup_report(spark.createDataFrame([], DOCS)).count() == 0
 
